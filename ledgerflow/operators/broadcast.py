@@ -1,0 +1,19 @@
+"""Broadcasting with a checked size.
+
+A side is broadcast only after counting that it holds at most ``max_rows``
+rows; a larger side is returned unchanged and the join shuffles instead (and
+adaptive execution may still pick a broadcast from runtime statistics).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
