@@ -47,8 +47,8 @@ def agg_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AGG_SUM_SQL = """
 SELECT oper_date,
-       CAST(SUM(CAST(credit_amount AS DECIMAL(23,8))) AS DECIMAL(23,8)) AS credit_total,
-       CAST(SUM(CAST(debet_amount AS DECIMAL(23,8))) AS DECIMAL(23,8)) AS debet_total,
+       CAST(SUM(CAST(CAST(credit_amount AS VARCHAR) AS DECIMAL(23,8))) AS DECIMAL(23,8)) AS credit_total,
+       CAST(SUM(CAST(CAST(debet_amount AS VARCHAR) AS DECIMAL(23,8))) AS DECIMAL(23,8)) AS debet_total,
        COUNT(*) AS n_rows
 FROM postings GROUP BY oper_date
 """
@@ -95,13 +95,13 @@ WITH cur AS (
    AND a.data_actual_date <= b.on_date AND b.on_date <= a.data_actual_end_date)
 SELECT SUBSTRING(account_number, 1, 5) AS prefix,
   CAST(SUM(CASE WHEN currency_code IN ('810','643') AND on_date = DATE '2017-12-30'
-           THEN CAST(balance_out AS DECIMAL(23,8)) ELSE 0 END) AS DECIMAL(23,8)) AS b1230_rub,
+           THEN CAST(CAST(balance_out AS VARCHAR) AS DECIMAL(23,8)) ELSE 0 END) AS DECIMAL(23,8)) AS b1230_rub,
   CAST(SUM(CASE WHEN currency_code NOT IN ('810','643') AND on_date = DATE '2017-12-30'
-           THEN CAST(balance_out AS DECIMAL(23,8)) ELSE 0 END) AS DECIMAL(23,8)) AS b1230_val,
+           THEN CAST(CAST(balance_out AS VARCHAR) AS DECIMAL(23,8)) ELSE 0 END) AS DECIMAL(23,8)) AS b1230_val,
   CAST(SUM(CASE WHEN currency_code IN ('810','643') AND on_date = DATE '2017-12-31'
-           THEN CAST(balance_out AS DECIMAL(23,8)) ELSE 0 END) AS DECIMAL(23,8)) AS b1231_rub,
+           THEN CAST(CAST(balance_out AS VARCHAR) AS DECIMAL(23,8)) ELSE 0 END) AS DECIMAL(23,8)) AS b1231_rub,
   CAST(SUM(CASE WHEN currency_code NOT IN ('810','643') AND on_date = DATE '2017-12-31'
-           THEN CAST(balance_out AS DECIMAL(23,8)) ELSE 0 END) AS DECIMAL(23,8)) AS b1231_val
+           THEN CAST(CAST(balance_out AS VARCHAR) AS DECIMAL(23,8)) ELSE 0 END) AS DECIMAL(23,8)) AS b1231_val
 FROM cur WHERE rn = 1 GROUP BY 1
 """
 
@@ -379,9 +379,11 @@ def join_posting_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 JOIN_POSTING_ROLES_SQL = """
 WITH legs AS (
   SELECT oper_date, debet_account_rk AS account_rk, 1 AS d, 0 AS c,
-         CAST(debet_amount AS DECIMAL(23,8)) AS da, CAST(NULL AS DECIMAL(23,8)) AS ca FROM postings
+         CAST(CAST(debet_amount AS VARCHAR) AS DECIMAL(23,8)) AS da, CAST(NULL AS DECIMAL(23,8)) AS ca
+  FROM postings
   UNION ALL
-  SELECT oper_date, credit_account_rk, 0, 1, NULL, CAST(credit_amount AS DECIMAL(23,8)) FROM postings)
+  SELECT oper_date, credit_account_rk, 0, 1, NULL, CAST(CAST(credit_amount AS VARCHAR) AS DECIMAL(23,8))
+  FROM postings)
 SELECT oper_date, account_rk, CAST(SUM(d) AS BIGINT) AS n_debit, CAST(SUM(c) AS BIGINT) AS n_credit,
        CAST(SUM(da) AS DECIMAL(23,8)) AS debet_sum, CAST(SUM(ca) AS DECIMAL(23,8)) AS credit_sum
 FROM legs GROUP BY oper_date, account_rk
@@ -480,12 +482,13 @@ def fn_money_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FN_MONEY_ARITHMETIC_SQL = """
-SELECT oper_date, credit_account_rk, debet_account_rk,
-       CAST(credit_amount AS DECIMAL(23,8)) AS credit_money,
-       CAST(debet_amount AS DECIMAL(23,8)) AS debet_money,
-       CAST(CAST(debet_amount AS DECIMAL(23,8)) - CAST(credit_amount AS DECIMAL(23,8)) AS DECIMAL(23,8)) AS diff,
-       CAST(-CAST(credit_amount AS DECIMAL(23,8)) AS DECIMAL(23,8)) AS neg_credit
-FROM postings
+WITH m AS (SELECT oper_date, credit_account_rk, debet_account_rk,
+                  CAST(CAST(credit_amount AS VARCHAR) AS DECIMAL(23,8)) AS credit_money,
+                  CAST(CAST(debet_amount AS VARCHAR) AS DECIMAL(23,8)) AS debet_money FROM postings)
+SELECT oper_date, credit_account_rk, debet_account_rk, credit_money, debet_money,
+       CAST(debet_money - credit_money AS DECIMAL(23,8)) AS diff,
+       CAST(-credit_money AS DECIMAL(23,8)) AS neg_credit
+FROM m
 """
 
 

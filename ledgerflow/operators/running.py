@@ -15,26 +15,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_with_restarts(df: DataFrame, key: str, day: str,
-                          values: dict[str, str]) -> DataFrame:
-    """Adds, for each ``value -> output`` pair, the restarting running total."""
+def running_with_restarts(df: DataFrame, key: str, day: str, values: dict[str, str],
+                          dtype: str = "decimal(30,8)") -> DataFrame:
+    """Adds, for each ``value -> output`` pair, the restarting running total.
+
+    Sums are kept in ``dtype`` so that decimal arithmetic never has to drop
+    fractional digits to fit Spark's 38-digit limit.
+    """
     w = Window.partitionBy(key).orderBy(day)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_day = F.lag(F.col(day)).over(w)
     breaks_day = prev_day.isNull() | (prev_day != F.date_sub(F.col(day), 1))
     staged = df
     for value, out in values.items():
-        x = F.coalesce(F.col(value), F.lit(0))
+        x = F.coalesce(F.col(value), F.lit(0)).cast(dtype)
         staged = staged.withColumns({
             f"_{out}_start": breaks_day | F.lag(F.col(value)).over(w).isNull(),
-            f"_{out}_cum": F.sum(x).over(upto),
+            f"_{out}_cum": F.sum(x).over(upto).cast(dtype),
         })
     exprs = {}
     for value, out in values.items():
-        x = F.coalesce(F.col(value), F.lit(0))
-        base = F.last(F.when(F.col(f"_{out}_start"), F.col(f"_{out}_cum") - x),
-                      ignorenulls=True).over(upto)
-        exprs[out] = F.when(F.col(value).isNotNull(), F.col(f"_{out}_cum") - base)
+        x = F.coalesce(F.col(value), F.lit(0)).cast(dtype)
+        before_run = (F.col(f"_{out}_cum") - x).cast(dtype)
+        base = F.last(F.when(F.col(f"_{out}_start"), before_run), ignorenulls=True).over(upto)
+        exprs[out] = F.when(F.col(value).isNotNull(), (F.col(f"_{out}_cum") - base).cast(dtype))
     result = staged.withColumns(exprs)
     helpers = [c for out in values.values() for c in (f"_{out}_start", f"_{out}_cum")]
     return result.drop(*helpers)

@@ -53,7 +53,8 @@ def expand_days(df: DataFrame, first: dt.date, last: dt.date, start: str = START
         hi_src = F.coalesce(hi_src, F.lit(last))
     lo = F.greatest(lo_src, F.lit(first))
     hi = F.least(hi_src, F.lit(last))
-    overlapping = df.where((lo_src <= F.lit(last)) & (hi_src >= F.lit(first)))
+    # sequence() counts down when lo > hi, so empty intervals must go first
+    overlapping = df.where((lo_src <= F.lit(last)) & (hi_src >= F.lit(first)) & (lo <= hi))
     return overlapping.withColumn(day_col, F.explode(F.sequence(lo, hi)))
 
 

@@ -218,7 +218,7 @@ def balance_from_turnover(accounts: DataFrame, turnover: DataFrame, seed: DataFr
     days = (version_rows.unionByName(turnover_rows).repartition("account_rk")
             .groupBy("account_rk", "on_date")
             .agg(F.max_by("version", f"version.{START}").alias("version"),
-                 *[F.sum(c).alias(c) for c in amounts])
+                 *[F.sum(c).cast(money).alias(c) for c in amounts])
             .where(F.col("version").isNotNull()))
     sign = char_sign("version.char_type")
 
