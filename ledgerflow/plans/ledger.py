@@ -37,7 +37,6 @@ F101_KEY = ["from_date", "to_date", "chapter", "ledger_account", "characteristic
 F101_COLUMNS = F101_KEY + [f"{p}{m}_{c}" for m in F101_MEASURES for c in F101_CLASSES
                            for p in ("", "r_")]
 
-_VERSION_FIELDS = ["data_actual_date", "char_type", "currency_rk", "currency_code"]
 
 
 def _none(dtype) -> F.Column:
@@ -49,9 +48,10 @@ def account_days(postings: DataFrame, accounts: DataFrame, first: dt.date,
     """Per (account_rk, on_date) of the range: version and posting totals.
 
     Columns: ``account_rk, on_date, n_versions`` (valid versions that day),
-    ``data_actual_date, char_type, currency_rk, currency_code`` of the
-    latest-starting valid version (NULL when none), and ``n_debit, n_credit,
-    debet_sum, credit_sum`` of the postings (sums NULL when no amount).
+    ``sign`` and ``currency_rk`` of the latest-starting valid version (sign 1
+    for an asset, -1 for a liability, NULL for any other characteristic or
+    without a version), and ``n_debit, n_credit, debet_sum, credit_sum`` of
+    the postings (sums NULL when no amount).
     """
     return merge_activity(posting_legs(postings, first, last), accounts, first, last)
 
@@ -60,20 +60,24 @@ def merge_activity(activity: DataFrame, accounts: DataFrame, first: dt.date,
                    last: dt.date) -> DataFrame:
     """Valid versions and posting activity (legs or stored totals) per account-day.
 
-    Both are unioned and grouped once; the grouping combines map-side, so
-    raw legs of a very active account collapse before the shuffle.
+    Both are unioned and grouped once.  Every aggregate carries fixed-width
+    values only (the version's start, currency and a sign code), so Spark
+    runs a hash aggregate that combines map-side: raw legs of a very active
+    account collapse before the shuffle and nothing is sorted.
     """
-    versions = expand_days(accounts.select("account_rk", *_VERSION_FIELDS, END), first, last)
+    versions = expand_days(accounts.select("account_rk", START, END, "char_type", "currency_rk"),
+                           first, last)
     money = "decimal(23,8)"
     version_rows = versions.select(
-        "account_rk", "on_date",
-        F.struct(*[F.col(c) for c in _VERSION_FIELDS]).alias("version"),
+        "account_rk", "on_date", F.col(START).alias("v_start"),
+        F.col("currency_rk").alias("v_currency"),
+        F.coalesce(char_sign("char_type"), F.lit(0)).alias("v_sign"),
         F.lit(1).alias("n_versions"),
         F.lit(0).cast("long").alias("n_debit"), F.lit(0).cast("long").alias("n_credit"),
         _none(money).alias("debet_sum"), _none(money).alias("credit_sum"))
     activity_rows = (activity.where(F.col("on_date").between(F.lit(first), F.lit(last)))
-                     .select("account_rk", "on_date",
-                             _none(version_rows.schema["version"].dataType).alias("version"),
+                     .select("account_rk", "on_date", _none("date").alias("v_start"),
+                             _none("bigint").alias("v_currency"), _none("int").alias("v_sign"),
                              F.lit(0).alias("n_versions"),
                              F.col("n_debit").cast("long").alias("n_debit"),
                              F.col("n_credit").cast("long").alias("n_credit"),
@@ -81,10 +85,12 @@ def merge_activity(activity: DataFrame, accounts: DataFrame, first: dt.date,
                              F.col("credit_sum").cast(money).alias("credit_sum")))
     merged = (version_rows.unionByName(activity_rows)
               .groupBy("account_rk", "on_date")
-              .agg(F.max_by("version", "version.data_actual_date").alias("version"),
+              .agg(F.max_by("v_currency", "v_start").alias("currency_rk"),
+                   F.max_by("v_sign", "v_start").alias("v_sign"),
                    F.sum("n_versions").alias("n_versions"), *leg_totals()))
-    return merged.select("account_rk", "on_date", "n_versions", "version.*",
-                         "n_debit", "n_credit", "debet_sum", "credit_sum")
+    return merged.select("account_rk", "on_date", "n_versions",
+                         F.when(F.col("v_sign") != 0, F.col("v_sign")).alias("sign"),
+                         "currency_rk", "n_debit", "n_credit", "debet_sum", "credit_sum")
 
 
 def turnover_from_days(days: DataFrame, rates: DataFrame, first: dt.date,
@@ -151,7 +157,7 @@ def balance_days(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     """Per valid account-day: the signed turnover ``delta`` and ``delta_rub``."""
     days = account_days(postings, accounts, first, last).where(F.col("n_versions") > 0)
     t = _turnover_amounts(_with_rates(days, rates, first, last))
-    sign = char_sign("char_type")
+    sign = F.col("sign")
 
     def signed(debit: str, credit: str) -> F.Column:
         net = F.coalesce(F.col(debit), F.lit(0)) - F.coalesce(F.col(credit), F.lit(0))
@@ -208,19 +214,20 @@ def balance_from_turnover(accounts: DataFrame, turnover: DataFrame, seed: DataFr
     money = "decimal(23,8)"
     amounts = ["debet_amount", "credit_amount", "debet_amount_rub", "credit_amount_rub"]
     versions = expand_days(accounts.select("account_rk", START, END, "char_type"), first, last)
-    version_rows = versions.select("account_rk", "on_date",
-                                   F.struct(START, "char_type").alias("version"),
+    version_rows = versions.select("account_rk", "on_date", F.col(START).alias("v_start"),
+                                   F.coalesce(char_sign("char_type"), F.lit(0)).alias("v_sign"),
                                    *[_none(money).alias(c) for c in amounts])
     turnover_rows = (turnover.where(F.col("on_date").between(F.lit(first), F.lit(last)))
-                     .select("account_rk", "on_date",
-                             _none(version_rows.schema["version"].dataType).alias("version"),
+                     .select("account_rk", "on_date", _none("date").alias("v_start"),
+                             _none("int").alias("v_sign"),
                              *[F.col(c).cast(money).alias(c) for c in amounts]))
     days = (version_rows.unionByName(turnover_rows).repartition("account_rk")
             .groupBy("account_rk", "on_date")
-            .agg(F.max_by("version", f"version.{START}").alias("version"),
+            .agg(F.max_by("v_sign", "v_start").alias("v_sign"),
+                 F.count("v_start").alias("n_versions"),
                  *[F.sum(c).cast(money).alias(c) for c in amounts])
-            .where(F.col("version").isNotNull()))
-    sign = char_sign("version.char_type")
+            .where(F.col("n_versions") > 0))
+    sign = F.when(F.col("v_sign") != 0, F.col("v_sign"))
 
     def signed(debit: str, credit: str) -> F.Column:
         return sign * (F.coalesce(F.col(debit), F.lit(0)) - F.coalesce(F.col(credit), F.lit(0)))
@@ -242,27 +249,22 @@ def f101_report(accounts: DataFrame, ledger: DataFrame, balances: DataFrame,
     """
     from_date, to_date = period_of(report_date)
     in_date = from_date - dt.timedelta(days=1)
-    fields = ["data_actual_date", "account_number", "char_type", "currency_code"]
     money = "decimal(23,8)"
-    versions = (accounts.where((F.col(START) <= F.lit(to_date)) & (F.col(END) >= F.lit(from_date)))
-                .select("account_rk", F.struct(*fields).alias("version"),
-                        *[_none(money).alias(c) for c in ("b_in", "b_out", "t_deb", "t_cre")]))
+    versions = latest_version(
+        accounts.where((F.col(START) <= F.lit(to_date)) & (F.col(END) >= F.lit(from_date))),
+        ["account_rk"], START, ["account_number", "char_type", "currency_code"])
     bal = (balances.where(F.col("on_date").isin(in_date, to_date))
-           .select("account_rk", _none(versions.schema["version"].dataType).alias("version"),
+           .select("account_rk",
                    F.when(F.col("on_date") == F.lit(in_date), F.col("balance_out_rub")).alias("b_in"),
                    F.when(F.col("on_date") == F.lit(to_date), F.col("balance_out_rub")).alias("b_out"),
                    _none(money).alias("t_deb"), _none(money).alias("t_cre")))
     turn = (turnover.where(F.col("on_date").between(F.lit(from_date), F.lit(to_date)))
-            .select("account_rk", _none(versions.schema["version"].dataType).alias("version"),
-                    _none(money).alias("b_in"), _none(money).alias("b_out"),
+            .select("account_rk", _none(money).alias("b_in"), _none(money).alias("b_out"),
                     F.col("debet_amount_rub").alias("t_deb"),
                     F.col("credit_amount_rub").alias("t_cre")))
-    per_account = (versions.unionByName(bal).unionByName(turn)
-                   .groupBy("account_rk")
-                   .agg(F.max_by("version", "version.data_actual_date").alias("version"),
-                        *[F.sum(c).alias(c) for c in ("b_in", "b_out", "t_deb", "t_cre")])
-                   .where(F.col("version").isNotNull())
-                   .select("account_rk", "version.*", "b_in", "b_out", "t_deb", "t_cre"))
+    sums = (bal.unionByName(turn).groupBy("account_rk")
+            .agg(*[F.sum(c).cast(money).alias(c) for c in ("b_in", "b_out", "t_deb", "t_cre")]))
+    per_account = versions.join(sums, "account_rk", "left")
     chart = broadcast_if_small(
         latest_version(ledger.where(F.col("start_date") <= F.lit(to_date)),
                        ["ledger_account"], "start_date", ["chapter"])
