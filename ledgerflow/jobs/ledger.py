@@ -82,12 +82,10 @@ def account_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def f101_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     src = SourceTables(spark, data_dir)
     seed = L.opening_balance(src.balance_snapshot, src.accounts, src.exchange_rates, SEED_DAY)
-    turnover = L.account_turnover(src.postings, src.accounts, src.exchange_rates,
-                                  MONTH_FIRST, MONTH_LAST)
-    balances = L.account_balance(src.postings, src.accounts, src.exchange_rates, seed,
-                                 MONTH_FIRST, MONTH_LAST)
+    priced = L.priced_days(src.postings, src.accounts, src.exchange_rates, MONTH_FIRST, MONTH_LAST)
+    balances = L.carry_balances(L.deltas_from_priced(priced), seed)
     return L.f101_report(src.accounts, src.ledger_accounts, seed.unionByName(balances),
-                         turnover, REPORT_DATE)
+                         L.turnover_from_priced(priced), REPORT_DATE)
 
 
 def f101_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +172,8 @@ class LedgerClose:
             stored = self.wh.read(ACCOUNT_BALANCE).where(F.col("on_date") == F.lit(prev))
             rows = L.balance_from_turnover(self.src.accounts, self.wh.read(ACCOUNT_TURNOVER),
                                            stored, start, self.last)
-            self.wh.replace_partitions(ACCOUNT_BALANCE, rows, _day_slices(start, self.last))
+            self.wh.replace_partitions(ACCOUNT_BALANCE, rows, _day_slices(start, self.last),
+                                       reads_target=True)
 
     def last_stored_balance_day(self) -> dt.date | None:
         """The latest day of the month already in the balance mart."""

@@ -21,7 +21,7 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.broadcast import broadcast_if_small
@@ -85,7 +85,12 @@ class Warehouse:
         return self.spark.read.schema(spec.schema).parquet(path)
 
     def _write(self, df: DataFrame, spec: TableSpec, mode: str, dynamic: bool = False) -> None:
-        w = df.select(spec.columns).write.mode(mode)
+        out = df.select(spec.columns)
+        if spec.partition_by:
+            # one well-sized set of files per partition; adaptive execution
+            # splits a large partition and merges small ones
+            out = out.hint("rebalance", *spec.partition_by)
+        w = out.write.mode(mode)
         if spec.partition_by:
             w = w.partitionBy(*spec.partition_by)
             if dynamic:
@@ -94,21 +99,34 @@ class Warehouse:
 
     # -- writes --------------------------------------------------------------
     def append(self, spec: TableSpec, df: DataFrame) -> None:
-        """Adds the rows, matched to the table's columns by name."""
+        """Adds the rows, matched to the table's columns by name.
+
+        Files become visible only when the write commits, so a failed append
+        adds nothing.
+        """
         self.declare(spec)
-        self._write(self.stage(df, spec), spec, "append")
+        conformed = df.select([F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
+        self._write(conformed, spec, "append")
 
     def full_refresh(self, spec: TableSpec, df: DataFrame) -> None:
-        """Replaces every row of the table with ``df``."""
+        """Replaces every row of the table with ``df``.
+
+        The rows are staged first: an overwrite clears the target before
+        writing, so a failure while computing ``df`` (or ``df`` reading the
+        target itself) must not reach it.
+        """
         staged = self.stage(df, spec)
         self._write(staged, spec, "overwrite")
 
-    def replace_partitions(self, spec: TableSpec, df: DataFrame,
-                           slices: Iterable[dict]) -> None:
+    def replace_partitions(self, spec: TableSpec, df: DataFrame, slices: Iterable[dict],
+                           reads_target: bool = False) -> None:
         """Replaces each named partition with the rows of ``df`` for it.
 
-        ``slices`` lists partition values, e.g. ``[{"on_date": day}]``.  Rows
-        of ``df`` outside them are an error; a slice without rows ends empty.
+        ``slices`` lists partition values, e.g. ``[{"on_date": day}]``.  A row
+        of ``df`` outside them fails the write before anything changes; a
+        slice without rows ends empty.  The dynamic overwrite replaces
+        partitions only when the write commits.  Set ``reads_target`` when
+        ``df`` reads this table, so its rows are staged first.
         """
         self.declare(spec)
         slices = [dict(s) for s in slices]
@@ -121,13 +139,14 @@ class Warehouse:
             for c in cols:
                 cond = cond & (F.col(c) == F.lit(s[c]))
             wanted = wanted | cond
-        staged = self.stage(df, spec)
-        stray = staged.where(~wanted).limit(1).count()
-        if stray:
-            raise ValueError(f"rows outside the slices being replaced in {spec.qualified}")
-        present = {tuple(r) for r in staged.select(*cols).distinct().collect()}
-        if present:
-            self._write(staged, spec, "overwrite", dynamic=True)
+        rows = self.stage(df, spec) if reads_target else df.select(spec.columns)
+        guarded = rows.withColumn(cols[0], F.when(wanted, F.col(cols[0])).otherwise(
+            F.raise_error(F.lit(f"row outside the slices being replaced in {spec.qualified}"))
+            .cast(spec.schema[cols[0]].dataType)))
+        seen = Observation(f"slices-{uuid.uuid4().hex[:8]}")
+        observed = guarded.observe(seen, F.collect_set(F.struct(*cols)).alias("slices"))
+        self._write(observed, spec, "overwrite", dynamic=True)
+        present = {tuple(r) for r in seen.get["slices"]}
         empty = self.spark.createDataFrame([], spec.schema).drop(*cols)
         for s in slices:
             if tuple(s[c] for c in cols) in present:

@@ -100,6 +100,37 @@ def turnover_from_days(days: DataFrame, rates: DataFrame, first: dt.date,
     return _turnover_amounts(_with_rates(active, rates, first, last)).select(TURNOVER_COLUMNS)
 
 
+def priced_days(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
+                first: dt.date, last: dt.date) -> DataFrame:
+    """Every valid account-day with its turnover amounts (NULL without postings).
+
+    Both the turnover mart (days with postings) and the balance deltas (all
+    valid days) derive from this one frame, so one aggregation feeds both.
+    """
+    days = account_days(postings, accounts, first, last).where(F.col("n_versions") > 0)
+    return _turnover_amounts(_with_rates(days, rates, first, last))
+
+
+def turnover_from_priced(priced: DataFrame) -> DataFrame:
+    """The turnover rows of a :func:`priced_days` frame."""
+    return (priced.where((F.col("n_debit") + F.col("n_credit")) > 0).select(TURNOVER_COLUMNS))
+
+
+def deltas_from_priced(priced: DataFrame) -> DataFrame:
+    """Signed daily movement per valid account-day of a :func:`priced_days` frame.
+
+    An asset moves by debit minus credit, a liability by credit minus debit;
+    a missing side counts 0; any other characteristic gives NULL.
+    """
+    def signed(debit: str, credit: str) -> F.Column:
+        net = F.coalesce(F.col(debit), F.lit(0)) - F.coalesce(F.col(credit), F.lit(0))
+        return F.col("sign") * net
+
+    return priced.select("account_rk", "on_date",
+                         signed("debet_amount", "credit_amount").alias("delta"),
+                         signed("debet_amount_rub", "credit_amount_rub").alias("delta_rub"))
+
+
 def _with_rates(frame: DataFrame, rates: DataFrame, first: dt.date, last: dt.date,
                 currency: str = "currency_rk") -> DataFrame:
     """Adds ``rate``: the currency's rate that day, 1 when it has none."""
@@ -155,17 +186,7 @@ def opening_balance(snapshot: DataFrame, accounts: DataFrame, rates: DataFrame,
 def balance_days(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
                  first: dt.date, last: dt.date) -> DataFrame:
     """Per valid account-day: the signed turnover ``delta`` and ``delta_rub``."""
-    days = account_days(postings, accounts, first, last).where(F.col("n_versions") > 0)
-    t = _turnover_amounts(_with_rates(days, rates, first, last))
-    sign = F.col("sign")
-
-    def signed(debit: str, credit: str) -> F.Column:
-        net = F.coalesce(F.col(debit), F.lit(0)) - F.coalesce(F.col(credit), F.lit(0))
-        return sign * net
-
-    return t.select("account_rk", "on_date",
-                    signed("debet_amount", "credit_amount").alias("delta"),
-                    signed("debet_amount_rub", "credit_amount_rub").alias("delta_rub"))
+    return deltas_from_priced(priced_days(postings, accounts, rates, first, last))
 
 
 def carry_balances(deltas: DataFrame, seed: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ class TurnoverStream:
         self.wh.declare(POSTING_DAY_TOTALS)
         stored = self.wh.read(POSTING_DAY_TOTALS).where(F.col("on_date").isin(days))
         merged = stored.join(changed.select(*key), key, "left_anti").unionByName(changed)
-        self.wh.replace_partitions(POSTING_DAY_TOTALS, merged, slices)
+        self.wh.replace_partitions(POSTING_DAY_TOTALS, merged, slices, reads_target=True)
         totals = self.wh.read(POSTING_DAY_TOTALS).where(F.col("on_date").isin(days))
         mart_days = merge_activity(totals, self.accounts, self.first, self.last)
         rows = turnover_from_days(mart_days, self.rates, self.first, self.last)
