@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.jobs.ledger import f101_report_rows
+from ledgerflow.jobs.ledger_sql import F101_REPORT_SQL
 from ledgerflow.operators.audit import RunLog
 from ledgerflow.operators.writes import Warehouse
 from ledgerflow.schemas import (ACCOUNTS, ALL_TABLES, BALANCE_SNAPSHOT, CLIENT, CURRENCIES,
@@ -103,3 +104,14 @@ def declare_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         "layer string, table_name string, load_mode string, key string, "
         "partitioned_by string, columns string")
     return specs.join(counts, ["layer", "table_name"])
+
+
+def _rendered(column: str, kind: str) -> str:
+    if kind == "date":
+        return f"COALESCE(strftime({column}, '%Y-%m-%d'), '') AS {column}"
+    return f"COALESCE(CAST({column} AS VARCHAR), '') AS {column}"
+
+
+CSV_EXPORT_SQL = "SELECT " + ", ".join(
+    _rendered(f.name, "date" if f.dataType.typeName() == "date" else "text")
+    for f in F101_REPORT.schema.fields) + " FROM (" + F101_REPORT_SQL + ")"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.jobs.feed_sql import LOAD_LOAN_SOURCES_SQL
 from ledgerflow.jobs.loads import load_deal_batch
 from ledgerflow.operators.audit import RunLog
 from ledgerflow.operators.writes import Warehouse
@@ -114,3 +115,7 @@ def loan_holiday_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     with log.step("missing_periods", MISSING_PERIODS.qualified):
         wh.full_refresh(MISSING_PERIODS, LN.missing_periods(sources))
     return mart
+
+
+LOAN_HOLIDAY_REFRESH_SQL = LOAN_HOLIDAY_INFO_SQL.replace(
+    "FROM deal_info d", "FROM (" + LOAD_LOAN_SOURCES_SQL + ") d")

@@ -145,10 +145,10 @@ def read_csv_fields(spark: SparkSession, path: str, columns: list[str],
     string, not NULL.
     """
     schema = StructType([StructField(c, StringType()) for c in columns])
-    return (spark.read.schema(schema).option("header", True).option("enforceSchema", True)
-            .option("sep", sep).option("quote", '"').option("escape", '"')
-            .option("nullValue", "\u0000").option("emptyValue", "")
-            .option("mode", "FAILFAST").csv(path))
+    raw = (spark.read.schema(schema).option("header", True).option("enforceSchema", True)
+           .option("sep", sep).option("quote", '"').option("escape", '"')
+           .option("mode", "FAILFAST").csv(path))
+    return raw.select([F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType,
