@@ -1,0 +1,130 @@
+"""Each job against the SQL stated beside it, on the small and the odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from ledgerflow.jobs import clients, feed_sql, files, ledger, ledger_sql, loads, loans, operators
+from tests.compare import compare_with_sql
+
+CASES = {
+    "agg_sum": (operators.agg_sum, operators.AGG_SUM_SQL),
+    "agg_conditional_sum": (operators.agg_conditional_sum, operators.AGG_CONDITIONAL_SUM_SQL),
+    "agg_count": (operators.agg_count, operators.AGG_COUNT_SQL),
+    "agg_having": (operators.agg_having, operators.AGG_HAVING_SQL),
+    "agg_min": (operators.agg_min, operators.AGG_MIN_SQL),
+    "window_latest_per_key": (operators.window_latest_per_key, operators.WINDOW_LATEST_PER_KEY_SQL),
+    "window_number_in_group": (operators.window_number_in_group,
+                               operators.WINDOW_NUMBER_IN_GROUP_SQL),
+    "window_surplus_rows": (operators.window_surplus_rows, operators.WINDOW_SURPLUS_ROWS_SQL),
+    "window_running_balance": (operators.window_running_balance,
+                               ledger_sql.WINDOW_RUNNING_BALANCE_SQL),
+    "sort_multi_key": (operators.sort_multi_key, operators.SORT_MULTI_KEY_SQL),
+    "scan_project": (operators.scan_project, operators.SCAN_PROJECT_SQL),
+    "truncate_codes": (operators.truncate_codes, operators.TRUNCATE_CODES_SQL),
+    "filter_dates": (operators.filter_dates, operators.FILTER_DATES_SQL),
+    "valid_on_inclusive": (operators.valid_on_inclusive, operators.VALID_ON_INCLUSIVE_SQL),
+    "valid_on_strict": (operators.valid_on_strict, operators.VALID_ON_STRICT_SQL),
+    "filter_in_list": (operators.filter_in_list, operators.FILTER_IN_LIST_SQL),
+    "distinct_values": (operators.distinct_values, feed_sql.DISTINCT_VALUES_SQL),
+    "join_left": (operators.join_left, operators.JOIN_LEFT_SQL),
+    "join_same_version": (operators.join_same_version, operators.JOIN_SAME_VERSION_SQL),
+    "join_left_date_range": (operators.join_left_date_range, operators.JOIN_LEFT_DATE_RANGE_SQL),
+    "join_interval_rate": (operators.join_interval_rate, operators.JOIN_INTERVAL_RATE_SQL),
+    "join_asof_rate": (operators.join_asof_rate, operators.JOIN_ASOF_RATE_SQL),
+    "join_previous_day": (ledger.join_previous_day, ledger_sql.JOIN_PREVIOUS_DAY_SQL),
+    "join_posting_roles": (operators.join_posting_roles, operators.JOIN_POSTING_ROLES_SQL),
+    "join_computed_key": (operators.join_computed_key, operators.JOIN_COMPUTED_KEY_SQL),
+    "join_duplicate_keys": (operators.join_duplicate_keys, operators.JOIN_DUPLICATE_KEYS_SQL),
+    "join_anti_not_in": (operators.join_anti_not_in, operators.JOIN_ANTI_NOT_IN_SQL),
+    "join_semi_in": (operators.join_semi_in, operators.JOIN_SEMI_IN_SQL),
+    "fn_coalesce": (operators.fn_coalesce, operators.FN_COALESCE_SQL),
+    "fn_case": (operators.fn_case, operators.FN_CASE_SQL),
+    "fn_money_arithmetic": (operators.fn_money_arithmetic, operators.FN_MONEY_ARITHMETIC_SQL),
+    "fn_substring": (operators.fn_substring, operators.FN_SUBSTRING_SQL),
+    "fn_cast": (operators.fn_cast, operators.FN_CAST_SQL),
+    "fn_reporting_period": (operators.fn_reporting_period, operators.FN_REPORTING_PERIOD_SQL),
+    "fn_trim_match": (operators.fn_trim_match, operators.FN_TRIM_MATCH_SQL),
+    "fn_date_series": (operators.fn_date_series, operators.FN_DATE_SERIES_SQL),
+    "fn_duration_seconds": (operators.fn_duration_seconds, operators.FN_DURATION_SECONDS_SQL),
+    "parse_date_columns": (loads.parse_date_columns, feed_sql.PARSE_DATE_COLUMNS_SQL),
+    "conform_schema": (loads.conform_schema, feed_sql.CONFORM_SCHEMA_SQL),
+    "opening_balance": (ledger.opening_balance, ledger_sql.OPENING_BALANCE_SQL),
+    "opening_balance_as_written": (ledger.opening_balance_as_written,
+                                   ledger_sql.OPENING_BALANCE_AS_WRITTEN_SQL),
+    "account_turnover": (ledger.account_turnover, ledger_sql.ACCOUNT_TURNOVER_SQL),
+    "account_turnover_as_written": (ledger.account_turnover_as_written,
+                                    ledger_sql.ACCOUNT_TURNOVER_AS_WRITTEN_SQL),
+    "account_balance": (ledger.account_balance, ledger_sql.ACCOUNT_BALANCE_SQL),
+    "account_balance_as_written": (ledger.account_balance_as_written,
+                                   ledger_sql.ACCOUNT_BALANCE_AS_WRITTEN_SQL),
+    "f101_report": (ledger.f101_report, ledger_sql.F101_REPORT_SQL),
+    "f101_report_as_written": (ledger.f101_report_as_written, ledger_sql.F101_REPORT_AS_WRITTEN_SQL),
+    "month_end_close": (ledger.month_end_close, ledger_sql.F101_REPORT_SQL),
+    "account_balance_restart": (ledger.account_balance_restart,
+                                feed_sql.ACCOUNT_BALANCE_RESTART_SQL),
+    "write_append": (ledger.write_append, feed_sql.WRITE_APPEND_SQL),
+    "write_replace_slice": (ledger.write_replace_slice, feed_sql.WRITE_REPLACE_SLICE_SQL),
+    "write_full_refresh": (loads.write_full_refresh, feed_sql.WRITE_FULL_REFRESH_SQL),
+    "write_upsert": (loads.write_upsert, feed_sql.WRITE_UPSERT_SQL),
+    "write_replace_batch_dates": (loads.write_replace_batch_dates,
+                                  feed_sql.WRITE_REPLACE_BATCH_DATES_SQL),
+    "load_detail_layer": (loads.load_detail_layer, feed_sql.LOAD_DETAIL_LAYER_SQL),
+    "load_loan_sources": (loads.load_loan_sources, feed_sql.LOAD_LOAN_SOURCES_SQL),
+    "csv_export": (files.csv_export, files.CSV_EXPORT_SQL),
+    "csv_scan_bom": (files.csv_scan_bom, ledger_sql.F101_REPORT_SQL),
+    "f101_csv_roundtrip": (files.f101_csv_roundtrip, ledger_sql.F101_REPORT_SQL),
+    "find_duplicates": (clients.find_duplicates, clients.FIND_DUPLICATES_SQL),
+    "dedupe_keep_first": (clients.dedupe_keep_first, clients.DEDUPE_KEEP_FIRST_SQL),
+    "dedupe_keep_latest": (clients.dedupe_keep_latest, clients.DEDUPE_KEEP_LATEST_SQL),
+    "loan_holiday_info": (loans.loan_holiday_info, loans.LOAN_HOLIDAY_INFO_SQL),
+    "loan_holiday_refresh": (loans.loan_holiday_refresh, loans.LOAN_HOLIDAY_REFRESH_SQL),
+    "period_profile": (loans.period_profile, loans.PERIOD_PROFILE_SQL),
+    "missing_periods": (loans.missing_periods, loans.MISSING_PERIODS_SQL),
+    "duplicate_key_report": (loans.duplicate_key_report, loans.DUPLICATE_KEY_REPORT_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_small_tables(spark, small_dir, name):
+    job, sql = CASES[name]
+    ok, report = compare_with_sql(job(spark, small_dir), sql, small_dir)
+    assert ok, report
+
+
+ODD = ["account_turnover", "account_turnover_as_written", "account_balance",
+       "account_balance_as_written", "f101_report", "f101_report_as_written", "opening_balance",
+       "opening_balance_as_written", "conform_schema", "load_detail_layer", "write_upsert",
+       "find_duplicates", "dedupe_keep_first", "dedupe_keep_latest",
+       "window_number_in_group", "sort_multi_key", "agg_having", "join_anti_not_in", "join_semi_in",
+       "loan_holiday_info", "missing_periods", "period_profile", "duplicate_key_report",
+       "agg_conditional_sum", "join_posting_roles", "window_running_balance"]
+
+
+@pytest.mark.parametrize("name", ODD)
+def test_odd_tables(spark, odd_dir, name):
+    job, sql = CASES[name]
+    ok, report = compare_with_sql(job(spark, odd_dir), sql, odd_dir)
+    assert ok, report
+
+
+def test_deal_load_fails_before_writing_when_a_date_is_missing(spark, odd_dir):
+    """The odd deal extract holds a line whose effectivity date does not parse."""
+    from pyspark.sql import functions as F
+
+    from ledgerflow.jobs.loads import load_deal_batch
+    from ledgerflow.operators.writes import Warehouse
+    from ledgerflow.plans.loads import MissingEffectiveDate, parse_deal_batch
+    from ledgerflow.schemas import DEAL_INFO
+    from ledgerflow.session import new_run_dir
+    from ledgerflow.sources.tables import SourceTables
+
+    src = SourceTables(spark, odd_dir)
+    if parse_deal_batch(src.deal_feed).where(F.col("effective_from_date").isNull()).count() == 0:
+        pytest.skip("the odd deal extract has no undated line")
+    wh = Warehouse(spark, new_run_dir(spark, "odd-deal-load"))
+    wh.full_refresh(DEAL_INFO, src.deal_info)
+    before = sorted(map(tuple, wh.read(DEAL_INFO).collect()), key=repr)
+    with pytest.raises(MissingEffectiveDate):
+        load_deal_batch(wh, src.deal_info, src.deal_feed)
+    assert sorted(map(tuple, wh.read(DEAL_INFO).collect()), key=repr) == before
