@@ -33,19 +33,29 @@ def typed_value(raw: Column, dtype) -> Column:
     return empty_to_null(raw).try_cast(dtype)
 
 
-def conform(lines: DataFrame, spec: TableSpec, keep: list[str] | None = None) -> DataFrame:
+def conform(lines: DataFrame, spec: TableSpec, keep: list[str] | None = None,
+            defaults: dict | None = None) -> DataFrame:
     """The spec's columns typed from same-named text columns, plus ``keep``.
 
-    Columns the lines lack are NULL.
+    Column names match case-insensitively.  A column the lines lack takes
+    its default from ``defaults``, else NULL; a column present but empty is
+    NULL.  A text column the spec does not know is an error.
     """
     keep = keep or []
-    present = set(lines.columns)
-    typed = [
-        (typed_value(F.col(f.name), f.dataType) if f.name in present
-         else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in spec.schema.fields
-    ]
-    return lines.select(*keep, *typed)
+    defaults = defaults or {}
+    by_name = {c.lower(): c for c in lines.columns}
+    known = {f.name for f in spec.schema.fields} | {k.lower() for k in keep}
+    unknown = sorted(set(by_name) - known)
+    if unknown:
+        raise ValueError(f"columns {unknown} are not in {spec.qualified}")
+    typed = []
+    for f in spec.schema.fields:
+        if f.name in by_name:
+            value = typed_value(F.col(by_name[f.name]), f.dataType)
+        else:
+            value = F.lit(defaults.get(f.name)).cast(f.dataType)
+        typed.append(value.alias(f.name))
+    return lines.select(*[F.col(by_name.get(k.lower(), k)).alias(k) for k in keep], *typed)
 
 
 def rule_checks(spec: TableSpec) -> Column:
