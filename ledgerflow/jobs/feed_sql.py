@@ -1,4 +1,4 @@
-"""Reference SQL for the extract parsing and load jobs, run by DuckDB in the tests.
+"""Cross-check SQL for the extract parsing and load jobs, run by DuckDB in the tests.
 
 Dates are parsed with strptime after the same shape checks; identifiers
 must be digits that fit 64 bits; an empty field is NULL.

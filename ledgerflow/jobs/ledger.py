@@ -97,7 +97,7 @@ def f101_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read(F101_REPORT)
 
 
-# -- marts as the original SQL computes them -----------------------------------
+# -- marts as the legacy warehouse SQL computed them ---------------------------
 
 def opening_balance_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     src = SourceTables(spark, data_dir)

@@ -1,4 +1,4 @@
-"""Reference SQL for the ledger marts, stated the way the warehouse SQL states them.
+"""Cross-check SQL for the ledger marts, in the style of the legacy warehouse SQL.
 
 These statements compute the same results as :mod:`ledgerflow.jobs.ledger`
 by another route: range joins instead of day expansion, one step per
