@@ -6,8 +6,11 @@ A client version's intended key is ``(client_rk, effective_from_date)``.
 Survivor selection is an aggregate per key (``min`` or ``max_by``), which
 combines map-side, followed by a semi- or anti-join on the unique
 ``row_id``; a key holding a large share of rows therefore never has to sit
-in one task.  Numbering rows within a key (``dup_num``, ``rn``) is a rank and
-uses a window per key.
+in one task.  Numbering rows within a key (``dup_num``, ``rn``) does not use
+a window per key either: rows get their position in one global order (key,
+then latest end date, then row_id) from a range-partitioned sort, which
+spreads even a single key over many tasks, and the position of the key's
+first row (a ``min`` per key) is subtracted.
 """
 
 from __future__ import annotations
@@ -70,9 +73,19 @@ def rows_dropped_by_keep_latest(clients: DataFrame) -> DataFrame:
 
 
 def number_in_key(clients: DataFrame, name: str = "rn") -> DataFrame:
-    """Adds the row's position within its key, latest end date first."""
-    w = Window.partitionBy(*KEY).orderBy(*_latest_first())
-    return clients.withColumn(name, F.row_number().over(w))
+    """Adds the row's position within its key, latest end date first, from 1.
+
+    NULL key parts group as one value.
+    """
+    order = [F.col("client_rk").asc_nulls_last(), F.col("effective_from_date").asc_nulls_last(),
+             *_latest_first()]
+    placed = global_positions(clients, order, "_pos")
+    firsts = placed.groupBy(*KEY).agg(F.min("_pos").alias("_first"))
+    same_key = ((placed["client_rk"].eqNullSafe(firsts["client_rk"]))
+                & (placed["effective_from_date"].eqNullSafe(firsts["effective_from_date"])))
+    joined = placed.join(firsts, same_key).drop(firsts["client_rk"]).drop(firsts["effective_from_date"])
+    return (joined.withColumn(name, (F.col("_pos") - F.col("_first") + 1).cast("int"))
+            .drop("_pos", "_first"))
 
 
 def surplus_rows(clients: DataFrame) -> DataFrame:

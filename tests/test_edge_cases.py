@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerflow.functions.codes import truncate_code
 from ledgerflow.functions.dates import parse_day
@@ -64,7 +65,8 @@ def test_upsert_last_line_wins_and_null_overwrites(spark, scratch):
         [(D(2017, 1, 1), D(2050, 12, 31), 1, "first", "А", 1, "810", "f1", 1),
          (D(2017, 1, 1), D(2050, 12, 31), 1, "O'Brien", "П", 2, None, "f1", 2),
          (D(2018, 1, 1), D(2050, 12, 31), 3, "new", "А", 1, "643", "f0", 9)],
-        ACCOUNTS.schema.add("file_name", "string").add("line_no", "long"))
+        StructType(ACCOUNTS.schema.fields + [StructField("file_name", StringType()),
+                                             StructField("line_no", LongType())]))
     wh.upsert(ACCOUNTS, incoming, ["file_name", "line_no"])
     got = {(r["account_rk"], r["data_actual_date"]): r for r in wh.read(ACCOUNTS).collect()}
     assert got[(1, D(2017, 1, 1))]["account_number"] == "O'Brien"
