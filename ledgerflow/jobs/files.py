@@ -43,7 +43,7 @@ def import_f101(warehouse: Warehouse, path: str) -> None:
                                F101_REPORT_COPY)
         periods = [{"from_date": r[0], "to_date": r[1]}
                    for r in rows.select("from_date", "to_date").distinct().collect()]
-        info["rows"] = rows.count()
+        info["rows"] = warehouse.last_rows
         if periods:
             warehouse.replace_partitions(F101_REPORT_COPY, rows, periods)
 

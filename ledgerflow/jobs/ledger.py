@@ -149,16 +149,18 @@ class LedgerClose:
         self.seed_day, self.first, self.last, self.report_date = seed_day, first, last, report_date
 
     def seed(self) -> None:
-        with self.log.step("opening_balance", ACCOUNT_BALANCE.qualified):
+        with self.log.step("opening_balance", ACCOUNT_BALANCE.qualified) as info:
             rows = L.opening_balance(self.src.balance_snapshot, self.src.accounts,
                                      self.src.exchange_rates, self.seed_day)
-            self.wh.replace_partitions(ACCOUNT_BALANCE, rows, [{"on_date": self.seed_day}])
+            info["rows"] = self.wh.replace_partitions(ACCOUNT_BALANCE, rows,
+                                                      [{"on_date": self.seed_day}])
 
     def turnover(self) -> None:
-        with self.log.step("account_turnover", ACCOUNT_TURNOVER.qualified):
+        with self.log.step("account_turnover", ACCOUNT_TURNOVER.qualified) as info:
             rows = L.account_turnover(self.src.postings, self.src.accounts,
                                       self.src.exchange_rates, self.first, self.last)
-            self.wh.replace_partitions(ACCOUNT_TURNOVER, rows, _day_slices(self.first, self.last))
+            info["rows"] = self.wh.replace_partitions(ACCOUNT_TURNOVER, rows,
+                                                      _day_slices(self.first, self.last))
 
     def balances(self, start: dt.date | None = None) -> None:
         """Balances from ``start`` (default: the month's first day) to the month end.
@@ -167,13 +169,14 @@ class LedgerClose:
         ``start`` on are replaced, earlier days are kept.
         """
         start = start or self.first
-        with self.log.step("account_balance", ACCOUNT_BALANCE.qualified):
+        with self.log.step("account_balance", ACCOUNT_BALANCE.qualified) as info:
             prev = start - dt.timedelta(days=1)
             stored = self.wh.read(ACCOUNT_BALANCE).where(F.col("on_date") == F.lit(prev))
             rows = L.balance_from_turnover(self.src.accounts, self.wh.read(ACCOUNT_TURNOVER),
                                            stored, start, self.last)
-            self.wh.replace_partitions(ACCOUNT_BALANCE, rows, _day_slices(start, self.last),
-                                       reads_target=True)
+            info["rows"] = self.wh.replace_partitions(ACCOUNT_BALANCE, rows,
+                                                      _day_slices(start, self.last),
+                                                      reads_target=True)
 
     def last_stored_balance_day(self) -> dt.date | None:
         """The latest day of the month already in the balance mart."""
@@ -190,13 +193,13 @@ class LedgerClose:
             self.balances(start)
 
     def report(self) -> None:
-        with self.log.step("f101_report", F101_REPORT.qualified):
+        with self.log.step("f101_report", F101_REPORT.qualified) as info:
             rows = L.f101_report(self.src.accounts, self.src.ledger_accounts,
                                  self.wh.read(ACCOUNT_BALANCE), self.wh.read(ACCOUNT_TURNOVER),
                                  self.report_date)
             from_date, to_date = self.first, self.last
-            self.wh.replace_partitions(F101_REPORT, rows,
-                                       [{"from_date": from_date, "to_date": to_date}])
+            info["rows"] = self.wh.replace_partitions(
+                F101_REPORT, rows, [{"from_date": from_date, "to_date": to_date}])
 
     def run(self) -> DataFrame:
         self.seed()

@@ -83,7 +83,7 @@ def load_deal_batch(warehouse: Warehouse, deal_info: DataFrame, feed: DataFrame)
         warehouse.full_refresh(DEAL_INFO, deal_info)
     with log.step("load_table", DEAL_INFO.qualified) as info:
         batch = warehouse.stage(LD.parse_deal_batch(feed), DEAL_INFO)
-        info["rows"] = batch.count()
+        info["rows"] = warehouse.last_rows
         LD.check_batch_dates(batch)
         warehouse.replace_values(DEAL_INFO, batch, "effective_from_date")
     return warehouse.read(DEAL_INFO)

@@ -104,16 +104,16 @@ def loan_holiday_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, new_run_dir(spark, "loan-holiday-refresh"))
     deals = load_deal_batch(wh, src.deal_info, src.deal_feed)
     log = RunLog(wh)
-    with log.step("refresh_loan_holiday_info", LOAN_HOLIDAY_INFO.qualified):
-        wh.full_refresh(LOAN_HOLIDAY_INFO,
+    with log.step("refresh_loan_holiday_info", LOAN_HOLIDAY_INFO.qualified) as info:
+        info["rows"] = wh.full_refresh(LOAN_HOLIDAY_INFO,
                         LN.loan_holiday_info(deals, src.loan_holidays, src.products))
     mart = wh.read(LOAN_HOLIDAY_INFO)
     sources = {"deal_info": deals, "loan_holidays": src.loan_holidays,
                "products": src.products, "loan_holiday_info": mart}
-    with log.step("period_profile", PERIOD_PROFILE.qualified):
-        wh.full_refresh(PERIOD_PROFILE, LN.period_profile(sources))
-    with log.step("missing_periods", MISSING_PERIODS.qualified):
-        wh.full_refresh(MISSING_PERIODS, LN.missing_periods(sources))
+    with log.step("period_profile", PERIOD_PROFILE.qualified) as info:
+        info["rows"] = wh.full_refresh(PERIOD_PROFILE, LN.period_profile(sources))
+    with log.step("missing_periods", MISSING_PERIODS.qualified) as info:
+        info["rows"] = wh.full_refresh(MISSING_PERIODS, LN.missing_periods(sources))
     return mart
 
 

@@ -34,6 +34,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.last_rows = 0
 
     # -- locations and reads -------------------------------------------------
     def path(self, spec: TableSpec) -> str:
@@ -78,10 +79,17 @@ class Warehouse:
 
     # -- staging -------------------------------------------------------------
     def stage(self, df: DataFrame, spec: TableSpec) -> DataFrame:
-        """Writes ``df`` in table layout to a fresh staging folder and reads it back."""
+        """Writes ``df`` in table layout to a fresh staging folder and reads it back.
+
+        The number of rows written is kept in ``last_rows`` (counted while
+        writing, not by another job).
+        """
         path = f"{self.root}/_staging/{spec.layer}.{spec.name}-{uuid.uuid4().hex[:12]}"
         conformed = df.select([F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
-        conformed.write.mode("errorifexists").parquet(path)
+        counted = Observation(f"staged-{uuid.uuid4().hex[:8]}")
+        conformed.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode(
+            "errorifexists").parquet(path)
+        self.last_rows = int(counted.get["rows"])
         return self.spark.read.schema(spec.schema).parquet(path)
 
     def _write(self, df: DataFrame, spec: TableSpec, mode: str, dynamic: bool = False) -> None:
@@ -108,7 +116,7 @@ class Warehouse:
         conformed = df.select([F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
         self._write(conformed, spec, "append")
 
-    def full_refresh(self, spec: TableSpec, df: DataFrame) -> None:
+    def full_refresh(self, spec: TableSpec, df: DataFrame) -> int:
         """Replaces every row of the table with ``df``.
 
         The rows are staged first: an overwrite clears the target before
@@ -117,9 +125,10 @@ class Warehouse:
         """
         staged = self.stage(df, spec)
         self._write(staged, spec, "overwrite")
+        return self.last_rows
 
     def replace_partitions(self, spec: TableSpec, df: DataFrame, slices: Iterable[dict],
-                           reads_target: bool = False) -> None:
+                           reads_target: bool = False) -> int:
         """Replaces each named partition with the rows of ``df`` for it.
 
         ``slices`` lists partition values, e.g. ``[{"on_date": day}]``.  A row
@@ -131,7 +140,7 @@ class Warehouse:
         self.declare(spec)
         slices = [dict(s) for s in slices]
         if not slices:
-            return
+            return 0
         cols = list(spec.partition_by)
         wanted = F.lit(False)
         for s in slices:
@@ -144,15 +153,18 @@ class Warehouse:
             F.raise_error(F.lit(f"row outside the slices being replaced in {spec.qualified}"))
             .cast(spec.schema[cols[0]].dataType)))
         seen = Observation(f"slices-{uuid.uuid4().hex[:8]}")
-        observed = guarded.observe(seen, F.collect_set(F.struct(*cols)).alias("slices"))
+        observed = guarded.observe(seen, F.collect_set(F.struct(*cols)).alias("slices"),
+                                   F.count(F.lit(1)).alias("rows"))
         self._write(observed, spec, "overwrite", dynamic=True)
-        present = {tuple(r) for r in seen.get["slices"]}
+        metrics = seen.get
+        present = {tuple(r) for r in metrics["slices"]}
         empty = self.spark.createDataFrame([], spec.schema).drop(*cols)
         for s in slices:
             if tuple(s[c] for c in cols) in present:
                 continue
             sub = "/".join(f"{c}={_partition_text(s[c])}" for c in cols)
             empty.write.mode("overwrite").parquet(f"{self.path(spec)}/{sub}")
+        return int(metrics["rows"])
 
     def replace_values(self, spec: TableSpec, df: DataFrame, column: str,
                        max_values: int = 100_000) -> None:
