@@ -82,10 +82,8 @@ def account_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def f101_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     src = SourceTables(spark, data_dir)
     seed = L.opening_balance(src.balance_snapshot, src.accounts, src.exchange_rates, SEED_DAY)
-    priced = L.priced_days(src.postings, src.accounts, src.exchange_rates, MONTH_FIRST, MONTH_LAST)
-    balances = L.carry_balances(L.deltas_from_priced(priced), seed)
-    return L.f101_report(src.accounts, src.ledger_accounts, seed.unionByName(balances),
-                         L.turnover_from_priced(priced), REPORT_DATE)
+    return L.f101_from_postings(src.postings, src.accounts, src.exchange_rates,
+                                src.ledger_accounts, seed, REPORT_DATE)
 
 
 def f101_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,8 +101,12 @@ def latest_version(df: DataFrame, keys: list[str], order: str, value_cols: list[
     """Per key, the listed columns of the row with the greatest ``order``.
 
     Built as an aggregate (``max_by``), so it combines map-side before the
-    shuffle and a hot key does not land in one task whole.
+    shuffle and a hot key does not land in one task whole.  A single
+    fixed-width column is aggregated as itself, which lets Spark hash-aggregate.
     """
+    if len(value_cols) == 1:
+        c = value_cols[0]
+        return df.groupBy(*keys).agg(F.max_by(c, order).alias(c))
     return (df.groupBy(*keys)
             .agg(F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col(order)).alias(alias))
             .select(*keys, f"{alias}.*"))

@@ -122,13 +122,8 @@ def deltas_from_priced(priced: DataFrame) -> DataFrame:
     An asset moves by debit minus credit, a liability by credit minus debit;
     a missing side counts 0; any other characteristic gives NULL.
     """
-    def signed(debit: str, credit: str) -> F.Column:
-        net = F.coalesce(F.col(debit), F.lit(0)) - F.coalesce(F.col(credit), F.lit(0))
-        return F.col("sign") * net
-
     return priced.select("account_rk", "on_date",
-                         signed("debet_amount", "credit_amount").alias("delta"),
-                         signed("debet_amount_rub", "credit_amount_rub").alias("delta_rub"))
+                         *[c.alias(n) for n, c in _signed_deltas().items()])
 
 
 def _with_rates(frame: DataFrame, rates: DataFrame, first: dt.date, last: dt.date,
@@ -189,23 +184,32 @@ def balance_days(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     return deltas_from_priced(priced_days(postings, accounts, rates, first, last))
 
 
-def carry_balances(deltas: DataFrame, seed: DataFrame) -> DataFrame:
+def carry_balances(deltas: DataFrame, seed: DataFrame, keep: list[str] | None = None,
+                   include_seed: bool = False) -> DataFrame:
     """Balances from daily deltas and the balances of the day before the range.
 
     ``balance(d) = coalesce(balance(d-1), 0) + delta(d)`` per account; a day
     without a row or with a NULL balance restarts the next day from 0.  The
-    seed rows take part as the first day.  Only delta days are returned.
+    seed rows take part as the first day.  ``keep`` lists further columns of
+    ``deltas`` to pass through (NULL on seed rows); ``include_seed`` also
+    returns the seed rows, marked by ``is_seed``.
     """
+    keep = keep or []
+    extra = {c: deltas.schema[c].dataType for c in keep}
     seed_rows = seed.select("account_rk", "on_date",
                             F.col("balance_out").alias("delta"),
                             F.col("balance_out_rub").alias("delta_rub"),
-                            F.lit(True).alias("_seed"))
-    rows = deltas.withColumn("_seed", F.lit(False)).unionByName(seed_rows)
+                            *[F.lit(None).cast(t).alias(c) for c, t in extra.items()],
+                            F.lit(True).alias("is_seed"))
+    rows = (deltas.select("account_rk", "on_date", "delta", "delta_rub", *keep)
+            .withColumn("is_seed", F.lit(False)).unionByName(seed_rows))
     run = running_with_restarts(rows, "account_rk", "on_date",
                                 {"delta": "balance_out", "delta_rub": "balance_out_rub"})
-    return (run.where(~F.col("_seed"))
-            .select("account_rk", F.col("balance_out").cast(MONEY).alias("balance_out"),
-                    F.col("balance_out_rub").cast(MONEY).alias("balance_out_rub"), "on_date"))
+    if not include_seed:
+        run = run.where(~F.col("is_seed"))
+    return run.select("account_rk", F.col("balance_out").cast(MONEY).alias("balance_out"),
+                      F.col("balance_out_rub").cast(MONEY).alias("balance_out_rub"), "on_date",
+                      *keep, *(["is_seed"] if include_seed else []))
 
 
 def account_balance(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
@@ -271,9 +275,6 @@ def f101_report(accounts: DataFrame, ledger: DataFrame, balances: DataFrame,
     from_date, to_date = period_of(report_date)
     in_date = from_date - dt.timedelta(days=1)
     money = "decimal(23,8)"
-    versions = latest_version(
-        accounts.where((F.col(START) <= F.lit(to_date)) & (F.col(END) >= F.lit(from_date))),
-        ["account_rk"], START, ["account_number", "char_type", "currency_code"])
     bal = (balances.where(F.col("on_date").isin(in_date, to_date))
            .select("account_rk",
                    F.when(F.col("on_date") == F.lit(in_date), F.col("balance_out_rub")).alias("b_in"),
@@ -283,7 +284,17 @@ def f101_report(accounts: DataFrame, ledger: DataFrame, balances: DataFrame,
             .select("account_rk", _none(money).alias("b_in"), _none(money).alias("b_out"),
                     F.col("debet_amount_rub").alias("t_deb"),
                     F.col("credit_amount_rub").alias("t_cre")))
-    sums = (bal.unionByName(turn).groupBy("account_rk")
+    return _f101_from_rows(accounts, ledger, bal.unionByName(turn), from_date, to_date)
+
+
+def _f101_from_rows(accounts: DataFrame, ledger: DataFrame, rows: DataFrame,
+                    from_date: dt.date, to_date: dt.date) -> DataFrame:
+    """Form 101 from per-account rows of ``b_in, b_out, t_deb, t_cre`` amounts."""
+    money = "decimal(23,8)"
+    versions = latest_version(
+        accounts.where((F.col(START) <= F.lit(to_date)) & (F.col(END) >= F.lit(from_date))),
+        ["account_rk"], START, ["account_number", "char_type", "currency_code"])
+    sums = (rows.groupBy("account_rk")
             .agg(*[F.sum(c).cast(money).alias(c) for c in ("b_in", "b_out", "t_deb", "t_cre")]))
     per_account = versions.join(sums, "account_rk", "left")
     chart = broadcast_if_small(
@@ -305,6 +316,40 @@ def f101_report(accounts: DataFrame, ledger: DataFrame, balances: DataFrame,
     return _f101_layout(grouped, from_date, to_date)
 
 
+def f101_from_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
+                       ledger: DataFrame, seed: DataFrame, report_date: dt.date) -> DataFrame:
+    """Form 101 straight from postings, in one pass over the month's account-days.
+
+    The balance window carries each day's rouble turnover and the seed rows
+    along, so closing balances, opening balances and turnover sums all come
+    from one frame; the account-day aggregate is computed once.  Results
+    equal :func:`f101_report` over the marts of the same month.
+    """
+    from_date, to_date = period_of(report_date)
+    in_date = from_date - dt.timedelta(days=1)
+    priced = priced_days(postings, accounts, rates, from_date, to_date)
+    deltas = priced.select("account_rk", "on_date",
+                           *[c.alias(n) for n, c in _signed_deltas().items()],
+                           "debet_amount_rub", "credit_amount_rub")
+    month = carry_balances(deltas, seed.where(F.col("on_date") == F.lit(in_date)),
+                           keep=["debet_amount_rub", "credit_amount_rub"], include_seed=True)
+    rows = month.select(
+        "account_rk",
+        F.when(F.col("is_seed"), F.col("balance_out_rub")).alias("b_in"),
+        F.when(F.col("on_date") == F.lit(to_date), F.col("balance_out_rub")).alias("b_out"),
+        F.col("debet_amount_rub").alias("t_deb"), F.col("credit_amount_rub").alias("t_cre"))
+    return _f101_from_rows(accounts, ledger, rows, from_date, to_date)
+
+
+def _signed_deltas() -> dict[str, F.Column]:
+    def signed(debit: str, credit: str) -> F.Column:
+        net = F.coalesce(F.col(debit), F.lit(0)) - F.coalesce(F.col(credit), F.lit(0))
+        return F.col("sign") * net
+
+    return {"delta": signed("debet_amount", "credit_amount"),
+            "delta_rub": signed("debet_amount_rub", "credit_amount_rub")}
+
+
 def _f101_layout(grouped: DataFrame, from_date: dt.date, to_date: dt.date) -> DataFrame:
     out = []
     for c in F101_COLUMNS:
