@@ -37,24 +37,16 @@ def shared_dir(spark: SparkSession) -> str:
 
     Set from the warehouse folder only when the session has none.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        jsc = spark.sparkContext._jsc  # checkpoint dir as set on the context
-        opt = jsc.sc().getCheckpointDir()
-        current = opt.get() if opt.isDefined() else None
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not current:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         current = warehouse.rstrip("/") + "/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", current)
-    if not _context_has_checkpoint_dir(spark):
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")
 
 
-def _context_has_checkpoint_dir(spark: SparkSession) -> bool:
-    return spark.sparkContext._jsc.sc().getCheckpointDir().isDefined()
-
-
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the shared folder for one job run."""
     return f"{shared_dir(spark)}/{_WORK_SUBDIR}/{label}-{uuid.uuid4().hex[:12]}"

@@ -42,3 +42,22 @@ def test_failing_step_is_logged_and_later_marts_stay_untouched(spark, small_dir,
     days = {r["on_date"] for r in wh.read(ACCOUNT_BALANCE).select("on_date").distinct().collect()}
     assert days == {J.SEED_DAY}
     assert not wh.exists(F101_REPORT)
+
+
+def test_declared_tables_register_in_the_catalog(spark, scratch):
+    from ledgerflow.schemas import ALL_TABLES
+
+    wh = Warehouse(spark, scratch)
+    wh.declare_all()
+    wh.declare_all()
+    wh.register(prefix="declared_")
+    for spec in ALL_TABLES:
+        table = spark.table(f"declared_{spec.layer}.{spec.name}")
+        assert sorted(table.columns) == sorted(spec.columns)
+        assert table.count() == 0
+
+
+def test_shared_folder_comes_from_the_session(spark):
+    from ledgerflow.session import shared_dir
+
+    assert shared_dir(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
