@@ -119,11 +119,14 @@ def account_balance_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def f101_report_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form 101 over the legacy marts; the turnover and seed are stored once and reused."""
     src = SourceTables(spark, data_dir)
-    seed = W.opening_balance_as_written(src.balance_snapshot, src.accounts, src.exchange_rates,
-                                        SEED_DAY)
-    turnover = W.account_turnover_as_written(src.postings, src.accounts, src.exchange_rates,
-                                             MONTH_FIRST, MONTH_LAST)
+    wh = _warehouse(spark, "f101-as-written")
+    seed = wh.stage(W.opening_balance_as_written(src.balance_snapshot, src.accounts,
+                                                 src.exchange_rates, SEED_DAY), ACCOUNT_BALANCE)
+    turnover = wh.stage(W.account_turnover_as_written(src.postings, src.accounts,
+                                                      src.exchange_rates, MONTH_FIRST, MONTH_LAST),
+                        ACCOUNT_TURNOVER)
     balances = W.account_balance_as_written(src.accounts, turnover, seed, MONTH_FIRST, MONTH_LAST)
     return W.f101_report_as_written(src.accounts, src.ledger_accounts,
                                     seed.unionByName(balances), turnover, REPORT_DATE)
