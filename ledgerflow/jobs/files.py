@@ -29,9 +29,8 @@ SOURCE_TABLES = ((POSTINGS, "postings"), (ACCOUNTS, "accounts"),
 def export_f101(warehouse: Warehouse, folder: str) -> str:
     """Writes every row of the stored Form 101 table to one CSV file with a BOM."""
     with RunLog(warehouse).step("export_f101_to_csv", F101_REPORT.qualified) as info:
-        rows = warehouse.read(F101_REPORT)
-        path = write_csv(rows, folder, bom=True, single_file=True)
-        info["rows"] = rows.count()
+        path, info["rows"] = write_csv(warehouse.read(F101_REPORT), folder, bom=True,
+                                       single_file=True)
     return path
 
 

@@ -16,9 +16,10 @@ a line break, and can start the file with a UTF-8 byte-order mark.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType
 
@@ -107,10 +108,12 @@ def render_text(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", bom: bool = False,
-              single_file: bool = True) -> str:
-    """Writes ``df`` as CSV with a header to the folder ``path``; returns the file written.
+              single_file: bool = True) -> tuple[str, int]:
+    """Writes ``df`` as CSV with a header to the folder ``path``.
 
-    ``single_file`` writes one file (one task), as a report export expects.
+    Returns the file written and its number of data lines (counted while
+    writing).  ``single_file`` writes one file (one task), as a report
+    export expects.
     """
     text = render_text(df)
     if bom:
@@ -118,12 +121,14 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", bom: bool = False,
         text = text.withColumnRenamed(first, BOM + first)
     if single_file:
         text = text.coalesce(1)
+    counted = Observation(f"csv-{uuid.uuid4().hex[:8]}")
+    text = text.observe(counted, F.count(F.lit(1)).alias("rows"))
     (text.write.mode("errorifexists")
      .option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8")
      .csv(path))
-    return data_files(df.sparkSession, path, ".csv")[0]
+    return data_files(df.sparkSession, path, ".csv")[0], int(counted.get["rows"])
 
 
 def data_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:

@@ -55,7 +55,8 @@ def test_f101_export_and_import_are_lossless(spark, scratch):
                    "ledger_account": "40702", "characteristic": "П",
                    "balance_in_rub": Decimal("0E-8"), "turn_deb_val": Decimal("-12.34567891")})
     df = spark.createDataFrame([tuple(values[c] for c in cols)], F101_REPORT.schema)
-    path = write_csv(df, os.path.join(scratch, "out"), bom=True)
+    path, lines = write_csv(df, os.path.join(scratch, "out"), bom=True)
+    assert lines == 1
     with open(path.removeprefix("file:"), "rb") as fh:
         head = fh.read(13)
     assert head.startswith(b"\xef\xbb\xbffrom_date,")
