@@ -167,13 +167,22 @@ class Warehouse:
         return int(metrics["rows"])
 
     def replace_values(self, spec: TableSpec, df: DataFrame, column: str,
-                       max_values: int = 100_000) -> None:
-        """Replaces every row whose ``column`` value occurs in ``df``; keeps the rest."""
+                       max_values: int = 100_000) -> int:
+        """Replaces every row whose ``column`` value occurs in ``df``; keeps the rest.
+
+        When the table is partitioned by ``column`` only the partitions of
+        the batch's values are rewritten; otherwise the table is rewritten.
+        """
         self.declare(spec)
         staged = self.stage(df, spec)
+        if tuple(spec.partition_by) == (column,):
+            values = [r[0] for r in staged.select(column).distinct().limit(max_values + 1).collect()]
+            if len(values) > max_values:
+                raise ValueError(f"more than {max_values} distinct {column} values in one batch")
+            return self.replace_partitions(spec, staged, [{column: v} for v in values])
         values = broadcast_if_small(staged.select(column).distinct(), max_values)
         kept = self.read(spec).join(values, [column], "left_anti")
-        self.full_refresh(spec, kept.unionByName(staged))
+        return self.full_refresh(spec, kept.unionByName(staged))
 
     def upsert(self, spec: TableSpec, df: DataFrame, order: list[str]) -> None:
         """Inserts new keys and overwrites existing ones; per key the last row by ``order`` wins.

@@ -151,8 +151,8 @@ DEAL_INFO = TableSpec(
             ("department_rk", LongType()), ("product_rk", LongType()),
             ("deal_type_cd", StringType()), ("effective_from_date", DateType()),
             ("effective_to_date", DateType())),
-    key=("deal_rk", "effective_from_date"), load_mode="replace_batch_dates",
-    required=("effective_from_date",))
+    key=("deal_rk", "effective_from_date"), partition_by=("effective_from_date",),
+    load_mode="replace_batch_dates", required=("effective_from_date",))
 
 LOAN_HOLIDAYS = TableSpec(
     "rd", "loan_holidays",
