@@ -128,3 +128,24 @@ def test_deal_load_fails_before_writing_when_a_date_is_missing(spark, odd_dir):
     with pytest.raises(MissingEffectiveDate):
         load_deal_batch(wh, src.deal_info, src.deal_feed)
     assert sorted(map(tuple, wh.read(DEAL_INFO).collect()), key=repr) == before
+
+
+AUDIT_SQL = """
+WITH lines AS (""" + feed_sql.CONFORM_SCHEMA_SQL.replace("SELECT line_no,", "SELECT line_no, file_name,", 1) + """)
+SELECT file_name AS source_file, CASE WHEN bool_and(valid) THEN 'SUCCESS' ELSE 'FAILED' END AS status,
+       COUNT(*) AS rows_processed
+FROM lines GROUP BY file_name
+"""
+
+
+def test_load_audit_rows(spark, small_dir):
+    log = loads.load_audit(spark, small_dir)
+    ok, report = compare_with_sql(log, AUDIT_SQL, small_dir)
+    assert ok, report
+    rows = log.collect()
+    assert len({r["id"] for r in rows}) == len(rows)
+    for r in rows:
+        assert r["task_name"] == "load_table" and r["table_name"] == "accounts"
+        assert (r["error_message"] is not None) == (r["status"] == "FAILED")
+        assert r["start_time"] <= r["end_time"]
+        assert r["duration_seconds"] == int((r["end_time"] - r["start_time"]).total_seconds())
