@@ -33,6 +33,7 @@ def _day_slices(first: dt.date, last: dt.date) -> list[dict]:
 # -- marts, documented meaning -------------------------------------------------
 
 def opening_balance_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2017-12-31 balance seed, computed without writing it."""
     src = SourceTables(spark, data_dir)
     return L.opening_balance(src.balance_snapshot, src.accounts, src.exchange_rates, SEED_DAY)
 
@@ -46,6 +47,7 @@ def opening_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_turnover_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """January turnover, computed without writing it."""
     src = SourceTables(spark, data_dir)
     return L.account_turnover(src.postings, src.accounts, src.exchange_rates,
                               MONTH_FIRST, MONTH_LAST)
@@ -60,6 +62,7 @@ def account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_balance_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """January balances from the computed seed, without writing them."""
     src = SourceTables(spark, data_dir)
     seed = L.opening_balance(src.balance_snapshot, src.accounts, src.exchange_rates, SEED_DAY)
     return L.account_balance(src.postings, src.accounts, src.exchange_rates, seed,
@@ -80,6 +83,7 @@ def account_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def f101_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form 101 for January 2018 straight from postings, without writing it."""
     src = SourceTables(spark, data_dir)
     seed = L.opening_balance(src.balance_snapshot, src.accounts, src.exchange_rates, SEED_DAY)
     return L.f101_from_postings(src.postings, src.accounts, src.exchange_rates,
@@ -98,18 +102,21 @@ def f101_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- marts as the legacy warehouse SQL computed them ---------------------------
 
 def opening_balance_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balance seed as the legacy query built it: one row per snapshot row and version."""
     src = SourceTables(spark, data_dir)
     return W.opening_balance_as_written(src.balance_snapshot, src.accounts, src.exchange_rates,
                                         SEED_DAY)
 
 
 def account_turnover_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """January turnover as the legacy query computed it, multiplied postings and rates included."""
     src = SourceTables(spark, data_dir)
     return W.account_turnover_as_written(src.postings, src.accounts, src.exchange_rates,
                                          MONTH_FIRST, MONTH_LAST)
 
 
 def account_balance_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """January balances as the legacy daily query produced them, with every repeated row."""
     src = SourceTables(spark, data_dir)
     seed = W.opening_balance_as_written(src.balance_snapshot, src.accounts, src.exchange_rates,
                                         SEED_DAY)
