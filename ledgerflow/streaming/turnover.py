@@ -58,9 +58,12 @@ class TurnoverStream:
         legs = posting_legs(postings, self.first, self.last)
         return legs.groupBy("on_date", "account_rk").agg(*leg_totals())
 
-    def apply_batch(self, changed: DataFrame, batch_id: int) -> None:
-        """Writes the changed totals and recomputes the touched days of the mart."""
-        del batch_id  # totals are absolute, so a replayed batch rewrites the same rows
+    def apply_batch(self, changed: DataFrame, _batch_id: int) -> None:
+        """Writes the changed totals and recomputes the touched days of the mart.
+
+        Totals are absolute, so a batch replayed after a failure rewrites the
+        same rows and needs no bookkeeping by batch id.
+        """
         changed = self.wh.stage(changed, POSTING_DAY_TOTALS)
         days = [r[0] for r in changed.select("on_date").distinct().collect()]
         if not days:
