@@ -11,9 +11,9 @@ import argparse
 import inspect
 import sys
 
-from ledgerflow.jobs import clients, files, ledger, loads, loans, operators
+from ledgerflow.jobs import checks, clients, files, ledger, loads, loans, operators
 
-MODULES = (ledger, loads, loans, clients, files, operators)
+MODULES = (ledger, loads, loans, clients, files, operators, checks)
 
 
 def jobs() -> dict:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerflow.jobs import clients, feed_sql, files, ledger, ledger_sql, loads, loans, operators
+from ledgerflow.jobs import (checks, clients, feed_sql, files, ledger, ledger_sql, loads, loans,
+                             operators)
 from tests.compare import compare_with_sql
 
 CASES = {
@@ -82,6 +83,8 @@ CASES = {
     "period_profile": (loans.period_profile, loans.PERIOD_PROFILE_SQL),
     "missing_periods": (loans.missing_periods, loans.MISSING_PERIODS_SQL),
     "duplicate_key_report": (loans.duplicate_key_report, loans.DUPLICATE_KEY_REPORT_SQL),
+    "turnover_reconciliation": (checks.turnover_reconciliation, checks.TURNOVER_RECONCILIATION_SQL),
+    "balance_identity_check": (checks.balance_identity_check, checks.BALANCE_IDENTITY_CHECK_SQL),
 }
 
 
@@ -98,7 +101,8 @@ ODD = ["account_turnover", "account_turnover_as_written", "account_balance",
        "find_duplicates", "dedupe_keep_first", "dedupe_keep_latest",
        "window_number_in_group", "sort_multi_key", "agg_having", "join_anti_not_in", "join_semi_in",
        "loan_holiday_info", "missing_periods", "period_profile", "duplicate_key_report",
-       "agg_conditional_sum", "join_posting_roles", "window_running_balance"]
+       "agg_conditional_sum", "join_posting_roles", "window_running_balance",
+       "turnover_reconciliation", "balance_identity_check"]
 
 
 @pytest.mark.parametrize("name", ODD)
@@ -149,3 +153,8 @@ def test_load_audit_rows(spark, small_dir):
         assert (r["error_message"] is not None) == (r["status"] == "FAILED")
         assert r["start_time"] <= r["end_time"]
         assert r["duration_seconds"] == int((r["end_time"] - r["start_time"]).total_seconds())
+
+
+def test_balance_identity_holds_for_every_account(spark, small_dir):
+    rows = checks.balance_identity_check(spark, small_dir).collect()
+    assert rows and all(r["holds"] for r in rows)
