@@ -195,7 +195,10 @@ class Warehouse:
         extra = [c for c in order if c not in spec.columns]
         incoming = last_per_key(df.select(spec.columns + extra), key, order).select(spec.columns)
         staged = self.stage(incoming, spec)
-        kept = self.read(spec).join(staged.select(*key), key, "left_anti")
+        # the incoming keys are usually few: broadcast them so the stored
+        # table is filtered in place instead of shuffled
+        keys = broadcast_if_small(staged.select(*key))
+        kept = self.read(spec).join(keys, key, "left_anti")
         self.full_refresh(spec, kept.unionByName(staged))
 
 
