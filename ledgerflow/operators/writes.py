@@ -35,6 +35,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.last_rows = 0
+        self.last_stage: str | None = None
 
     # -- locations and reads -------------------------------------------------
     def path(self, spec: TableSpec) -> str:
@@ -82,9 +83,10 @@ class Warehouse:
         """Writes ``df`` in table layout to a fresh staging folder and reads it back.
 
         The number of rows written is kept in ``last_rows`` (counted while
-        writing, not by another job).
+        writing, not by another job), the folder in ``last_stage``.
         """
         path = f"{self.root}/_staging/{spec.layer}.{spec.name}-{uuid.uuid4().hex[:12]}"
+        self.last_stage = path
         conformed = df.select([F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
         counted = Observation(f"staged-{uuid.uuid4().hex[:8]}")
         conformed.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode(
@@ -92,6 +94,15 @@ class Warehouse:
         self.last_rows = int(counted.get["rows"])
         return self.spark.read.schema(spec.schema).parquet(path)
 
+    def _drop_own_stage(self, path: str | None) -> None:
+        """Deletes a staging folder this writer created in this call, once it is used up."""
+        if not path or "/_staging/" not in path:
+            return
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(conf).delete(p, True)
+
     def _write(self, df: DataFrame, spec: TableSpec, mode: str, dynamic: bool = False) -> None:
         out = df.select(spec.columns)
         if spec.partition_by:
@@ -124,8 +135,11 @@ class Warehouse:
         target itself) must not reach it.
         """
         staged = self.stage(df, spec)
+        own = self.last_stage
+        rows = self.last_rows
         self._write(staged, spec, "overwrite")
-        return self.last_rows
+        self._drop_own_stage(own)
+        return rows
 
     def replace_partitions(self, spec: TableSpec, df: DataFrame, slices: Iterable[dict],
                            reads_target: bool = False) -> int:
@@ -149,6 +163,7 @@ class Warehouse:
                 cond = cond & (F.col(c) == F.lit(s[c]))
             wanted = wanted | cond
         rows = self.stage(df, spec) if reads_target else df.select(spec.columns)
+        own = self.last_stage if reads_target else None
         guarded = rows.withColumn(cols[0], F.when(wanted, F.col(cols[0])).otherwise(
             F.raise_error(F.lit(f"row outside the slices being replaced in {spec.qualified}"))
             .cast(spec.schema[cols[0]].dataType)))
@@ -164,6 +179,7 @@ class Warehouse:
                 continue
             sub = "/".join(f"{c}={_partition_text(s[c])}" for c in cols)
             empty.write.mode("overwrite").parquet(f"{self.path(spec)}/{sub}")
+        self._drop_own_stage(own)
         return int(metrics["rows"])
 
     def replace_values(self, spec: TableSpec, df: DataFrame, column: str,
@@ -175,14 +191,18 @@ class Warehouse:
         """
         self.declare(spec)
         staged = self.stage(df, spec)
+        own = self.last_stage
         if tuple(spec.partition_by) == (column,):
             values = [r[0] for r in staged.select(column).distinct().limit(max_values + 1).collect()]
             if len(values) > max_values:
                 raise ValueError(f"more than {max_values} distinct {column} values in one batch")
-            return self.replace_partitions(spec, staged, [{column: v} for v in values])
-        values = broadcast_if_small(staged.select(column).distinct(), max_values)
-        kept = self.read(spec).join(values, [column], "left_anti")
-        return self.full_refresh(spec, kept.unionByName(staged))
+            rows = self.replace_partitions(spec, staged, [{column: v} for v in values])
+        else:
+            values = broadcast_if_small(staged.select(column).distinct(), max_values)
+            kept = self.read(spec).join(values, [column], "left_anti")
+            rows = self.full_refresh(spec, kept.unionByName(staged))
+        self._drop_own_stage(own)
+        return rows
 
     def upsert(self, spec: TableSpec, df: DataFrame, order: list[str]) -> None:
         """Inserts new keys and overwrites existing ones; per key the last row by ``order`` wins.
@@ -197,9 +217,11 @@ class Warehouse:
         staged = self.stage(incoming, spec)
         # the incoming keys are usually few: broadcast them so the stored
         # table is filtered in place instead of shuffled
+        own = self.last_stage
         keys = broadcast_if_small(staged.select(*key))
         kept = self.read(spec).join(keys, key, "left_anti")
         self.full_refresh(spec, kept.unionByName(staged))
+        self._drop_own_stage(own)
 
 
 def last_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
