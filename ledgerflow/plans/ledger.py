@@ -57,16 +57,20 @@ def account_days(postings: DataFrame, accounts: DataFrame, first: dt.date,
 
 
 def merge_activity(activity: DataFrame, accounts: DataFrame, first: dt.date,
-                   last: dt.date) -> DataFrame:
+                   last: dt.date, only_days: list[dt.date] | None = None) -> DataFrame:
     """Valid versions and posting activity (legs or stored totals) per account-day.
 
     Both are unioned and grouped once.  Every aggregate carries fixed-width
     values only (the version's start, currency and a sign code), so Spark
     runs a hash aggregate that combines map-side: raw legs of a very active
-    account collapse before the shuffle and nothing is sorted.
+    account collapse before the shuffle and nothing is sorted.  With
+    ``only_days`` the version days are limited to those days before the
+    shuffle (an incremental update touching a few days).
     """
     versions = expand_days(accounts.select("account_rk", START, END, "char_type", "currency_rk"),
                            first, last)
+    if only_days is not None:
+        versions = versions.where(F.col("on_date").isin(*only_days))
     money = "decimal(23,8)"
     version_rows = versions.select(
         "account_rk", "on_date", F.col(START).alias("v_start"),

@@ -75,7 +75,7 @@ class TurnoverStream:
         merged = stored.join(changed.select(*key), key, "left_anti").unionByName(changed)
         self.wh.replace_partitions(POSTING_DAY_TOTALS, merged, slices, reads_target=True)
         totals = self.wh.read(POSTING_DAY_TOTALS).where(F.col("on_date").isin(days))
-        mart_days = merge_activity(totals, self.accounts, self.first, self.last)
+        mart_days = merge_activity(totals, self.accounts, self.first, self.last, only_days=days)
         rows = turnover_from_days(mart_days, self.rates, self.first, self.last)
         self.wh.replace_partitions(ACCOUNT_TURNOVER, rows, slices)
 
