@@ -38,7 +38,6 @@ F101_COLUMNS = F101_KEY + [f"{p}{m}_{c}" for m in F101_MEASURES for c in F101_CL
                            for p in ("", "r_")]
 
 
-
 def _none(dtype) -> F.Column:
     return F.lit(None).cast(dtype)
 
