@@ -47,12 +47,18 @@ class AccountFeedStream:
         self.spark.createDataFrame([(batch_id,)], "batch_id long").write.parquet(
             self._marker(batch_id))
 
-    def run(self, source_dir: str, max_files_per_trigger: int = 1) -> StreamingQuery:
-        """Applies every file available now, then stops; resumes from the checkpoint."""
+    def run(self, source_dir: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+        """Applies every file available now, then stops; resumes from the checkpoint.
+
+        Each micro-batch rewrites the accounts table once, so batches should
+        hold many files; within a batch files apply in file_name order.
+        ``max_files_per_trigger`` bounds a batch (default: all available).
+        """
         self.wh.declare(ACCOUNTS)
-        query = (self.spark.readStream.schema(ACCOUNT_FEED_SCHEMA)
-                 .option("maxFilesPerTrigger", max_files_per_trigger)
-                 .parquet(source_dir)
+        reader = self.spark.readStream.schema(ACCOUNT_FEED_SCHEMA)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        query = (reader.parquet(source_dir)
                  .writeStream.option("checkpointLocation", f"{self.checkpoint}/stream")
                  .foreachBatch(self.apply_batch)
                  .trigger(availableNow=True)
