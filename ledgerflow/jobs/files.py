@@ -87,14 +87,20 @@ def declare_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from ledgerflow.sources.tables import SourceTables
 
-    wh = Warehouse(spark, new_run_dir(spark, "declare-tables"))
+    run_dir = new_run_dir(spark, "declare-tables")
+    wh = Warehouse(spark, run_dir)
     wh.declare_all()
     src = SourceTables(spark, data_dir)
     for spec, name in SOURCE_TABLES:
         wh.full_refresh(spec, getattr(src, name))
     wh.declare_all()
+    # catalog entries: CREATE DATABASE / TABLE IF NOT EXISTS over the stored folders,
+    # under a prefix of this run so repeated runs in one session do not collide
+    prefix = "run_" + run_dir.rsplit("-", 1)[-1] + "_"
+    wh.register(prefix=prefix)
+    wh.register(prefix=prefix)
     counts = reduce(DataFrame.unionByName, [
-        wh.read(s).agg(F.count(F.lit(1)).alias("row_count")).select(
+        spark.table(f"`{prefix}{s.layer}`.`{s.name}`").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(s.layer).alias("layer"), F.lit(s.name).alias("table_name"), "row_count")
         for s in ALL_TABLES])
     specs = spark.createDataFrame(
