@@ -13,6 +13,11 @@ target as it was, and a table can be rewritten from its own contents.
                           the batch and keeps all others
 * ``upsert``              inserts new keys, overwrites existing keys, the
                           last incoming row per key winning
+
+A table whose spec sets ``buckets`` is also stored in hash buckets of its
+key (``key_bucket=N`` folders).  An upsert then reads and rewrites only the
+buckets its incoming keys fall into, so a small batch costs a fraction of
+the table instead of all of it.
 """
 
 from __future__ import annotations
@@ -21,12 +26,25 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ledgerflow.operators.broadcast import broadcast_if_small
 from ledgerflow.schemas import ALL_TABLES, TableSpec
 
+BUCKET = "key_bucket"
+
+
+def key_bucket(spec: TableSpec) -> Column:
+    """The storage bucket of a row: a hash of the whole key, so one hot key
+    value alone cannot fill a bucket."""
+    return F.pmod(F.xxhash64(*spec.key), F.lit(spec.buckets)).cast("int")
+
+
+def _storage_parts(spec: TableSpec) -> list[str]:
+    return list(spec.partition_by) + ([BUCKET] if spec.buckets else [])
+
 
 class Warehouse:
     """Parquet tables of the warehouse layers below one root folder."""
@@ -55,6 +73,12 @@ class Warehouse:
         df = self.spark.read.schema(spec.schema).parquet(self.path(spec))
         return df.select(spec.columns)
 
+    @staticmethod
+    def _stored_schema(spec: TableSpec) -> StructType:
+        if not spec.buckets:
+            return spec.schema
+        return StructType(spec.schema.fields + [StructField(BUCKET, IntegerType(), True)])
+
     def declare(self, spec: TableSpec) -> None:
         """Creates the table empty if it does not exist yet; repeatable."""
         if not self.exists(spec):
@@ -66,17 +90,27 @@ class Warehouse:
             self.declare(spec)
 
     def register(self, specs: Iterable[TableSpec] = ALL_TABLES, prefix: str = "") -> None:
-        """Registers the tables in the session catalog as ``<prefix><layer>.<name>``."""
+        """Registers the tables in the session catalog as ``<prefix><layer>.<name>``.
+
+        A bucketed table is registered as ``<name>_stored`` with its bucket
+        column, and ``<name>`` is a view of the declared columns over it.
+        """
         for spec in specs:
             db = f"{prefix}{spec.layer}"
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
-            parts = (f" PARTITIONED BY ({', '.join(spec.partition_by)})"
-                     if spec.partition_by else "")
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS `{db}`.`{spec.name}` ({cols}) USING parquet"
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                             for f in self._stored_schema(spec).fields)
+            stored_parts = _storage_parts(spec)
+            parts = f" PARTITIONED BY ({', '.join(stored_parts)})" if stored_parts else ""
+            table = f"`{db}`.`{spec.name}_stored`" if spec.buckets else f"`{db}`.`{spec.name}`"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet"
                            f"{parts} LOCATION '{self.path(spec)}'")
-            if spec.partition_by:
-                self.spark.sql(f"ALTER TABLE `{db}`.`{spec.name}` RECOVER PARTITIONS")
+            if stored_parts:
+                self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+            if spec.buckets:
+                shown = ", ".join(f"`{c}`" for c in spec.columns)
+                self.spark.sql(f"CREATE VIEW IF NOT EXISTS `{db}`.`{spec.name}` AS "
+                               f"SELECT {shown} FROM {table}")
 
     # -- staging -------------------------------------------------------------
     def stage(self, df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -105,13 +139,16 @@ class Warehouse:
 
     def _write(self, df: DataFrame, spec: TableSpec, mode: str, dynamic: bool = False) -> None:
         out = df.select(spec.columns)
-        if spec.partition_by:
+        parts = _storage_parts(spec)
+        if spec.buckets:
+            out = out.withColumn(BUCKET, key_bucket(spec))
+        if parts:
             # one well-sized set of files per partition; adaptive execution
             # splits a large partition and merges small ones
-            out = out.hint("rebalance", *spec.partition_by)
+            out = out.hint("rebalance", *parts)
         w = out.write.mode(mode)
-        if spec.partition_by:
-            w = w.partitionBy(*spec.partition_by)
+        if parts:
+            w = w.partitionBy(*parts)
             if dynamic:
                 w = w.option("partitionOverwriteMode", "dynamic")
         w.parquet(self.path(spec))
@@ -218,9 +255,31 @@ class Warehouse:
         # the incoming keys are usually few: broadcast them so the stored
         # table is filtered in place instead of shuffled
         own = self.last_stage
-        keys = broadcast_if_small(staged.select(*key))
-        kept = self.read(spec).join(keys, key, "left_anti")
-        self.full_refresh(spec, kept.unionByName(staged))
+        if spec.buckets:
+            self._merge_buckets(spec, staged)
+        else:
+            keys = broadcast_if_small(staged.select(*key))
+            kept = self.read(spec).join(keys, key, "left_anti")
+            self.full_refresh(spec, kept.unionByName(staged))
+        self._drop_own_stage(own)
+
+    def _merge_buckets(self, spec: TableSpec, staged: DataFrame) -> None:
+        """Rewrites the buckets holding incoming keys: their stored rows
+        without those keys, plus the incoming rows.  Other buckets stay as
+        they are; the dynamic overwrite swaps the buckets in when it commits."""
+        key = list(spec.key)
+        keys = staged.select(*key).withColumn(BUCKET, key_bucket(spec))
+        # at most spec.buckets small ints, so the scan below prunes folders statically
+        touched = sorted(r[0] for r in keys.select(BUCKET).distinct().collect())
+        if not touched:
+            return
+        stored = (self.spark.read.schema(self._stored_schema(spec)).parquet(self.path(spec))
+                  .where(F.col(BUCKET).isin(touched)))
+        kept = stored.join(broadcast_if_small(keys), key + [BUCKET], "left_anti")
+        # staged first: the overwrite replaces the very folders ``kept`` reads
+        merged = self.stage(kept.select(spec.columns).unionByName(staged), spec)
+        own = self.last_stage
+        self._write(merged, spec, "overwrite", dynamic=True)
         self._drop_own_stage(own)
 
 

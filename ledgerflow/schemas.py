@@ -30,6 +30,9 @@ class TableSpec:
     load_mode: str = "append"
     required: tuple[str, ...] = ()
     max_lengths: dict = field(default_factory=dict)
+    # > 0: rows are stored in that many hash buckets of the key (folders
+    # ``key_bucket=N``), so an upsert rewrites only the buckets it touches
+    buckets: int = 0
 
     @property
     def qualified(self) -> str:
@@ -46,7 +49,7 @@ ACCOUNTS = TableSpec(
             ("account_rk", LongType()), ("account_number", StringType()),
             ("char_type", StringType()), ("currency_rk", LongType()),
             ("currency_code", StringType())),
-    key=("data_actual_date", "account_rk"), load_mode="upsert",
+    key=("data_actual_date", "account_rk"), load_mode="upsert", buckets=32,
     required=("data_actual_date", "data_actual_end_date", "account_rk", "account_number",
               "char_type", "currency_rk", "currency_code"),
     max_lengths={"account_number": 20, "char_type": 1, "currency_code": 3})

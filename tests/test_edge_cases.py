@@ -76,6 +76,40 @@ def test_upsert_last_line_wins_and_null_overwrites(spark, scratch):
     assert len(got) == 3
 
 
+def _bucket_files(root):
+    import os
+    out = {}
+    for name in os.listdir(root):
+        if name.startswith("key_bucket="):
+            out[name] = sorted(f for f in os.listdir(os.path.join(root, name))
+                               if f.endswith(".parquet"))
+    return out
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    base = [account(rk, f"N{rk}", "А", 1, "810") for rk in range(1, 301)]
+    wh.full_refresh(ACCOUNTS, accounts(spark, base))
+    before = _bucket_files(f"{scratch}/ds/accounts")
+    assert len(before) == ACCOUNTS.buckets
+    fields = StructType(ACCOUNTS.schema.fields + [StructField("file_name", StringType()),
+                                                  StructField("line_no", LongType())])
+    # two existing keys (one twice, the later line wins) and one new key
+    incoming = spark.createDataFrame(
+        [(D(2017, 1, 1), D(2050, 12, 31), 7, "old", "П", 1, "810", "f", 1),
+         (D(2017, 1, 1), D(2050, 12, 31), 7, "seven", "П", 1, "810", "f", 2),
+         (D(2017, 1, 1), D(2050, 12, 31), 200, "two hundred", "А", 2, None, "f", 3),
+         (D(2018, 1, 1), D(2050, 12, 31), 999, "new", "А", 1, "643", "f", 4)], fields)
+    wh.upsert(ACCOUNTS, incoming, ["file_name", "line_no"])
+    after = _bucket_files(f"{scratch}/ds/accounts")
+    changed = {b for b in set(before) | set(after) if before.get(b) != after.get(b)}
+    assert 1 <= len(changed) <= 3
+    expected = {(r[2], r[0]): r for r in accounts(spark, base).select(ACCOUNTS.columns).collect()}
+    for r in incoming.orderBy("line_no").collect():
+        expected[(r["account_rk"], r["data_actual_date"])] = tuple(r)[:len(ACCOUNTS.columns)]
+    assert _accounts_rows(wh.read(ACCOUNTS)) == sorted(tuple(v) for v in expected.values())
+
+
 def _turnover_row(day, rk):
     return (day, rk, Decimal("1"), Decimal("1"), None, None)
 
