@@ -41,9 +41,9 @@ def load_account_files(spark: SparkSession, warehouse: Warehouse, accounts: Data
     start = now()
     if not warehouse.exists(ACCOUNTS):
         warehouse.full_refresh(ACCOUNTS, accounts)
-    loaded, status = LD.load_accounts(warehouse.read(ACCOUNTS), feed)
+    accepted, status = LD.checked_account_files(feed)
     status = warehouse.stage(status, FILE_STATUS)
-    warehouse.full_refresh(ACCOUNTS, loaded)
+    warehouse.upsert(ACCOUNTS, accepted, LD.ORDER)
     RunLog(warehouse).write_rows(log_rows(status, "load_table", ACCOUNTS.name, start, now()))
     return warehouse.read(ACCOUNTS)
 

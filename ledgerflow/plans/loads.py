@@ -54,9 +54,18 @@ def upsert_accounts(accounts: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def load_accounts(accounts: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accounts after loading every valid file, per-file status)."""
+    accepted, status = checked_account_files(feed)
+    return upsert_accounts(accounts, accepted), status
+
+
+def checked_account_files(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed lines of the files whose every line is valid, per-file status).
+
+    The lines keep ``file_name`` and ``line_no``, the order an upsert of
+    them applies.
+    """
     checked = conform_account_lines(feed)
-    return (upsert_accounts(accounts, accepted_account_lines(checked)),
-            account_file_status(checked))
+    return accepted_account_lines(checked), account_file_status(checked)
 
 
 def upsert_valid_lines(accounts: DataFrame, feed: DataFrame) -> DataFrame:

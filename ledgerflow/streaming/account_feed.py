@@ -39,10 +39,10 @@ class AccountFeedStream:
         if self.wh._exists(self._marker(batch_id)):
             return
         start = now()
-        loaded, status = LD.load_accounts(self.wh.read(ACCOUNTS), lines)
+        accepted, status = LD.checked_account_files(lines)
         status = self.wh.stage(status, FILE_STATUS)
         if status.limit(1).count():
-            self.wh.full_refresh(ACCOUNTS, loaded)
+            self.wh.upsert(ACCOUNTS, accepted, LD.ORDER)
             RunLog(self.wh).write_rows(log_rows(status, "load_table", ACCOUNTS.name, start, now()))
         self.spark.createDataFrame([(batch_id,)], "batch_id long").write.parquet(
             self._marker(batch_id))
@@ -50,8 +50,8 @@ class AccountFeedStream:
     def run(self, source_dir: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
         """Applies every file available now, then stops; resumes from the checkpoint.
 
-        Each micro-batch rewrites the accounts table once, so batches should
-        hold many files; within a batch files apply in file_name order.
+        Each micro-batch rewrites the account buckets its lines touch once;
+        within a batch files apply in file_name order.
         ``max_files_per_trigger`` bounds a batch (default: all available).
         """
         self.wh.declare(ACCOUNTS)
