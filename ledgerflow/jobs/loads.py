@@ -1,4 +1,5 @@
-"""Extract loads: the accounts feed into the detail layer, the deal feed into the loan sources."""
+"""Extract loads: the detail-layer extracts (accounts, balances, rates, currencies, chart of
+accounts, postings) into the detail layer, the deal feed into the loan sources."""
 
 from __future__ import annotations
 
@@ -6,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.audit import RunLog, log_rows, now
-from ledgerflow.operators.feeds import conform_account_lines
+from ledgerflow.operators.feeds import conform, conform_account_lines, rule_checks
 from ledgerflow.operators.writes import Warehouse
 from ledgerflow.plans import loads as LD
-from ledgerflow.schemas import ACCOUNTS, DEAL_INFO, FILE_STATUS, LOAD_LOG, PRODUCTS
+from ledgerflow.schemas import (ACCOUNTS, BALANCE_SNAPSHOT, CURRENCIES, DEAL_INFO, EXCHANGE_RATES,
+                                FILE_STATUS, LEDGER_ACCOUNTS, LEDGER_DEFAULTS, LOAD_LOG, POSTINGS,
+                                PRODUCTS, TableSpec)
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources.tables import SourceTables
 
@@ -48,6 +51,58 @@ def load_account_files(spark: SparkSession, warehouse: Warehouse, accounts: Data
     return warehouse.read(ACCOUNTS)
 
 
+# The detail tables loaded from extracts, in load order, and the values a
+# column takes when a file omits it.
+DETAIL_TABLES = (ACCOUNTS, BALANCE_SNAPSHOT, EXCHANGE_RATES, CURRENCIES, LEDGER_ACCOUNTS, POSTINGS)
+DETAIL_DEFAULTS = {LEDGER_ACCOUNTS.name: LEDGER_DEFAULTS}
+
+
+def load_table_extract(warehouse: Warehouse, spec: TableSpec, feed: DataFrame) -> DataFrame:
+    """Loads one detail table from its extract lines and returns the per-file status.
+
+    ``feed`` holds ``file_name``, ``line_no`` and the table's columns as
+    text.  A file with an invalid line changes nothing.  The lines of the
+    accepted files upsert a keyed table (last line per key wins) or replace a
+    full-refresh table; with no accepted file a full-refresh table stays as
+    it was.  One log row per file records the outcome.
+    """
+    start = now()
+    warehouse.declare(spec)
+    checked = conform(feed, spec, keep=["line_no", "file_name"],
+                      defaults=DETAIL_DEFAULTS.get(spec.name))
+    checked = checked.withColumn("valid", F.coalesce(rule_checks(spec), F.lit(False)))
+    status = warehouse.stage(LD.account_file_status(checked), FILE_STATUS)
+    accepted = LD.accepted_account_lines(checked)
+    if spec.load_mode == "upsert":
+        warehouse.upsert(spec, accepted, LD.ORDER)
+    elif status.where(F.col("status") == "SUCCESS").limit(1).count():
+        warehouse.full_refresh(spec, accepted.select(spec.columns))
+    RunLog(warehouse).write_rows(log_rows(status, "load_table", spec.name, start, now()))
+    return status
+
+
+def load_detail_tables(warehouse: Warehouse, feeds: dict[str, DataFrame]) -> DataFrame:
+    """Loads each detail table that ``feeds`` (table name to extract lines) holds.
+
+    Returns one row per table and file: status, lines read, error text and
+    the table's stored row count after its load.
+    """
+    out = None
+    for spec in DETAIL_TABLES:
+        if spec.name not in feeds:
+            continue
+        status = load_table_extract(warehouse, spec, feeds[spec.name])
+        stored = warehouse.read(spec).count()
+        rows = status.select(
+            F.lit(spec.layer).alias("layer"), F.lit(spec.name).alias("table_name"),
+            "source_file", "status", "rows_processed", "error_message",
+            F.lit(stored).cast("long").alias("stored_rows"))
+        out = rows if out is None else out.unionByName(rows)
+    if out is None:
+        raise ValueError("no extract lines for any detail table")
+    return out
+
+
 def load_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts after loading every account extract file."""
     src = SourceTables(spark, data_dir)
