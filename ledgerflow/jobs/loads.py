@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.codes import truncate_code
 from ledgerflow.operators.audit import RunLog, log_rows, now
 from ledgerflow.operators.feeds import conform, conform_account_lines, rule_checks
 from ledgerflow.operators.writes import Warehouse
@@ -55,13 +56,16 @@ def load_account_files(spark: SparkSession, warehouse: Warehouse, accounts: Data
 # column takes when a file omits it.
 DETAIL_TABLES = (ACCOUNTS, BALANCE_SNAPSHOT, EXCHANGE_RATES, CURRENCIES, LEDGER_ACCOUNTS, POSTINGS)
 DETAIL_DEFAULTS = {LEDGER_ACCOUNTS.name: LEDGER_DEFAULTS}
+# Code columns cut to their first three characters before validation.
+DETAIL_CUT_CODES = {CURRENCIES.name: ("currency_code", "code_iso_char")}
 
 
 def load_table_extract(warehouse: Warehouse, spec: TableSpec, feed: DataFrame) -> DataFrame:
     """Loads one detail table from its extract lines and returns the per-file status.
 
     ``feed`` holds ``file_name``, ``line_no`` and the table's columns as
-    text.  A file with an invalid line changes nothing.  The lines of the
+    text.  Currency codes are cut to three characters.  A file with an
+    invalid line changes nothing.  The lines of the
     accepted files upsert a keyed table (last line per key wins) or replace a
     full-refresh table; with no accepted file a full-refresh table stays as
     it was.  One log row per file records the outcome.
@@ -70,6 +74,9 @@ def load_table_extract(warehouse: Warehouse, spec: TableSpec, feed: DataFrame) -
     warehouse.declare(spec)
     checked = conform(feed, spec, keep=["line_no", "file_name"],
                       defaults=DETAIL_DEFAULTS.get(spec.name))
+    cut = DETAIL_CUT_CODES.get(spec.name, ())
+    if cut:
+        checked = checked.withColumns({c: truncate_code(c) for c in cut})
     checked = checked.withColumn("valid", F.coalesce(rule_checks(spec), F.lit(False)))
     status = warehouse.stage(LD.account_file_status(checked), FILE_STATUS)
     accepted = LD.accepted_account_lines(checked)
