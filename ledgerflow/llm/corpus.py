@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.llm.quality import quality_rules
+from ledgerflow.llm.secrets import find_secrets, secret_report
 from ledgerflow.sources.tables import read_table
 
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text measures of every document and whether the quality rules keep it."""
     return quality_rules(read_table(spark, data_dir, "documents"))
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, by pattern and by randomness."""
+    return secret_report(find_secrets(read_table(spark, data_dir, "documents")))
