@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.llm.mixing import mixture_report
 from ledgerflow.llm.quality import quality_rules
 from ledgerflow.llm.secrets import find_secrets, secret_report
 from ledgerflow.sources.tables import read_table
@@ -17,3 +18,8 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document, by pattern and by randomness."""
     return secret_report(find_secrets(read_table(spark, data_dir, "documents")))
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix by source weights takes from every document."""
+    return mixture_report(read_table(spark, data_dir, "documents"))
