@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.llm.mixing import mixture_report
+from ledgerflow.llm.pii import find_personal_data
 from ledgerflow.llm.quality import quality_rules
 from ledgerflow.llm.secrets import find_secrets, secret_report
 from ledgerflow.sources.tables import read_table
@@ -23,3 +24,8 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix by source weights takes from every document."""
     return mixture_report(read_table(spark, data_dir, "documents"))
+
+
+def scan_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, plain or disguised."""
+    return find_personal_data(read_table(spark, data_dir, "documents"))
