@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.llm.classifier import grade_of_labels, score, train
 from ledgerflow.llm.mixing import mixture_report
 from ledgerflow.llm.pii import find_personal_data
 from ledgerflow.llm.quality import quality_rules
@@ -29,3 +30,10 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document, plain or disguised."""
     return find_personal_data(read_table(spark, data_dir, "documents"))
+
+
+def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of every document, and whether the classifier keeps it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    graded = read_table(spark, data_dir, "labels").withColumn("grade", grade_of_labels())
+    return score(docs, train(docs, graded)).select("row.doc_id", "expected_grade", "tails", "kept")
