@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.llm.classifier import grade_of_labels, score, train
 from ledgerflow.llm.mixing import mixture_report
+from ledgerflow.llm.pieces import encode_pieces
 from ledgerflow.llm.pii import find_personal_data
 from ledgerflow.llm.quality import quality_rules
 from ledgerflow.llm.secrets import find_secrets, secret_report
@@ -37,3 +41,12 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     graded = read_table(spark, data_dir, "labels").withColumn("grade", grade_of_labels())
     return score(docs, train(docs, graded)).select("row.doc_id", "expected_grade", "tails", "kept")
+
+
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document, with merge-dropout.
+
+    The folder of the model file comes from the environment variable ``TOKENIZER_DIR``.
+    """
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encode_pieces(read_table(spark, data_dir, "documents"), model)
