@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.classifier import grade_of_labels, score, train
 from ledgerflow.llm.mixing import mixture_report
+from ledgerflow.llm.nearest import top_k, whole_numbers
 from ledgerflow.llm.pieces import encode_pieces
 from ledgerflow.llm.pii import find_personal_data
 from ledgerflow.llm.quality import quality_rules
@@ -50,3 +51,10 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return encode_pieces(read_table(spark, data_dir, "documents"), model)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 best matches by inner product for every 50th embedding, among all embeddings."""
+    rows = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", whole_numbers(F.col("embedding")).alias("vector"))
+    return top_k(rows, F.col("vec_id") % 50 == 0)
