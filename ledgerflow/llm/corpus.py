@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.classifier import grade_of_labels, score, train
 from ledgerflow.llm.mixing import mixture_report
+from ledgerflow.llm.near_duplicates import near_duplicates
 from ledgerflow.llm.nearest import top_k, whole_numbers
 from ledgerflow.llm.pieces import encode_pieces
 from ledgerflow.llm.pii import find_personal_data
@@ -58,3 +59,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "embeddings").select(
         "vec_id", whole_numbers(F.col("embedding")).alias("vector"))
     return top_k(rows, F.col("vec_id") % 50 == 0)
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 80 percent of their pairs of neighbouring words."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), width=2)
