@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.classifier import grade_of_labels, score, train
+from ledgerflow.llm.lines import without_repeated_lines
 from ledgerflow.llm.mixing import mixture_report
 from ledgerflow.llm.near_duplicates import near_duplicates
 from ledgerflow.llm.nearest import top_k, whole_numbers
@@ -64,3 +65,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 80 percent of their pairs of neighbouring words."""
     return near_duplicates(read_table(spark, data_dir, "documents"), width=2)
+
+
+def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents without lines that an earlier line matches."""
+    return without_repeated_lines(read_table(spark, data_dir, "documents"))
