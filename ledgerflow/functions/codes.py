@@ -13,7 +13,7 @@ LIABILITY = "П"
 # Currency codes of the rouble: the current ISO numeric code and the old one.
 ROUBLE_CODES = ("810", "643")
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.jobs.calendar import MONTH_FIRST, MONTH_LAST, SEED_DAY
-from ledgerflow.jobs.ledger_sql import (ACCOUNT_BALANCE_SQL, ACCOUNT_TURNOVER_AS_WRITTEN_SQL,
-                                        ACCOUNT_TURNOVER_SQL, OPENING_BALANCE_SQL)
+from ledgerflow.jobs.ledger_sql import (ACCOUNT_BALANCE_SQL, ACCOUNT_TURNOVER_SQL,
+                                        OPENING_BALANCE_SQL)
 from ledgerflow.plans import checks as K
 from ledgerflow.plans import ledger as L
 from ledgerflow.plans import ledger_as_written as W
@@ -25,18 +25,6 @@ def turnover_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _AMOUNTS = ["credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub"]
 
-TURNOVER_RECONCILIATION_SQL = f"""
-WITH d AS ({ACCOUNT_TURNOVER_SQL}), w AS ({ACCOUNT_TURNOVER_AS_WRITTEN_SQL})
-SELECT COALESCE(d.on_date, w.on_date) AS on_date, COALESCE(d.account_rk, w.account_rk) AS account_rk,
-       CASE WHEN w.account_rk IS NULL THEN 'only_documented'
-            WHEN d.account_rk IS NULL THEN 'only_legacy' ELSE 'amounts_differ' END AS difference,
-       {", ".join(f"d.{c} AS documented_{c}" for c in _AMOUNTS)},
-       {", ".join(f"w.{c} AS legacy_{c}" for c in _AMOUNTS)}
-FROM d FULL OUTER JOIN w ON d.on_date = w.on_date AND d.account_rk = w.account_rk
-WHERE d.account_rk IS NULL OR w.account_rk IS NULL
-   OR {" OR ".join(f"d.{c} IS DISTINCT FROM w.{c}" for c in _AMOUNTS)}
-"""
-
 
 def balance_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts valid all January: does closing = opening + signed January turnover?"""

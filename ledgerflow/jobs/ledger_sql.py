@@ -94,58 +94,48 @@ SELECT on_date, account_rk, credit_amount, credit_amount_rub, debet_amount, debe
 """
 
 
-def _delta(col_deb: str, col_cre: str, char_type: str) -> str:
-    return (f"CASE WHEN {char_type} = 'А' THEN COALESCE({col_deb}, 0) - COALESCE({col_cre}, 0) "
-            f"WHEN {char_type} = 'П' THEN COALESCE({col_cre}, 0) - COALESCE({col_deb}, 0) END")
-
-
-def _balance_steps(seed_cte: str, valid_cte: str, turnover_cte: str, prefix: str) -> tuple[str, str]:
-    """(CTEs b1..bN, union of them): one step per day, as the daily warehouse query."""
-    ctes, parts = [], []
-    prev = seed_cte
-    for i, day in enumerate(_days(), start=1):
-        name = f"{prefix}{i}"
-        ctes.append(f"""{name} AS MATERIALIZED (
-  SELECT v.account_rk,
-         COALESCE(p.balance_out, 0) + {_delta('t.debet_amount', 't.credit_amount', 'v.char_type')} AS balance_out,
-         COALESCE(p.balance_out_rub, 0) + {_delta('t.debet_amount_rub', 't.credit_amount_rub', 'v.char_type')}
-           AS balance_out_rub,
-         {_d(day)} AS on_date
-  FROM {valid_cte} v
-  LEFT JOIN {prev} p ON p.account_rk = v.account_rk
-  LEFT JOIN {turnover_cte} t ON t.account_rk = v.account_rk AND t.on_date = {_d(day)}
-  WHERE v.on_date = {_d(day)})""")
-        parts.append(f"SELECT account_rk, CAST(balance_out AS DECIMAL(23,8)) AS balance_out, "
-                     f"CAST(balance_out_rub AS DECIMAL(23,8)) AS balance_out_rub, on_date FROM {name}")
-        prev = name
-    return ",\n".join(ctes), "\nUNION ALL\n".join(parts)
-
-
-_BAL_CTES, _BAL_UNION = _balance_steps("seed", "valid", "turnover", "b")
+def _running(side: str, opening: str) -> str:
+    """Running balance of a measure: restarts after a missing day and after an unknown sign."""
+    return (f"CASE WHEN sign IS NOT NULL THEN CAST(SUM(sign * {side}) OVER stretch + CASE WHEN broken = 0 "
+            f"AND first_day = {_d(FIRST)} THEN {opening} ELSE 0 END AS DECIMAL(23,8)) END")
 
-ACCOUNT_BALANCE_SQL = f"""
-WITH {_TURNOVER_CTES},
+
+def _balances(seeded: bool) -> str:
+    """CTEs ending in ``balances``: closing balances of every valid account and day."""
+    seed = "seed" if seeded else "(SELECT * FROM seed WHERE false)"
+    return f"""
 seed AS MATERIALIZED ({_OPENING}),
-{_BAL_CTES}
-{_BAL_UNION}
-"""
+moves AS (
+  SELECT v.account_rk, v.on_date, CASE v.char_type WHEN 'А' THEN 1 WHEN 'П' THEN -1 END AS sign,
+         COALESCE(t.debet_amount, 0) - COALESCE(t.credit_amount, 0) AS net,
+         COALESCE(t.debet_amount_rub, 0) - COALESCE(t.credit_amount_rub, 0) AS net_rub,
+         v.on_date - CAST(ROW_NUMBER() OVER (PARTITION BY v.account_rk ORDER BY v.on_date) AS INTEGER) AS run
+  FROM valid v LEFT JOIN turnover t USING (account_rk, on_date)),
+placed AS (
+  SELECT *, COUNT(*) FILTER (sign IS NULL) OVER (PARTITION BY account_rk, run ORDER BY on_date) AS broken,
+         MIN(on_date) OVER (PARTITION BY account_rk, run) AS first_day
+  FROM moves),
+balances AS MATERIALIZED (
+  SELECT p.account_rk, {_running('net', 'COALESCE(s.balance_out, 0)')} AS balance_out,
+         {_running('net_rub', 'COALESCE(s.balance_out_rub, 0)')} AS balance_out_rub, p.on_date
+  FROM placed p LEFT JOIN {seed} s ON s.account_rk = p.account_rk
+  WINDOW stretch AS (PARTITION BY p.account_rk, run, broken ORDER BY p.on_date))"""
 
-_ZERO_CTES, _ZERO_UNION = _balance_steps("zero_seed", "valid", "turnover", "z")
+
+ACCOUNT_BALANCE_SQL = f"""
+WITH {_TURNOVER_CTES},{_balances(True)}
+SELECT * FROM balances
+"""
 
 WINDOW_RUNNING_BALANCE_SQL = f"""
-WITH {_TURNOVER_CTES},
-zero_seed AS (SELECT CAST(NULL AS BIGINT) AS account_rk, CAST(NULL AS DECIMAL(23,8)) AS balance_out,
-                     CAST(NULL AS DECIMAL(23,8)) AS balance_out_rub WHERE false),
-{_ZERO_CTES}
-SELECT account_rk, on_date, balance_out AS running FROM ({_ZERO_UNION})
+WITH {_TURNOVER_CTES},{_balances(False)}
+SELECT account_rk, on_date, balance_out AS running FROM balances
 """
 
 JOIN_PREVIOUS_DAY_SQL = f"""
-WITH {_TURNOVER_CTES},
-seed AS MATERIALIZED ({_OPENING}),
-{_BAL_CTES},
-mart AS MATERIALIZED (SELECT account_rk, balance_out, on_date FROM seed UNION ALL
-                      SELECT account_rk, balance_out, on_date FROM ({_BAL_UNION}))
+WITH {_TURNOVER_CTES},{_balances(True)},
+mart AS (SELECT account_rk, balance_out, on_date FROM seed UNION ALL
+         SELECT account_rk, balance_out, on_date FROM balances)
 SELECT m.account_rk, m.on_date, m.balance_out, p.balance_out AS prev_balance_out
 FROM mart m LEFT JOIN mart p ON p.account_rk = m.account_rk AND p.on_date = m.on_date - INTERVAL 1 DAY
 WHERE m.on_date >= {_d(FIRST)}
@@ -171,10 +161,8 @@ def _f101_measures() -> str:
 
 
 F101_REPORT_SQL = f"""
-WITH {_TURNOVER_CTES},
-seed AS MATERIALIZED ({_OPENING}),
-{_BAL_CTES},
-mart AS MATERIALIZED (SELECT * FROM seed UNION ALL SELECT * FROM ({_BAL_UNION})),
+WITH {_TURNOVER_CTES},{_balances(True)},
+mart AS MATERIALIZED (SELECT * FROM seed UNION ALL SELECT * FROM balances),
 acc AS (SELECT * FROM (SELECT a.*, ROW_NUMBER() OVER (PARTITION BY account_rk ORDER BY data_actual_date DESC) AS rn
                        FROM accounts a WHERE data_actual_date <= DATE '2018-01-31'
                         AND data_actual_end_date >= DATE '2018-01-01') WHERE rn = 1),
@@ -189,104 +177,3 @@ per_account AS (
   FROM acc a JOIN led l ON SUBSTRING(a.account_number, 1, 5) = CAST(l.ledger_account AS VARCHAR))
 {_F101_TAIL.format(measures=_f101_measures())}
 """
-
-# -- as written: the warehouse's own queries, with their row products --------------
-
-OPENING_BALANCE_AS_WRITTEN_SQL = f"""
-WITH er AS (SELECT currency_rk, reduced_cource,
-                   ROW_NUMBER() OVER (PARTITION BY currency_rk ORDER BY data_actual_date DESC) AS rn
-            FROM exchange_rates WHERE data_actual_date <= {_d(SEED)} AND data_actual_end_date >= {_d(SEED)})
-SELECT f.account_rk, {money('f.balance_out')} AS balance_out,
-       COALESCE(CAST({money('f.balance_out')} * {rate('er.reduced_cource')} AS DECIMAL(23,8)),
-                {money('f.balance_out')}) AS balance_out_rub,
-       f.on_date
-FROM balance_snapshot f
-LEFT JOIN accounts a ON a.account_rk = f.account_rk
-LEFT JOIN er ON er.currency_rk = a.currency_rk AND er.rn = 1
-WHERE f.on_date = {_d(SEED)}
-"""
-
-
-def _turnover_day_as_written(day: dt.date) -> str:
-    d = _d(day)
-    return f"""
-  SELECT {d} AS on_date, a.account_rk,
-         SUM({money('pc.credit_amount')}) AS credit_amount,
-         SUM({money('pc.credit_amount')} * {rate('COALESCE(e.reduced_cource, 1)')}) AS credit_amount_rub,
-         SUM({money('pd.debet_amount')}) AS debet_amount,
-         SUM({money('pd.debet_amount')} * {rate('COALESCE(e.reduced_cource, 1)')}) AS debet_amount_rub
-  FROM accounts a
-  LEFT JOIN postings pd ON pd.debet_account_rk = a.account_rk AND pd.oper_date = {d}
-  LEFT JOIN postings pc ON pc.credit_account_rk = a.account_rk AND pc.oper_date = {d}
-  LEFT JOIN (SELECT currency_rk, reduced_cource FROM exchange_rates
-             WHERE data_actual_date < {d} AND data_actual_end_date > {d}) e ON e.currency_rk = a.currency_rk
-  WHERE {d} BETWEEN a.data_actual_date AND a.data_actual_end_date
-  GROUP BY a.account_rk
-  HAVING SUM({money('pc.credit_amount')}) > 0 OR SUM({money('pd.debet_amount')}) > 0"""
-
-
-_TURNOVER_AW = "\nUNION ALL\n".join(_turnover_day_as_written(d) for d in _days())
-
-ACCOUNT_TURNOVER_AS_WRITTEN_SQL = f"""
-SELECT on_date, account_rk, CAST(credit_amount AS DECIMAL(23,8)) AS credit_amount,
-       CAST(credit_amount_rub AS DECIMAL(23,8)) AS credit_amount_rub,
-       CAST(debet_amount AS DECIMAL(23,8)) AS debet_amount,
-       CAST(debet_amount_rub AS DECIMAL(23,8)) AS debet_amount_rub
-FROM ({_TURNOVER_AW})
-"""
-
-_VALID_ALL = f"""valid_all AS MATERIALIZED (
-  SELECT d.on_date, a.account_rk, a.char_type
-  FROM (SELECT CAST(unnest(generate_series({_d(FIRST)}, {_d(LAST)}, INTERVAL 1 DAY)) AS DATE) AS on_date) d
-  JOIN accounts a ON a.data_actual_date <= d.on_date AND d.on_date <= a.data_actual_end_date)"""
-
-_AW_CTES, _AW_UNION = _balance_steps("seed_aw", "valid_all", "turnover_aw", "w")
-
-_AS_WRITTEN_MARTS = f"""turnover_aw AS MATERIALIZED ({ACCOUNT_TURNOVER_AS_WRITTEN_SQL}),
-seed_aw AS MATERIALIZED ({OPENING_BALANCE_AS_WRITTEN_SQL}),
-{_VALID_ALL},
-{_AW_CTES}"""
-
-ACCOUNT_BALANCE_AS_WRITTEN_SQL = f"""
-WITH {_AS_WRITTEN_MARTS}
-{_AW_UNION}
-"""
-
-
-def _f101_as_written_measures() -> str:
-    rub, val = "a.currency_code IN ('810', '643')", "a.currency_code NOT IN ('810', '643')"
-    bin_, bout = "b.on_date = DATE '2017-12-31'", "b.on_date = DATE '2018-01-31'"
-    exprs = {
-        "balance_in_rub": f"SUM(CASE WHEN {rub} AND {bin_} THEN b.balance_out_rub ELSE 0 END)",
-        "balance_in_val": f"SUM(CASE WHEN {val} AND {bin_} THEN b.balance_out_rub ELSE 0 END)",
-        "balance_in_total": f"SUM(CASE WHEN {bin_} THEN b.balance_out_rub ELSE 0 END)",
-        "turn_deb_rub": f"SUM(CASE WHEN {rub} THEN t.debet_amount_rub ELSE 0 END)",
-        "turn_deb_val": f"SUM(CASE WHEN {val} THEN t.debet_amount_rub ELSE 0 END)",
-        "turn_deb_total": "SUM(t.debet_amount_rub)",
-        "turn_cre_rub": f"SUM(CASE WHEN {rub} THEN t.credit_amount_rub ELSE 0 END)",
-        "turn_cre_val": f"SUM(CASE WHEN {val} THEN t.credit_amount_rub ELSE 0 END)",
-        "turn_cre_total": "SUM(t.credit_amount_rub)",
-        "balance_out_rub": f"SUM(CASE WHEN {rub} AND {bout} THEN b.balance_out_rub ELSE 0 END)",
-        "balance_out_val": f"SUM(CASE WHEN {val} AND {bout} THEN b.balance_out_rub ELSE 0 END)",
-        "balance_out_total": f"SUM(CASE WHEN {bout} THEN b.balance_out_rub ELSE 0 END)",
-    }
-    out = []
-    for name, e in exprs.items():
-        out.append(f"  CAST({e} AS DECIMAL(23,8)) AS {name}")
-        out.append(f"  CAST(NULL AS DECIMAL(23,8)) AS r_{name}")
-    return ",\n".join(out)
-
-
-F101_REPORT_AS_WRITTEN_SQL = f"""
-WITH {_AS_WRITTEN_MARTS},
-mart_aw AS MATERIALIZED (SELECT * FROM seed_aw UNION ALL SELECT * FROM ({_AW_UNION}))
-SELECT DATE '2018-01-01' AS from_date, DATE '2018-01-31' AS to_date, l.chapter,
-       SUBSTRING(a.account_number, 1, 5) AS ledger_account, a.char_type AS characteristic,
-{_f101_as_written_measures()}
-FROM accounts a
-LEFT JOIN mart_aw b ON a.account_rk = b.account_rk
-  AND (b.on_date = DATE '2017-12-31' OR b.on_date = DATE '2018-01-31')
-LEFT JOIN turnover_aw t ON a.account_rk = t.account_rk AND t.on_date BETWEEN DATE '2018-01-01' AND DATE '2018-01-31'
-JOIN ledger_accounts l ON SUBSTRING(a.account_number, 1, 5) = CAST(l.ledger_account AS VARCHAR)
-GROUP BY SUBSTRING(a.account_number, 1, 5), l.chapter, a.char_type
-"""

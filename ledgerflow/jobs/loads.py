@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.codes import truncate_code
 from ledgerflow.operators.audit import RunLog, log_rows, now
-from ledgerflow.operators.feeds import conform, conform_account_lines, rule_checks
+from ledgerflow.operators.feeds import (conform, conform_account_lines, readable_numbers,
+                                        rule_checks)
 from ledgerflow.operators.writes import Warehouse
 from ledgerflow.plans import loads as LD
 from ledgerflow.schemas import (ACCOUNTS, BALANCE_SNAPSHOT, CURRENCIES, DEAL_INFO, EXCHANGE_RATES,
@@ -47,8 +48,10 @@ def load_account_files(spark: SparkSession, warehouse: Warehouse, accounts: Data
         warehouse.full_refresh(ACCOUNTS, accounts)
     accepted, status = LD.checked_account_files(feed)
     status = warehouse.stage(status, FILE_STATUS)
-    warehouse.upsert(ACCOUNTS, accepted, LD.ORDER)
-    RunLog(warehouse).write_rows(log_rows(status, "load_table", ACCOUNTS.name, start, now()))
+    log = RunLog(warehouse)
+    with log.failures("load_table", ACCOUNTS.name):
+        warehouse.upsert(ACCOUNTS, accepted, LD.ORDER)
+    log.write_rows(log_rows(status, "load_table", ACCOUNTS.name, start, now()))
     return warehouse.read(ACCOUNTS)
 
 
@@ -66,25 +69,32 @@ def load_table_extract(warehouse: Warehouse, spec: TableSpec, feed: DataFrame) -
     ``feed`` holds ``file_name``, ``line_no`` and the table's columns as
     text.  Currency codes are cut to three characters.  A file with an
     invalid line changes nothing.  The lines of the
-    accepted files upsert a keyed table (last line per key wins) or replace a
-    full-refresh table; with no accepted file a full-refresh table stays as
-    it was.  One log row per file records the outcome.
+    accepted files upsert a keyed table (last line per key wins).  A full-refresh
+    table takes the last accepted file, since each is a complete extract; with
+    none it stays as it was.  One log row per file records the outcome.
     """
     start = now()
     warehouse.declare(spec)
-    checked = conform(feed, spec, keep=["line_no", "file_name"],
+    numbers = feed.withColumn("numbers_ok", readable_numbers(feed, spec))
+    checked = conform(numbers, spec, keep=["line_no", "file_name", "numbers_ok"],
                       defaults=DETAIL_DEFAULTS.get(spec.name))
     cut = DETAIL_CUT_CODES.get(spec.name, ())
     if cut:
         checked = checked.withColumns({c: truncate_code(c) for c in cut})
-    checked = checked.withColumn("valid", F.coalesce(rule_checks(spec), F.lit(False)))
+    checked = checked.withColumn("valid", F.coalesce(rule_checks(spec), F.lit(False))
+                                 & F.col("numbers_ok")).drop("numbers_ok")
     status = warehouse.stage(LD.account_file_status(checked), FILE_STATUS)
     accepted = LD.accepted_account_lines(checked)
-    if spec.load_mode == "upsert":
-        warehouse.upsert(spec, accepted, LD.ORDER)
-    elif status.where(F.col("status") == "SUCCESS").limit(1).count():
-        warehouse.full_refresh(spec, accepted.select(spec.columns))
-    RunLog(warehouse).write_rows(log_rows(status, "load_table", spec.name, start, now()))
+    log = RunLog(warehouse)
+    with log.failures("load_table", spec.name):
+        if spec.load_mode == "upsert":
+            warehouse.upsert(spec, accepted, LD.ORDER)
+        else:
+            last = status.where(F.col("status") == "SUCCESS").agg(F.max("source_file")).first()[0]
+            if last is not None:
+                warehouse.full_refresh(spec, accepted.where(F.col("file_name") == last)
+                                       .select(spec.columns))
+    log.write_rows(log_rows(status, "load_table", spec.name, start, now()))
     return status
 
 

@@ -19,7 +19,6 @@ from ledgerflow.functions.dates import (date_layout, is_blank, parse_day, report
                                         strip_blanks)
 from ledgerflow.functions.money import MONEY, to_money
 from ledgerflow.jobs.calendar import MONTH_FIRST, MONTH_LAST
-from ledgerflow.operators.broadcast import broadcast_if_small
 from ledgerflow.operators.postings import daily_posting_totals
 from ledgerflow.operators.temporal import (END, START, daily_rates, expand_days, interval_rates,
                                            latest_version, valid_on, valid_strictly_on)
@@ -327,7 +326,7 @@ def join_interval_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rate row valid per January day and account currency; 1 when none."""
     src = _src(spark, data_dir)
     base = _account_currencies_by_day(src.accounts)
-    rates = broadcast_if_small(interval_rates(src.exchange_rates, MONTH_FIRST, MONTH_LAST))
+    rates = (interval_rates(src.exchange_rates, MONTH_FIRST, MONTH_LAST))
     joined = base.join(rates, ["on_date", "currency_rk"], "left")
     return joined.select("on_date", "currency_rk", "rate_start",
                          F.coalesce("rate", F.lit(1.0)).alias("rate"))
@@ -348,7 +347,7 @@ def join_asof_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """One rate per January day and account currency: the latest-starting valid one, else 1."""
     src = _src(spark, data_dir)
     base = _account_currencies_by_day(src.accounts)
-    rates = broadcast_if_small(daily_rates(src.exchange_rates, MONTH_FIRST, MONTH_LAST))
+    rates = (daily_rates(src.exchange_rates, MONTH_FIRST, MONTH_LAST))
     return (base.join(rates, ["on_date", "currency_rk"], "left")
             .select("on_date", "currency_rk", F.coalesce("rate", F.lit(1.0)).alias("rate")))
 
@@ -393,7 +392,7 @@ FROM legs GROUP BY oper_date, account_rk
 def join_computed_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts matched to ledger accounts by number prefix against the code as text."""
     src = _src(spark, data_dir)
-    chart = broadcast_if_small(src.ledger_accounts.select(
+    chart = (src.ledger_accounts.select(
         F.col("ledger_account").cast("string").alias("ledger_account"), "chapter", "start_date"))
     acc = src.accounts.select("account_rk", START, ledger_prefix("account_number").alias("prefix"))
     return (acc.join(chart, F.col("prefix") == F.col("ledger_account"))
@@ -413,11 +412,8 @@ def join_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JOIN_DUPLICATE_KEYS_SQL = """
-SELECT c.* FROM client_versions c JOIN (
-  SELECT client_rk, effective_from_date FROM client_versions
-  WHERE client_rk IS NOT NULL AND effective_from_date IS NOT NULL
-  GROUP BY 1, 2 HAVING COUNT(*) > 1) k
-ON c.client_rk = k.client_rk AND c.effective_from_date = k.effective_from_date
+SELECT * FROM client_versions WHERE client_rk IS NOT NULL AND effective_from_date IS NOT NULL
+QUALIFY COUNT(*) OVER (PARTITION BY client_rk, effective_from_date) >= 2
 """
 
 

@@ -24,7 +24,8 @@ FAILED = "FAILED"
 
 
 def now() -> dt.datetime:
-    return dt.datetime.now().replace(tzinfo=None)
+    """The time in UTC, whatever the zones of the machine and the session."""
+    return dt.datetime.now(dt.UTC).replace(tzinfo=None)
 
 
 def duration_seconds(start: dt.datetime | None, end: dt.datetime | None) -> int | None:
@@ -70,10 +71,20 @@ class RunLog:
         try:
             yield info
         except Exception as exc:
-            self.record(task_name, table_name, start, now(), FAILED, info["rows"], str(exc)[:4000])
+            self.record(task_name, table_name, start, now(), FAILED, info["rows"], str(exc))
             raise
         self.record(task_name, table_name, start, now(), SUCCESS, info["rows"])
 
+    @contextmanager
+    def failures(self, task_name: str, table_name: str):
+        """Logs a FAILED row if the enclosed load fails, and re-raises its error."""
+        start = now()
+        try:
+            yield
+        except Exception as exc:
+            self.record(task_name, table_name, start, now(), FAILED, error=str(exc))
+            raise
+
     def read(self) -> DataFrame:
         return self.warehouse.read(LOAD_LOG)
 
@@ -84,7 +95,7 @@ def log_rows(per_file: DataFrame, task_name: str, table_name: str, start: dt.dat
     return per_file.select(
         F.expr("uuid()").alias("id"), F.lit(task_name).alias("task_name"),
         F.lit(table_name).alias("table_name"), "source_file",
-        F.lit(start).cast("timestamp_ntz").alias("start_time"),
-        F.lit(end).cast("timestamp_ntz").alias("end_time"),
+        F.lit(start.isoformat(" ")).cast("timestamp_ntz").alias("start_time"),
+        F.lit(end.isoformat(" ")).cast("timestamp_ntz").alias("end_time"),
         "status", F.col("rows_processed").cast("long").alias("rows_processed"),
         "error_message", F.lit(duration_seconds(start, end)).cast("int").alias("duration_seconds"))

@@ -68,6 +68,18 @@ def rule_checks(spec: TableSpec) -> Column:
     return ok
 
 
+def readable_numbers(lines: DataFrame, spec: TableSpec) -> Column:
+    """True unless a filled field of a number column holds something else, such as ``12,50``."""
+    by_name = {c.lower(): c for c in lines.columns}
+    ok = F.lit(True)
+    for f in spec.schema.fields:
+        if f.name in by_name and not isinstance(f.dataType, (StringType, DateType)):
+            raw = F.col(by_name[f.name])
+            blank = F.coalesce(strip_blanks(raw) == "", F.lit(True))
+            ok = ok & (blank | typed_value(raw, f.dataType).isNotNull())
+    return ok
+
+
 def conform_account_lines(feed: DataFrame) -> DataFrame:
     """Account extract lines typed, with ``valid`` per line."""
     typed = conform(feed, ACCOUNTS, keep=["line_no", "file_name"])

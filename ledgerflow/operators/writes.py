@@ -30,7 +30,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from ledgerflow.operators.broadcast import broadcast_if_small
 from ledgerflow.schemas import ALL_TABLES, TableSpec
 
 BUCKET = "key_bucket"
@@ -193,12 +192,8 @@ class Warehouse:
         if not slices:
             return 0
         cols = list(spec.partition_by)
-        wanted = F.lit(False)
-        for s in slices:
-            cond = F.lit(True)
-            for c in cols:
-                cond = cond & (F.col(c) == F.lit(s[c]))
-            wanted = wanted | cond
+        wanted = F.struct(*cols).isin([F.struct(*[F.lit(s[c]).cast(spec.schema[c].dataType).alias(c)
+                                                 for c in cols]) for s in slices])
         rows = self.stage(df, spec) if reads_target else df.select(spec.columns)
         own = self.last_stage if reads_target else None
         guarded = rows.withColumn(cols[0], F.when(wanted, F.col(cols[0])).otherwise(
@@ -219,8 +214,7 @@ class Warehouse:
         self._drop_own_stage(own)
         return int(metrics["rows"])
 
-    def replace_values(self, spec: TableSpec, df: DataFrame, column: str,
-                       max_values: int = 100_000) -> int:
+    def replace_values(self, spec: TableSpec, df: DataFrame, column: str) -> int:
         """Replaces every row whose ``column`` value occurs in ``df``; keeps the rest.
 
         When the table is partitioned by ``column`` only the partitions of
@@ -230,12 +224,11 @@ class Warehouse:
         staged = self.stage(df, spec)
         own = self.last_stage
         if tuple(spec.partition_by) == (column,):
-            values = [r[0] for r in staged.select(column).distinct().limit(max_values + 1).collect()]
-            if len(values) > max_values:
-                raise ValueError(f"more than {max_values} distinct {column} values in one batch")
-            rows = self.replace_partitions(spec, staged, [{column: v} for v in values])
+            # a dynamic overwrite replaces just the partitions that it writes to
+            rows = self.last_rows
+            self._write(staged, spec, "overwrite", dynamic=True)
         else:
-            values = broadcast_if_small(staged.select(column).distinct(), max_values)
+            values = staged.select(column).distinct()
             kept = self.read(spec).join(values, [column], "left_anti")
             rows = self.full_refresh(spec, kept.unionByName(staged))
         self._drop_own_stage(own)
@@ -258,7 +251,7 @@ class Warehouse:
         if spec.buckets:
             self._merge_buckets(spec, staged)
         else:
-            keys = broadcast_if_small(staged.select(*key))
+            keys = (staged.select(*key))
             kept = self.read(spec).join(keys, key, "left_anti")
             self.full_refresh(spec, kept.unionByName(staged))
         self._drop_own_stage(own)
@@ -275,7 +268,7 @@ class Warehouse:
             return
         stored = (self.spark.read.schema(self._stored_schema(spec)).parquet(self.path(spec))
                   .where(F.col(BUCKET).isin(touched)))
-        kept = stored.join(broadcast_if_small(keys), key + [BUCKET], "left_anti")
+        kept = stored.join((keys), key + [BUCKET], "left_anti")
         # staged first: the overwrite replaces the very folders ``kept`` reads
         merged = self.stage(kept.select(spec.columns).unionByName(staged), spec)
         own = self.last_stage

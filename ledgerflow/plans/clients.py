@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.session import new_run_dir
+
 KEY = ["client_rk", "effective_from_date"]
 
 
@@ -127,7 +129,9 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position")
 
     Rows are range-partitioned and sorted by the order, numbered within their
     partition, and shifted by the row counts of all earlier partitions (one
-    small aggregate of per-partition counts).
+    small aggregate of per-partition counts).  The numbered rows are written to
+    the run's shared folder once: sorting them again for the counts could cut
+    the ranges elsewhere, and the two would not fit together.
     """
     sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
     local = sorted_df.withColumns({"_part": F.spark_partition_id(),
@@ -135,6 +139,9 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position")
     # monotonically_increasing_id puts the partition in the upper 31 bits and
     # the row's place within the partition in the lower 33 bits.
     local = local.withColumn("_local", F.col("_mono").bitwiseAND(F.lit((1 << 33) - 1)) + 1)
+    path = new_run_dir(df.sparkSession, "positions")
+    local.write.parquet(path)
+    local = df.sparkSession.read.schema(local.schema).parquet(path)
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.codes import char_sign, is_rouble, ledger_prefix
 from ledgerflow.functions.dates import period_of
 from ledgerflow.functions.money import MONEY, convert
-from ledgerflow.operators.broadcast import broadcast_if_small
 from ledgerflow.operators.postings import leg_totals, posting_legs
 from ledgerflow.operators.running import running_with_restarts
 from ledgerflow.operators.temporal import (END, START, daily_rates, expand_days,
@@ -132,7 +131,7 @@ def deltas_from_priced(priced: DataFrame) -> DataFrame:
 def _with_rates(frame: DataFrame, rates: DataFrame, first: dt.date, last: dt.date,
                 currency: str = "currency_rk") -> DataFrame:
     """Adds ``rate``: the currency's rate that day, 1 when it has none."""
-    day_rates = broadcast_if_small(daily_rates(rates, first, last)
+    day_rates = (daily_rates(rates, first, last)
                                    .withColumnRenamed("currency_rk", "_rate_currency")
                                    .withColumnRenamed("on_date", "_rate_day"))
     joined = frame.join(day_rates, (F.col(currency) == F.col("_rate_currency"))
@@ -300,7 +299,7 @@ def _f101_from_rows(accounts: DataFrame, ledger: DataFrame, rows: DataFrame,
     sums = (rows.groupBy("account_rk")
             .agg(*[F.sum(c).cast(money).alias(c) for c in ("b_in", "b_out", "t_deb", "t_cre")]))
     per_account = versions.join(sums, "account_rk", "left")
-    chart = broadcast_if_small(
+    chart = (
         latest_version(ledger.where(F.col("start_date") <= F.lit(to_date)),
                        ["ledger_account"], "start_date", ["chapter"])
         .select(F.col("ledger_account").cast("string").alias("ledger_text"), "chapter"))

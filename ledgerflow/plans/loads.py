@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.broadcast import broadcast_if_small
 from ledgerflow.operators.feeds import conform_account_lines, conform_deal_lines, file_verdicts
 from ledgerflow.operators.writes import last_per_key
 from ledgerflow.schemas import ACCOUNTS, DEAL_INFO
@@ -47,7 +46,7 @@ def upsert_accounts(accounts: DataFrame, incoming: DataFrame) -> DataFrame:
     key = list(ACCOUNTS.key)
     latest = last_per_key(incoming.select(*ACCOUNTS.columns, *ORDER), key, ORDER)
     latest = latest.select(ACCOUNTS.columns)
-    keys = broadcast_if_small(latest.select(*key))
+    keys = (latest.select(*key))
     kept = accounts.select(ACCOUNTS.columns).join(keys, key, "left_anti")
     return kept.unionByName(latest)
 
@@ -91,9 +90,8 @@ def check_batch_dates(batch: DataFrame) -> None:
 
 
 def replace_batch_dates(target: DataFrame, batch: DataFrame,
-                        column: str = "effective_from_date",
-                        max_dates: int = 100_000) -> DataFrame:
+                        column: str = "effective_from_date") -> DataFrame:
     """Target rows on dates the batch lacks, plus every batch row."""
-    dates = broadcast_if_small(batch.select(column).distinct(), max_dates)
+    dates = batch.select(column).distinct()
     kept = target.join(dates, [column], "left_anti")
     return kept.select(batch.columns).unionByName(batch)

@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.broadcast import broadcast_if_small
 
 MART_COLUMNS = [
     "deal_rk", "effective_from_date", "effective_to_date", "agreement_rk", "client_rk",
@@ -39,7 +38,7 @@ def loan_holiday_info(deals: DataFrame, holidays: DataFrame, products: DataFrame
     h = holidays.select("deal_rk", *HOLIDAY_FIELDS,
                         F.col("effective_from_date").alias("h_from"),
                         F.col("effective_to_date").alias("h_to")).alias("h")
-    p = broadcast_if_small(products.select(F.col("product_rk").alias("p_rk"), "product_name",
+    p = (products.select(F.col("product_rk").alias("p_rk"), "product_name",
                                            F.col("effective_from_date").alias("p_from")),
                            product_rows_limit).alias("p")
     joined = (d.join(h, (F.col("d.deal_rk") == F.col("h.deal_rk"))

@@ -3,9 +3,11 @@ rejected files."""
 
 from __future__ import annotations
 
+from ledgerflow.functions.codes import parse_id
+from ledgerflow.functions.dates import date_layout
 from ledgerflow.jobs import loads
 from ledgerflow.operators.writes import Warehouse
-from ledgerflow.schemas import BALANCE_SNAPSHOT, CURRENCIES, EXCHANGE_RATES
+from ledgerflow.schemas import BALANCE_SNAPSHOT, CURRENCIES, EXCHANGE_RATES, POSTINGS
 
 
 def test_repeated_keys_cut_codes_and_rejected_files(spark, scratch):
@@ -41,3 +43,22 @@ def test_repeated_keys_cut_codes_and_rejected_files(spark, scratch):
     assert result["balance_snapshot"]["status"] == "FAILED"
     assert "line_no 2" in result["balance_snapshot"]["error_message"]
     assert result["balance_snapshot"]["stored_rows"] == 0
+
+
+def test_unreadable_numbers_reject_a_file_and_the_last_good_extract_stays(spark, scratch):
+    # made-up extract lines: two complete posting files, then one with a decimal comma
+    cols = ["file_name", "line_no", *POSTINGS.columns]
+    lines = spark.createDataFrame(
+        [("p1.csv", 1, "2018-01-09", "1", "2", "10", "10"), ("p2.csv", 2, "2018-01-10", "1", "2", "", "7"),
+         ("p2.csv", 3, "2018-01-10", "1", "3", "5", "5"), ("p3.csv", 4, "2018-01-11", "1", "2", "12,50", "1")],
+        cols)
+    wh = Warehouse(spark, scratch)
+    status = {r["source_file"]: r["status"] for r in loads.load_table_extract(wh, POSTINGS, lines).collect()}
+    assert status == {"p1.csv": "SUCCESS", "p2.csv": "SUCCESS", "p3.csv": "FAILED"}
+    assert sorted(r["debet_account_rk"] for r in wh.read(POSTINGS).collect()) == [2, 3]
+
+
+def test_a_line_break_after_a_value_is_not_part_of_its_form(spark):
+    row = spark.createDataFrame([("123\n", "2018-01-09\n")], ["id", "day"]).select(
+        parse_id("id").alias("id"), date_layout("day").alias("day")).first()
+    assert row["id"] is None and row["day"] is None

@@ -53,7 +53,3 @@ def test_balance_window_partitions_by_account(marts):
     plan = _plan(marts["balance"])
     assert "Window" in plan
     assert "hashpartitioning(account_rk" in plan
-
-
-def test_rates_are_broadcast_after_a_size_check(marts):
-    assert "BroadcastHashJoin" in _plan(marts["turnover"])

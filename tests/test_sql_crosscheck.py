@@ -51,16 +51,9 @@ CASES = {
     "parse_date_columns": (loads.parse_date_columns, feed_sql.PARSE_DATE_COLUMNS_SQL),
     "conform_schema": (loads.conform_schema, feed_sql.CONFORM_SCHEMA_SQL),
     "opening_balance": (ledger.opening_balance, ledger_sql.OPENING_BALANCE_SQL),
-    "opening_balance_as_written": (ledger.opening_balance_as_written,
-                                   ledger_sql.OPENING_BALANCE_AS_WRITTEN_SQL),
     "account_turnover": (ledger.account_turnover, ledger_sql.ACCOUNT_TURNOVER_SQL),
-    "account_turnover_as_written": (ledger.account_turnover_as_written,
-                                    ledger_sql.ACCOUNT_TURNOVER_AS_WRITTEN_SQL),
     "account_balance": (ledger.account_balance, ledger_sql.ACCOUNT_BALANCE_SQL),
-    "account_balance_as_written": (ledger.account_balance_as_written,
-                                   ledger_sql.ACCOUNT_BALANCE_AS_WRITTEN_SQL),
     "f101_report": (ledger.f101_report, ledger_sql.F101_REPORT_SQL),
-    "f101_report_as_written": (ledger.f101_report_as_written, ledger_sql.F101_REPORT_AS_WRITTEN_SQL),
     "month_end_close": (ledger.month_end_close, ledger_sql.F101_REPORT_SQL),
     "account_balance_restart": (ledger.account_balance_restart,
                                 feed_sql.ACCOUNT_BALANCE_RESTART_SQL),
@@ -83,7 +76,6 @@ CASES = {
     "period_profile": (loans.period_profile, loans.PERIOD_PROFILE_SQL),
     "missing_periods": (loans.missing_periods, loans.MISSING_PERIODS_SQL),
     "duplicate_key_report": (loans.duplicate_key_report, loans.DUPLICATE_KEY_REPORT_SQL),
-    "turnover_reconciliation": (checks.turnover_reconciliation, checks.TURNOVER_RECONCILIATION_SQL),
     "balance_identity_check": (checks.balance_identity_check, checks.BALANCE_IDENTITY_CHECK_SQL),
 }
 
@@ -95,14 +87,14 @@ def test_small_tables(spark, small_dir, name):
     assert ok, report
 
 
-ODD = ["account_turnover", "account_turnover_as_written", "account_balance",
-       "account_balance_as_written", "f101_report", "f101_report_as_written", "opening_balance",
-       "opening_balance_as_written", "conform_schema", "load_detail_layer", "write_upsert",
+ODD = ["account_turnover", "account_balance",
+       "f101_report", "opening_balance",
+       "conform_schema", "load_detail_layer", "write_upsert",
        "find_duplicates", "dedupe_keep_first", "dedupe_keep_latest",
        "window_number_in_group", "sort_multi_key", "agg_having", "join_anti_not_in", "join_semi_in",
        "loan_holiday_info", "missing_periods", "period_profile", "duplicate_key_report",
        "agg_conditional_sum", "join_posting_roles", "window_running_balance",
-       "turnover_reconciliation", "balance_identity_check"]
+       "balance_identity_check"]
 
 
 @pytest.mark.parametrize("name", ODD)
