@@ -71,17 +71,21 @@ def fit_ordinal(documents: list[np.ndarray], grades: np.ndarray, n_grades: int,
     """Maximum likelihood by Adam over all rated documents in every step.
 
     ``documents`` holds each one's feature slots, ``grades`` runs from 0 to ``n_grades - 1``.
-    A slot gets a weight only if the mean grade of the documents that use it lies at least
-    ``least_score`` standard errors from that of all: the many others would fit chance.
+    A slot gets a weight only if the share of some grade or better among the documents that use
+    it lies at least ``least_score`` standard errors from the share in all: the many others
+    would fit chance.
     """
     weights = np.zeros(DIMENSIONS, np.float32)
     if not documents:
         return OrdinalModel(weights, np.arange(n_grades - 1, dtype=float))
     used = np.concatenate(documents).astype(np.int64)
     owner = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
-    away = np.bincount(used, (grades - grades.mean())[owner], DIMENSIONS)
-    error = np.sqrt(np.bincount(used, minlength=DIMENSIONS)) * max(grades.std(), 1e-9)
-    telling = np.abs(away[used]) >= least_score * error[used]
+    users = np.sqrt(np.bincount(used, minlength=DIMENSIONS))
+    telling = np.zeros(len(used), bool)
+    for grade in range(1, n_grades):
+        above = grades >= grade
+        away = np.bincount(used, (above - above.mean())[owner], DIMENSIONS)
+        telling |= np.abs(away[used]) >= least_score * users[used] * max(above.std(), 1e-9)
     slots, used = np.unique(used[telling], return_inverse=True)
     owner, n = owner[telling], len(slots)
     rows = np.arange(len(grades))

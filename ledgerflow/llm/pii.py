@@ -40,12 +40,15 @@ _HAS_HOMOGLYPH = re.compile("[" + re.escape("".join(map(chr, _HOMOGLYPHS))) + "]
 _SPELLED = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4",
             "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 _WORD = f"(?:{'|'.join(_SPELLED)})"
+#: Without brackets, "at" and "dot" are words unless one of these ends the address.
+_TOP_LEVEL = ("com", "org", "net", "edu", "gov", "info", "io", "co", "eu", "uk", "de", "fr", "es", "it", "nl", "ch")
+_ADDRESS_END = rf"(?:[a-z0-9-]+\x20dot\x20)*(?:{'|'.join(_TOP_LEVEL)})\b"
 _DISGUISE = re.compile(
     rf"(?P<digits>\b{_WORD}(?:[\x20,-]+{_WORD}){{2,}}\b)"
     r"|(?P<plus>\bplus[\x20]+(?=[0-9]|" + _WORD + r"\b))"
     r"|(?P<at>\x20?[\[({<]\x20?(?:at|@)\x20?[\])}>]\x20?"
-    r"|\x20at\x20(?=[a-z0-9-]+(?:\x20dot\x20|\x20?[\[({<]\x20?dot|\.[a-z])))"
-    r"|(?P<dot>\x20?[\[({<]\x20?(?:dot|\.)\x20?[\])}>]\x20?|(?<=[a-z0-9])\x20dot\x20(?=[a-z0-9]))",
+    rf"|\x20at\x20(?=[a-z0-9-]+\x20dot\x20{_ADDRESS_END}))"
+    rf"|(?P<dot>\x20?[\[({{<]\x20?(?:dot|\.)\x20?[\])}}>]\x20?|(?<=[a-z0-9])\x20dot\x20(?={_ADDRESS_END}))",
     re.IGNORECASE)
 _HINTS = ("dot", "[at", "(at", "{at", "<at", "[@", "(@", "{@", "<@", "[.", "(.", "{.", "<.",
           "three", "seven", "eight", "zero", "four", "five", "nine", "plus")
@@ -143,8 +146,9 @@ def disguised_spans(text: str, known: list[Span]) -> list[Span]:
     found = []
     for kind, a, b in plain_spans(plain):
         a, b = first(a), past(b)
-        near = bisect_right(starts, b - 1) - 1
-        if not any(x < b and a < y for x, y in taken[max(0, near - 3):near + 1]):
+        # a known value stays; the disguised one is new if it holds more than that
+        near = bisect_right(starts, a)
+        if not any(b <= y for _, y in taken[max(0, near - len(KINDS)):near]):
             found.append((kind, a, b))
     return found
 
