@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.components import components
 from ledgerflow.llm.staging import staged
 
-BANDS, ROWS, BITS = 32, 5, 2
+BANDS, ROWS, BITS = 32, 5, 4
 _MINIMA = BANDS * ROWS
 _SAME_BY_CHANCE = 2.0 ** -BITS
 #: Capital letters to small ones, and every separator to a space.
@@ -149,7 +149,14 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
             .mapInArrow(alike, "a bigint, b bigint"))
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, margin: float = 0.16
+def _placed(rows: DataFrame, joined: DataFrame, node: str) -> DataFrame:
+    """``rows`` with the component of ``node`` in ``<node>_in``; a node without links is its own."""
+    found = joined.select(F.col("id").alias(node), F.col("component").alias("_component"))
+    return (rows.join(found, node, "left")
+            .withColumn(f"{node}_in", F.coalesce("_component", node)).drop("_component"))
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, margin: float = 0.13
                     ) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` percent.
 
@@ -159,7 +166,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, margin:
     Rows that repeat a ``doc_id`` should repeat its text.  Other columns are ignored.
 
     A pair is tried if the packed bits estimate at most ``margin`` less than the limit, which is
-    over four standard errors.  Two documents just at 80 percent share no bucket with a chance of
+    four standard errors.  Two documents just at 80 percent share no bucket with a chance of
     3 in a million; more similar ones with less.
     """
     signed = staged(signatures(docs, width), "signatures")
@@ -172,30 +179,43 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, margin:
     hubs = staged(entries.groupBy("band").agg(F.min_by("id", F.xxhash64("band", "id")).alias("hub"),
                                               F.count("*").alias("members")).where("members > 1"), "hubs")
     bits = classes.select("id", "bits")
-    tried = (entries.join(hubs, "band").where("id != hub").select("id", "hub").distinct()
-             .join(bits, "id")
-             .join(bits.select(F.col("id").alias("hub"), F.col("bits").alias("hub_bits")), "hub")
-             .withColumn("likeness", estimate("bits", "hub_bits")).where(F.col("likeness") >= least)
-             .groupBy("id").agg(F.max_by("hub", F.struct("likeness", "hub")).alias("hub")))
-    links = staged(confirmed(staged(tried.select(F.col("id").alias("a"), F.col("hub").alias("b")),
-                                    "pairs"), docs, width, percent), "links")
+    tried = staged(entries.join(hubs, "band").where("id != hub").select("id", "hub").distinct()
+                   .join(bits, "id")
+                   .join(bits.select(F.col("id").alias("hub"), F.col("bits").alias("hub_bits")), "hub")
+                   .select("id", "hub", estimate("bits", "hub_bits").alias("likeness"))
+                   .where(F.col("likeness") >= least), "tried")
+
+    def link(pairs: DataFrame) -> DataFrame:
+        return staged(confirmed(staged(pairs, "pairs"), docs, width, percent), "links")
+
+    links = link(tried.groupBy("id").agg(F.max_by("hub", F.struct("likeness", "hub")).alias("b"))
+                 .select(F.col("id").alias("a"), "b"))
+    # the members nearest to each other form components around several hubs; these are tied
+    # together by the best pair of every component and every hub outside it
+    joined = components(links)
+    outside = _placed(_placed(tried, joined, "id"), joined, "hub").where("id_in != hub_in")
+    links = links.unionByName(link(
+        outside.groupBy("id_in", "hub").agg(F.max_by("id", F.struct("likeness", "id")).alias("a"))
+        .select("a", F.col("hub").alias("b"))))
     joined = components(links)
 
     # buckets whose members are not all in one component yet
-    placed = (entries.join(hubs.select("band", "hub"), "band").join(joined, "id", "left")
-              .withColumn("component", F.coalesce("component", "id")))
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                       F.max(F.when(F.col("id") == F.col("hub"), F.col("component")))
+    placed = _placed(entries.join(hubs.select("band", "hub"), "band"), joined, "id")
+    split = placed.groupBy("band").agg(F.min("id_in").alias("low"), F.max("id_in").alias("high"),
+                                       F.max(F.when(F.col("id") == F.col("hub"), F.col("id_in")))
                                        .alias("main")).where("low != high").select("band", "main")
-    open_members = staged(placed.join(split, "band").join(bits, "id")
-                          .select("band", "id", "component", "main", "bits"), "open")
-    apart = open_members.where("component != main").drop("main")
-    rest = open_members.select("band", F.col("id").alias("other"),
-                               F.col("component").alias("other_component"), F.col("bits").alias("other_bits"))
-    more = (apart.join(rest, "band").where("component != other_component")
+    rest = staged(placed.join(split, "band").join(classes.select("id", "bits", "bands"), "id").select(
+        "band", "id", "id_in", "main", "bits",
+        # the bands before this one: a pair counts only in the first that it shares
+        F.slice("bands", 1, F.array_position("bands", F.col("band")).cast("int") - 1).alias("before")),
+        "open")
+    apart = rest.where("id_in != main").drop("main")
+    rest = rest.select("band", *[F.col(c).alias(f"other_{c}") for c in ("id", "id_in", "bits", "before")])
+    more = (apart.join(rest, "band").where("id_in != other_id_in")
             .where(estimate("bits", "other_bits") >= least)
-            .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct())
-    links = links.unionByName(confirmed(staged(more, "pairs"), docs, width, percent))
+            .where(~F.arrays_overlap("before", "other_before"))
+            .select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b")).distinct())
+    links = links.unionByName(link(more))
     final = components(links)
     groups = classes.select("set_id", "id").join(final, "id", "left").select(
         "set_id", F.coalesce("component", "id").alias("component"))
