@@ -26,7 +26,15 @@ from pyspark.sql import DataFrame
 SPACE = "▁"
 # no piece has a space behind a letter, so merges never cross from one chunk to the next
 _CHUNK = re.compile(" *[^ ]+| +")
-_MEMORY = 200_000  # encoded words that a task remembers for each variant
+_MEMORY = 400_000  # encoded words that a task remembers for each variant
+
+
+def _drawn(piece: int, place: int, key: int) -> int:
+    """A keyed hash of a merge, evenly spread over 32 bits."""
+    x = (piece * 0x9E3779B1 + place * 0x85EBCA77 + key) & 0xFFFFFFFF
+    x = ((x ^ x >> 15) * 0x2C1B3C6D) & 0xFFFFFFFF
+    x = ((x ^ x >> 12) * 0x297A2D39) & 0xFFFFFFFF
+    return x ^ x >> 15
 
 
 class PieceModel:
@@ -48,43 +56,43 @@ class PieceModel:
 
     def encode_chunk(self, chunk: str, dropout: float = 0.0, key: int = 0) -> tuple[int, ...]:
         """Ids of one word with the spaces before it; each merge is skipped with chance ``dropout``."""
-        parts: list[str | None] = [c if c != SPACE else None for c in chunk]
-        symbols = [SPACE if c == " " else c if c else "" for c in parts]
-        after = [*range(1, len(symbols)), -1]
-        before = [*range(-1, len(symbols) - 1)]
-        limit = int(dropout * 2 ** 32)
+        if SPACE in chunk:  # in the text itself, the sign for a space is no symbol but bytes
+            own = [self.byte_ids[b] for b in SPACE.encode()]
+            first, *others = (self.encode_chunk(part, dropout, key) for part in chunk.split(SPACE))
+            return *first, *chain.from_iterable((*own, *part) for part in others)
+        symbols = [*chunk.replace(" ", SPACE)]
+        n, known, limit = len(symbols), self.score.get, int(dropout * 2 ** 32)
+        after, before = [*range(1, n + 1)], [*range(-1, n - 1)]
         agenda: list[tuple[float, int, int, str]] = []
+        push, pop = heapq.heappush, heapq.heappop
 
         def propose(left: int, right: int) -> None:
-            if left < 0 or right < 0 or not symbols[left] or not symbols[right]:
-                return
             merged = symbols[left] + symbols[right]
-            known = self.score.get(merged)
-            if known and not (limit and xxhash.xxh32_intdigest(
-                    f"{left} {len(symbols[left])} {merged}".encode(), key) < limit):
-                heapq.heappush(agenda, (-known[0], left, right, merged))
+            found = known(merged)
+            if found and not (limit and _drawn(found[1], left, key) < limit):
+                push(agenda, (-found[0], left, right, merged))
 
-        for i in range(len(symbols) - 1):
+        for i in range(n - 1):
             propose(i, i + 1)
         while agenda:
-            _, left, right, merged = heapq.heappop(agenda)
-            if after[left] != right or symbols[left] + symbols[right] != merged or not symbols[left]:
+            _, left, right, merged = pop(agenda)
+            # a merge is void once one of its sides has changed
+            if after[left] != right or not symbols[left] or symbols[left] + symbols[right] != merged:
                 continue
             symbols[left], symbols[right] = merged, ""
-            after[left] = after[right]
-            if after[right] >= 0:
-                before[after[right]] = left
-            after[right] = -2
-            propose(before[left], left)
-            propose(left, after[left])
+            after[left] = following = after[right]
+            if following < n:
+                before[following] = left
+                propose(left, following)
+            if before[left] >= 0:
+                propose(before[left], left)
         ids: list[int] = []
-        at = 0
-        while at >= 0 and symbols:
-            symbol = symbols[at] or SPACE
-            known = self.score.get(symbol) if symbols[at] else None
-            ids += [known[1]] if known else [self.byte_ids[b] for b in symbol.encode(
-                "utf-8", "surrogatepass")]
-            at = after[at]
+        for symbol in filter(None, symbols):
+            found = known(symbol)
+            if found:
+                ids.append(found[1])
+            else:
+                ids += [self.byte_ids[b] for b in symbol.encode("utf-8", "surrogatepass")]
         return tuple(ids)
 
     def decode(self, ids: Iterable[int]) -> str:
