@@ -14,6 +14,7 @@ LIABILITY = "П"
 ROUBLE_CODES = ("810", "643")
 
 _DIGITS = r"^[0-9]+\z"
+_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,6 +36,15 @@ def parse_id(c: Column | str) -> Column:
     return F.when(t.rlike(_DIGITS), t.try_cast("bigint"))
 
 
+def parse_number(c: Column | str) -> Column:
+    """Number text, trimmed of spaces and tabs, as a double.
+
+    NULL unless it is digits, maybe with a minus before them and decimals after a point.
+    """
+    t = F.btrim(_col(c), F.lit(" \t"))
+    return F.when(t.rlike(_NUMBER), t.try_cast("double"))
+
+
 def truncate_code(c: Column | str, length: int = 3) -> Column:
     """The first ``length`` characters of a code; NULL stays NULL, no trimming."""
     return F.substring(_col(c), 1, length)

@@ -163,12 +163,15 @@ class LedgerClose:
             info["rows"] = self.wh.replace_partitions(ACCOUNT_BALANCE, rows,
                                                       [{"on_date": self.seed_day}])
 
-    def turnover(self) -> None:
+    def turnover(self, days: list[dt.date] | None = None) -> None:
+        """Turnover of the whole range, or of ``days`` alone."""
+        days = days or month_days(self.first, self.last)
         with self.log.step("account_turnover", ACCOUNT_TURNOVER.qualified) as info:
-            rows = L.account_turnover(self.src.postings, self.src.accounts,
-                                      self.src.exchange_rates, self.first, self.last)
+            postings = self.src.postings.where(F.col("oper_date").isin(days))
+            rows = L.account_turnover(postings, self.src.accounts, self.src.exchange_rates,
+                                      days[0], days[-1])
             info["rows"] = self.wh.replace_partitions(ACCOUNT_TURNOVER, rows,
-                                                      _day_slices(self.first, self.last))
+                                                      [{"on_date": d} for d in days])
 
     def balances(self, start: dt.date | None = None) -> None:
         """Balances from ``start`` (default: the month's first day) to the month end.

@@ -3,11 +3,13 @@ accounts, postings) into the detail layer, the deal feed into the loan sources."
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.codes import truncate_code
-from ledgerflow.operators.audit import RunLog, log_rows, now
+from ledgerflow.operators.audit import RunLog, now
 from ledgerflow.operators.feeds import (conform, conform_account_lines, readable_numbers,
                                         rule_checks)
 from ledgerflow.operators.writes import Warehouse
@@ -16,6 +18,7 @@ from ledgerflow.schemas import (ACCOUNTS, BALANCE_SNAPSHOT, CURRENCIES, DEAL_INF
                                 FILE_STATUS, LEDGER_ACCOUNTS, LEDGER_DEFAULTS, LOAD_LOG, POSTINGS,
                                 PRODUCTS, TableSpec)
 from ledgerflow.session import new_run_dir
+from ledgerflow.sources.csv_files import read_extract_files, read_extract_lines
 from ledgerflow.sources.tables import SourceTables
 
 
@@ -39,19 +42,12 @@ def load_account_files(spark: SparkSession, warehouse: Warehouse, accounts: Data
                        feed: DataFrame) -> DataFrame:
     """Loads the account extract files into the stored accounts table.
 
-    Files are checked in one pass; a file with an invalid line changes
-    nothing.  The accepted lines upsert by key, the last line winning, and
-    one log row per file records status, line count and error.
+    A file with an invalid line changes nothing.  The accepted lines upsert by
+    key, the last line winning, and one log row per file records the outcome.
     """
-    start = now()
     if not warehouse.exists(ACCOUNTS):
         warehouse.full_refresh(ACCOUNTS, accounts)
-    accepted, status = LD.checked_account_files(feed)
-    status = warehouse.stage(status, FILE_STATUS)
-    log = RunLog(warehouse)
-    with log.failures("load_table", ACCOUNTS.name):
-        warehouse.upsert(ACCOUNTS, accepted, LD.ORDER)
-    log.write_rows(log_rows(status, "load_table", ACCOUNTS.name, start, now()))
+    load_table_extract(warehouse, ACCOUNTS, feed)
     return warehouse.read(ACCOUNTS)
 
 
@@ -63,41 +59,82 @@ DETAIL_DEFAULTS = {LEDGER_ACCOUNTS.name: LEDGER_DEFAULTS}
 DETAIL_CUT_CODES = {CURRENCIES.name: ("currency_code", "code_iso_char")}
 
 
-def load_table_extract(warehouse: Warehouse, spec: TableSpec, feed: DataFrame) -> DataFrame:
+def load_table_extract(warehouse: Warehouse, spec: TableSpec, feed: DataFrame,
+                       order: tuple[str, ...] = ("line_no",)) -> DataFrame:
     """Loads one detail table from its extract lines and returns the per-file status.
 
-    ``feed`` holds ``file_name``, ``line_no`` and the table's columns as
-    text.  Currency codes are cut to three characters.  A file with an
+    ``feed`` holds ``file_name``, the columns of ``order`` and the table's
+    columns as text; ``delivered``, if it is there, lists the columns that the
+    line's file has.  Currency codes are cut to three characters.  A file with an
     invalid line changes nothing.  The lines of the
-    accepted files upsert a keyed table (last line per key wins).  A full-refresh
+    accepted files upsert a keyed table (last line per key wins, columns that a file
+    lacks stay as they are).  A full-refresh
     table takes the last accepted file, since each is a complete extract; with
     none it stays as it was.  One log row per file records the outcome.
     """
     start = now()
+    if "delivered" not in feed.columns:
+        feed = feed.withColumn("delivered", F.array(*[
+            F.lit(c.lower()) for c in feed.columns if c.lower() in spec.columns]))
     warehouse.declare(spec)
     numbers = feed.withColumn("numbers_ok", readable_numbers(feed, spec))
-    checked = conform(numbers, spec, keep=["line_no", "file_name", "numbers_ok"],
-                      defaults=DETAIL_DEFAULTS.get(spec.name))
-    cut = DETAIL_CUT_CODES.get(spec.name, ())
-    if cut:
-        checked = checked.withColumns({c: truncate_code(c) for c in cut})
-    checked = checked.withColumn("valid", F.coalesce(rule_checks(spec), F.lit(False))
-                                 & F.col("numbers_ok")).drop("numbers_ok")
-    status = warehouse.stage(LD.account_file_status(checked), FILE_STATUS)
-    accepted = LD.accepted_account_lines(checked)
-    log = RunLog(warehouse)
-    with log.failures("load_table", spec.name):
-        if spec.load_mode == "upsert":
-            warehouse.upsert(spec, accepted, LD.ORDER)
-        else:
+    typed = conform(numbers, spec, keep=["file_name", "delivered", *order, "numbers_ok"])
+    typed = typed.withColumns({c: truncate_code(c) for c in DETAIL_CUT_CODES.get(spec.name, ())})
+    # typed once; the verdicts and the load read the stored lines
+    checked = warehouse.stage_lines(typed.withColumn(
+        "valid", F.coalesce(rule_checks(spec), F.lit(False)) & F.col("numbers_ok")).drop("numbers_ok"),
+        spec.name)
+    status = warehouse.stage(LD.file_status(checked, order), FILE_STATUS)
+    accepted = LD.accepted_lines(checked, status)
+    with RunLog(warehouse).files("load_table", spec.name, status, start):
+        place = ["file_name", *order]
+        if spec.load_mode != "upsert":
             last = status.where(F.col("status") == "SUCCESS").agg(F.max("source_file")).first()[0]
             if last is not None:
                 warehouse.full_refresh(spec, accepted.where(F.col("file_name") == last)
                                        .select(spec.columns))
-    log.write_rows(log_rows(status, "load_table", spec.name, start, now()))
+        elif set(spec.required) == set(spec.columns):  # accepted lines have all columns
+            warehouse.upsert(spec, accepted, place)
+        else:
+            warehouse.merge(spec, accepted, place, "delivered", DETAIL_DEFAULTS.get(spec.name))
     return status
 
 
+def load_table_files(warehouse: Warehouse, spec: TableSpec, paths: list[str], sep: str = ";",
+                     charset: str | None = None) -> DataFrame:
+    """Loads one detail table from CSV files and returns the per-file status.
+
+    See :func:`load_table_extract` for the rules and
+    :func:`~ledgerflow.sources.csv_files.read_extract_lines` for the files' form.
+    """
+    lines = read_extract_lines(warehouse.spark, paths, spec.columns, sep, charset)
+    return load_table_extract(warehouse, spec, lines, ("block", "seq"))
+
+
+def load_product_files(warehouse: Warehouse, paths: list[str], sep: str = ",") -> DataFrame:
+    """Replaces the product dictionary with the lines of a complete extract; returns the table.
+
+    Without a file, or with a line that has no readable ``product_rk``, the load is logged as
+    FAILED and the table keeps its rows.
+    """
+    warehouse.declare(PRODUCTS)
+    try:
+        with RunLog(warehouse).step("load_table", PRODUCTS.name) as info:
+            lines = read_extract_files(warehouse.spark, paths, PRODUCTS.columns, sep)
+            batch = warehouse.stage(conform(lines.drop("file_name"), PRODUCTS), PRODUCTS)
+            info["rows"] = warehouse.last_rows
+            if not batch.where(F.col("product_rk").isNull()).isEmpty():
+                raise InvalidExtract("the product extract holds a line without a readable product_rk")
+            warehouse.full_refresh(PRODUCTS, batch)
+    except (FileNotFoundError, InvalidExtract) as exc:
+        warnings.warn(f"products not loaded: {exc}", RuntimeWarning, stacklevel=2)
+    return warehouse.read(PRODUCTS)
+
+
+class InvalidExtract(ValueError):
+    """An extract breaks the rules of its table."""
+
+
 def load_detail_tables(warehouse: Warehouse, feeds: dict[str, DataFrame]) -> DataFrame:
     """Loads each detail table that ``feeds`` (table name to extract lines) holds.
 
@@ -186,3 +223,15 @@ def write_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     wh.full_refresh(PRODUCTS, src.products.unionByName(src.products))
     wh.full_refresh(PRODUCTS, src.products)
     return wh.read(PRODUCTS)
+
+
+def reload_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored deals and products beside their fresh extracts, per effectivity date.
+
+    Tells how many rows each side has, how many are the same, and whether a full reload would
+    lose dates (``reload`` is then ``partial``).
+    """
+    src = SourceTables(spark, data_dir)
+    products = src.dictionary_feed.where(F.col("table_name") == PRODUCTS.name).select(PRODUCTS.columns)
+    deals = LD.compare_extract(src.deal_info, LD.parse_deal_batch(src.deal_feed), DEAL_INFO)
+    return deals.unionByName(LD.compare_extract(src.products, conform(products, PRODUCTS), PRODUCTS))

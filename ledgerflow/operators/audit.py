@@ -76,14 +76,20 @@ class RunLog:
         self.record(task_name, table_name, start, now(), SUCCESS, info["rows"])
 
     @contextmanager
-    def failures(self, task_name: str, table_name: str):
-        """Logs a FAILED row if the enclosed load fails, and re-raises its error."""
-        start = now()
+    def files(self, task_name: str, table_name: str, status: DataFrame, start: dt.datetime):
+        """Logs one row per file of the enclosed load, with the outcome that ``status`` gives.
+
+        ``start`` is when the files' checks began.  If the load itself fails, every file is logged
+        as FAILED and the error is raised again.
+        """
         try:
             yield
         except Exception as exc:
-            self.record(task_name, table_name, start, now(), FAILED, error=str(exc))
+            failed = status.withColumns({"status": F.lit(FAILED), "error_message": F.coalesce(
+                "error_message", F.lit(str(exc)))})
+            self.write_rows(log_rows(failed, task_name, table_name, start, now()))
             raise
+        self.write_rows(log_rows(status, task_name, table_name, start, now()))
 
     def read(self) -> DataFrame:
         return self.warehouse.read(LOAD_LOG)

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, LongType, StringType
+from pyspark.sql.types import (DateType, DecimalType, DoubleType, IntegerType, LongType,
+                               StringType)
 
-from ledgerflow.functions.codes import empty_to_null, parse_id
+from ledgerflow.functions.codes import empty_to_null, parse_id, parse_number
 from ledgerflow.functions.dates import parse_day, strip_blanks
 from ledgerflow.schemas import ACCOUNTS, DEAL_INFO, TableSpec
 
@@ -25,6 +26,10 @@ def typed_value(raw: Column, dtype) -> Column:
         return parse_day(raw)
     if isinstance(dtype, LongType):
         return parse_id(raw)
+    if isinstance(dtype, IntegerType):
+        return parse_id(raw).try_cast("int")
+    if isinstance(dtype, DoubleType):
+        return parse_number(raw)
     if isinstance(dtype, DecimalType):
         t = strip_blanks(raw)
         return F.when(t != "", t.try_cast(dtype))
@@ -91,10 +96,10 @@ def conform_deal_lines(feed: DataFrame) -> DataFrame:
     return conform(feed, DEAL_INFO, keep=["line_no", "file_name"])
 
 
-def file_verdicts(checked: DataFrame) -> DataFrame:
+def file_verdicts(checked: DataFrame, order: tuple[str, ...] = ("line_no",)) -> DataFrame:
     """Per file: line count, whether every line is valid, and the first bad line."""
     return (checked.groupBy("file_name")
             .agg(F.count(F.lit(1)).alias("rows_processed"),
                  F.bool_and("valid").alias("file_valid"),
-                 F.min(F.when(~F.col("valid"), F.col("line_no"))).alias("first_invalid_line"),
+                 F.min(F.when(~F.col("valid"), F.struct(*order))).alias("first_invalid"),
                  F.count_if(~F.col("valid")).alias("invalid_lines")))

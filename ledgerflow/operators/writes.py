@@ -72,6 +72,16 @@ class Warehouse:
         df = self.spark.read.schema(spec.schema).parquet(self.path(spec))
         return df.select(spec.columns)
 
+    def stored_days(self, spec: TableSpec) -> set[dt.date]:
+        """The days written to a table partitioned by day, those that ended empty included."""
+        (column,) = spec.partition_by
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path(spec))
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+        return {dt.date.fromisoformat(n.partition("=")[2]) for n in names
+                if n.startswith(f"{column}=") and "__HIVE" not in n}
+
     @staticmethod
     def _stored_schema(spec: TableSpec) -> StructType:
         if not spec.buckets:
@@ -127,6 +137,10 @@ class Warehouse:
         self.last_rows = int(counted.get["rows"])
         return self.spark.read.schema(spec.schema).parquet(path)
 
+    def stage_lines(self, lines: DataFrame, name: str) -> DataFrame:
+        """Extract lines written once to a fresh staging folder and read back, columns as they are."""
+        return self.stage(lines, TableSpec("lines", name, lines.schema))
+
     def _drop_own_stage(self, path: str | None) -> None:
         """Deletes a staging folder this writer created in this call, once it is used up."""
         if not path or "/_staging/" not in path:
@@ -256,6 +270,27 @@ class Warehouse:
             self.full_refresh(spec, kept.unionByName(staged))
         self._drop_own_stage(own)
 
+    def merge(self, spec: TableSpec, df: DataFrame, order: list[str], delivered: str,
+              defaults: dict | None = None) -> None:
+        """Upserts by key, changing only the columns that each row delivers.
+
+        ``delivered`` names an array column with the names of the row's own columns.  Per key and
+        column the last row by ``order`` that delivers it wins, NULL included.  What no row
+        delivers keeps its stored value; a new key takes the one in ``defaults``, else NULL.
+        """
+        self.declare(spec)
+        key = list(spec.key)
+        others = [c for c in spec.columns if c not in key]
+        place = F.struct(*order)
+        latest = df.groupBy(*key).agg(*[
+            F.max_by(F.struct(F.col(c).alias("value")), F.when(F.array_contains(delivered, c), place))
+            .alias(f"new_{c}") for c in others])
+        both = self.read(spec).withColumn("stored", F.lit(True)).join(latest, key, "full_outer")
+        defaults = defaults or {}
+        self.full_refresh(spec, both.select(*key, *[
+            F.when(F.col(f"new_{c}").isNotNull(), F.col(f"new_{c}.value")).when(F.col("stored"), F.col(c))
+            .otherwise(F.lit(defaults.get(c)).cast(spec.schema[c].dataType)).alias(c) for c in others]))
+
     def _merge_buckets(self, spec: TableSpec, staged: DataFrame) -> None:
         """Rewrites the buckets holding incoming keys: their stored rows
         without those keys, plus the incoming rows.  Other buckets stay as

@@ -289,22 +289,31 @@ def f101_report(accounts: DataFrame, ledger: DataFrame, balances: DataFrame,
     return _f101_from_rows(accounts, ledger, bal.unionByName(turn), from_date, to_date)
 
 
-def _f101_from_rows(accounts: DataFrame, ledger: DataFrame, rows: DataFrame,
-                    from_date: dt.date, to_date: dt.date) -> DataFrame:
-    """Form 101 from per-account rows of ``b_in, b_out, t_deb, t_cre`` amounts."""
-    money = "decimal(23,8)"
+def reported_accounts(accounts: DataFrame, ledger: DataFrame, from_date: dt.date,
+                      to_date: dt.date) -> DataFrame:
+    """The accounts that Form 101 of a period counts, each once, with ``prefix`` and ``chapter``.
+
+    An account counts with its latest-starting version that overlaps the period, if the chart of
+    accounts knows the version's prefix.
+    """
     versions = latest_version(
         accounts.where((F.col(START) <= F.lit(to_date)) & (F.col(END) >= F.lit(from_date))),
         ["account_rk"], START, ["account_number", "char_type", "currency_code"])
-    sums = (rows.groupBy("account_rk")
-            .agg(*[F.sum(c).cast(money).alias(c) for c in ("b_in", "b_out", "t_deb", "t_cre")]))
-    per_account = versions.join(sums, "account_rk", "left")
     chart = (
         latest_version(ledger.where(F.col("start_date") <= F.lit(to_date)),
                        ["ledger_account"], "start_date", ["chapter"])
         .select(F.col("ledger_account").cast("string").alias("ledger_text"), "chapter"))
-    rows = (per_account.withColumn("prefix", ledger_prefix("account_number"))
-            .join(chart, F.col("prefix") == F.col("ledger_text")))
+    return (versions.withColumn("prefix", ledger_prefix("account_number"))
+            .join(chart, F.col("prefix") == F.col("ledger_text")).drop("ledger_text"))
+
+
+def _f101_from_rows(accounts: DataFrame, ledger: DataFrame, rows: DataFrame,
+                    from_date: dt.date, to_date: dt.date) -> DataFrame:
+    """Form 101 from per-account rows of ``b_in, b_out, t_deb, t_cre`` amounts."""
+    money = "decimal(23,8)"
+    sums = (rows.groupBy("account_rk")
+            .agg(*[F.sum(c).cast(money).alias(c) for c in ("b_in", "b_out", "t_deb", "t_cre")]))
+    rows = reported_accounts(accounts, ledger, from_date, to_date).join(sums, "account_rk", "left")
     rub = is_rouble("currency_code")
     classes = {"rub": rub, "val": ~rub, "total": F.lit(True)}
     sources = {"balance_in": "b_in", "turn_deb": "t_deb", "turn_cre": "t_cre", "balance_out": "b_out"}

@@ -8,32 +8,32 @@ effectivity date that the batch contains.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.feeds import conform_account_lines, conform_deal_lines, file_verdicts
 from ledgerflow.operators.writes import last_per_key
-from ledgerflow.schemas import ACCOUNTS, DEAL_INFO
+from ledgerflow.schemas import ACCOUNTS, DEAL_INFO, TableSpec
 
 ORDER = ["file_name", "line_no"]
 
 
-def account_file_status(checked: DataFrame) -> DataFrame:
-    """Per account extract file: status, line count and error text."""
-    v = file_verdicts(checked)
+def file_status(checked: DataFrame, order: tuple[str, ...] = ("line_no",)) -> DataFrame:
+    """Per extract file: status, line count and error text, which names the first invalid line."""
+    v = file_verdicts(checked, order)
     failed = ~F.col("file_valid")
+    first = F.concat_ws(", ", *[F.format_string(f"{c} %d", F.col(f"first_invalid.{c}")) for c in order])
     return v.select(
         F.col("file_name").alias("source_file"),
         F.when(failed, F.lit("FAILED")).otherwise(F.lit("SUCCESS")).alias("status"),
         "rows_processed",
-        F.when(failed, F.format_string("%d invalid line(s), first at line_no %d",
-                                        F.col("invalid_lines"), F.col("first_invalid_line")))
+        F.when(failed, F.format_string("%d invalid line(s), first at %s", F.col("invalid_lines"), first))
         .alias("error_message"))
 
 
-def accepted_account_lines(checked: DataFrame) -> DataFrame:
-    """Lines of the files whose every line is valid."""
-    good = (file_verdicts(checked).where(F.col("file_valid")).select("file_name"))
+def accepted_lines(checked: DataFrame, status: DataFrame) -> DataFrame:
+    """Lines of the files that ``status`` accepts."""
+    good = status.where(F.col("status") == "SUCCESS").select(F.col("source_file").alias("file_name"))
     return checked.join(good, "file_name", "left_semi")
 
 
@@ -64,7 +64,8 @@ def checked_account_files(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     them applies.
     """
     checked = conform_account_lines(feed)
-    return accepted_account_lines(checked), account_file_status(checked)
+    status = file_status(checked)
+    return accepted_lines(checked, status), status
 
 
 def upsert_valid_lines(accounts: DataFrame, feed: DataFrame) -> DataFrame:
@@ -95,3 +96,22 @@ def replace_batch_dates(target: DataFrame, batch: DataFrame,
     dates = batch.select(column).distinct()
     kept = target.join(dates, [column], "left_anti")
     return kept.select(batch.columns).unionByName(batch)
+
+
+def compare_extract(stored: DataFrame, extract: DataFrame, spec: TableSpec) -> DataFrame:
+    """Row counts per effectivity date of a table and its fresh extract, and how many are equal.
+
+    Rows are counted as a whole on each side, so a row stored ``a`` times and delivered ``b``
+    times is the same ``min(a, b)`` times.  NULL equals NULL, also as a date.
+    """
+    def side(df: DataFrame, stored: int) -> DataFrame:
+        return df.select(*spec.columns, F.lit(stored).alias("stored"), F.lit(1 - stored).alias("extract"))
+
+    date = "effective_from_date"
+    rows = side(stored, 1).unionByName(side(extract, 0)).groupBy(*spec.columns).agg(
+        F.sum("stored").alias("a"), F.sum("extract").alias("b"))
+    dates = rows.groupBy(date).agg(F.sum("a").alias("n_stored"), F.sum("b").alias("n_extract"),
+                                   F.sum(F.least("a", "b")).alias("n_same"))
+    lost = F.bool_or((F.col("n_stored") > 0) & (F.col("n_extract") == 0)).over(Window.partitionBy("source"))
+    return dates.select(F.lit(spec.name).alias("source"), "*").withColumn(
+        "reload", F.when(lost, "partial").otherwise("full"))

@@ -104,7 +104,12 @@ LEDGER_ACCOUNTS = TableSpec(
             ("ledger_acc_full_name_translit", StringType()), ("is_revaluation", StringType()),
             ("is_correct", StringType())),
     key=("ledger_account", "start_date"), load_mode="upsert",
-    required=("ledger_account", "start_date"))
+    required=("ledger_account", "start_date"),
+    max_lengths={"chapter": 1, "chapter_name": 16, "section_name": 22, "subsection_name": 21,
+                 "ledger1_account_name": 47, "ledger_account_name": 153, "characteristic": 1,
+                 "pair_account": 5, "min_term": 1, "min_term_measure": 1, "max_term": 1,
+                 "max_term_measure": 1, "ledger_acc_full_name_translit": 1, "is_revaluation": 1,
+                 "is_correct": 1})
 
 # Integer flags of the chart of accounts default to 0 when a file omits them.
 LEDGER_DEFAULTS = {flag: 0 for flag in _LEDGER_FLAGS}

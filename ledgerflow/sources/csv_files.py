@@ -19,81 +19,97 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DecimalType, DoubleType, StringType, StructField, StructType
 
 BOM = "﻿"
 
-# Charsets tried in order, as Spark names them.
+# Charsets tried in order.
 UTF8 = "UTF-8"
 CP1251 = "windows-1251"
 LATIN1 = "ISO-8859-1"
 
 
 def file_profiles(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Per file: path, name, first line and the charset that decodes it."""
+    """Per file: path, name, first line, the charset that decodes it, and ``quoted_breaks``:
+    whether quotes are open at the end of some line, so that fields hold line breaks."""
     lines = (spark.read.text(paths)
              .select("value", F.col("_metadata.file_path").alias("file_path"),
                      F.col("_metadata.file_name").alias("file_name"),
                      F.col("_metadata.file_block_start").alias("block"),
                      F.monotonically_increasing_id().alias("seq")))
     raw_hex = F.hex(F.col("value").cast("binary"))
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
     per_file = lines.groupBy("file_path", "file_name").agg(
         F.bool_and(F.is_valid_utf8("value")).alias("utf8"),
         F.bool_or(raw_hex.rlike("^(..)*98")).alias("has_98"),
+        F.bool_or(quotes % 2 == 1).alias("quoted_breaks"),
         F.min_by(F.when(F.col("block") == 0, F.col("value").cast("binary")),
                  F.when(F.col("block") == 0, F.col("seq"))).alias("first_line"))
     charset = (F.when(F.col("utf8"), F.lit(UTF8))
                .when(~F.col("has_98"), F.lit(CP1251)).otherwise(F.lit(LATIN1)))
-    return per_file.select("file_path", "file_name", "first_line", charset.alias("charset"))
+    return per_file.select("file_path", "file_name", "first_line", "quoted_breaks",
+                           charset.alias("charset"))
 
 
 def _header_names(first_line: bytes, charset: str, sep: str) -> tuple[str, ...]:
-    text = first_line.decode("utf-8" if charset == UTF8 else
-                             ("cp1251" if charset == CP1251 else "latin-1"))
-    text = text.lstrip(BOM).rstrip("\r\n")
+    text = first_line.decode(charset).lstrip(BOM).rstrip("\r\n")
     return tuple(name.strip().strip('"').lower() for name in text.split(sep))
 
 
-def read_extract_files(spark: SparkSession, paths: list[str], columns: list[str],
-                       sep: str = ",", multi_line: bool = False,
-                       detect_charset: bool = True) -> DataFrame:
-    """Extract files as text columns bound by lower-cased header name.
-
-    Returns ``file_name`` plus ``columns`` (absent ones NULL).  With
-    ``detect_charset`` each file is decoded with the first charset that
-    reads it.  ``multi_line`` allows quoted line breaks but keeps each file
-    in one task.
+def _decoded(field: Column, charset: str) -> Column:
+    """Text of a single-byte charset that was read as latin1, where every byte is a character."""
+    if charset in (UTF8, LATIN1):
+        return field
+    high = bytes(range(128, 256))
+    return F.translate(field, high.decode("latin-1"), high.decode(charset, "replace"))
+
+
+def read_extract_lines(spark: SparkSession, paths: list[str], columns: list[str], sep: str = ",",
+                       charset: str | None = None) -> DataFrame:
+    """Extract lines as text columns bound by lower-cased header name, with their places.
+
+    Returns ``file_name``, ``delivered`` (the columns that the file has), ``block`` and ``seq``
+    (which order the lines of a file) and ``columns`` (absent ones NULL).  ``charset`` names the
+    files' charset, UTF-8 or any single-byte one; without it each file is decoded with the
+    first that reads it.  Only files whose fields hold line breaks are read as a whole.
     """
-    profiles = file_profiles(spark, paths).select("file_path", "first_line", "charset").collect()
+    profiles = file_profiles(spark, paths).collect()
     if not profiles:
         raise FileNotFoundError(f"no extract files in {paths}")
-    groups: dict[tuple[str, tuple[str, ...]], list[str]] = {}
+    groups: dict[tuple, list[str]] = {}
     for row in profiles:
-        charset = row["charset"] if detect_charset else UTF8
-        header = _header_names(bytes(row["first_line"]), charset, sep)
-        groups.setdefault((charset, header), []).append(row["file_path"])
-    if any(cs == CP1251 for cs, _ in groups):
-        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+        used = charset or row["charset"]
+        header = _header_names(bytes(row["first_line"]), used, sep)
+        groups.setdefault((used, header, row["quoted_breaks"]), []).append(row["file_path"])
     parts = []
-    for (charset, header), files in groups.items():
+    for (used, header, quoted_breaks), files in groups.items():
         unknown = [h for h in header if h not in columns]
         if unknown:
             raise ValueError(f"unknown columns {unknown} in {files[0]}")
-        schema = StructType([StructField(h, StringType()) for h in header])
-        df = (spark.read.schema(schema)
+        df = (spark.read.schema(StructType([StructField(h, StringType()) for h in header]))
               .option("header", True).option("enforceSchema", True)
               .option("sep", sep).option("quote", '"').option("escape", '"')
-              .option("encoding", charset).option("multiLine", multi_line)
-              .option("mode", "FAILFAST")
+              .option("encoding", UTF8 if used == UTF8 else LATIN1)
+              .option("multiLine", quoted_breaks).option("mode", "FAILFAST")
               .csv(files))
-        parts.append(df.select(F.col("_metadata.file_name").alias("file_name"),
-                               *[(F.col(c) if c in header else F.lit(None).cast("string")).alias(c)
-                                 for c in columns]))
+        parts.append(df.select(
+            F.col("_metadata.file_name").alias("file_name"),
+            F.array(*[F.lit(h) for h in header]).alias("delivered"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("seq"),
+            *[(_decoded(F.col(c), used) if c in header else F.lit(None).cast("string")).alias(c)
+              for c in columns]))
     return reduce(DataFrame.unionByName, parts)
 
 
+def read_extract_files(spark: SparkSession, paths: list[str], columns: list[str],
+                       sep: str = ",", charset: str | None = None) -> DataFrame:
+    """``file_name`` and ``columns`` of extract files; see :func:`read_extract_lines`."""
+    return read_extract_lines(spark, paths, columns, sep, charset).select("file_name", *columns)
+
+
 def render_text(df: DataFrame) -> DataFrame:
     """Every column as export text: dates ISO, decimals plain, NULL stays NULL."""
     out = []
@@ -101,6 +117,8 @@ def render_text(df: DataFrame) -> DataFrame:
         c = F.col(f.name)
         if isinstance(f.dataType, DateType):
             c = F.date_format(c, "yyyy-MM-dd")
+        elif isinstance(f.dataType, DoubleType):  # never with an exponent
+            c = c.cast("decimal(38,15)").cast("string")
         else:
             c = c.cast("string")
         out.append(c.alias(f.name))

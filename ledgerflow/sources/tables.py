@@ -21,6 +21,12 @@ class SourceTables:
         self.spark = spark
         self.data_dir = data_dir
 
+    def replacing(self, **tables: DataFrame) -> SourceTables:
+        """The same tables, but with those given by name in place of the stored ones."""
+        other = SourceTables(self.spark, self.data_dir)
+        other.__dict__.update(self.__dict__ | tables)
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
