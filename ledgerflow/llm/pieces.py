@@ -15,7 +15,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import chain, cycle, islice
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +27,12 @@ SPACE = "▁"
 # no piece has a space behind a letter, so merges never cross from one chunk to the next
 _CHUNK = re.compile(" *[^ ]+| +")
 _MEMORY = 400_000  # encoded words that a task remembers for each variant
+_GROUP = 4_000_000  # characters whose new words are encoded together
+_ROWS, _LONGEST = 8192, 32  # words merged side by side, and the longest of them
 
 
-def _drawn(piece: int, place: int, key: int) -> int:
-    """A keyed hash of a merge, evenly spread over 32 bits."""
+def _drawn[T: (int, np.ndarray)](piece: T, place: T, key: int) -> T:
+    """A keyed hash of a merge, evenly spread over 32 bits; also of many merges at once."""
     x = (piece * 0x9E3779B1 + place * 0x85EBCA77 + key) & 0xFFFFFFFF
     x = ((x ^ x >> 15) * 0x2C1B3C6D) & 0xFFFFFFFF
     x = ((x ^ x >> 12) * 0x297A2D39) & 0xFFFFFFFF
@@ -48,11 +50,93 @@ class PieceModel:
         self.score = {p: (model.get_score(i), i) for i, p in enumerate(self.pieces)
                       if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.of_byte = {i: b for b, i in enumerate(self.byte_ids)}
-        if len(self.of_byte) != 256 or model.is_unknown(self.byte_ids[0]):
+        if len(set(self.byte_ids)) != 256 or model.is_unknown(self.byte_ids[0]):
             raise ValueError("the model has no byte pieces, so it can't encode every text")
         if any(SPACE in p.lstrip(SPACE) for p in self.score):
             raise ValueError("a piece joins two words")
+        self._bytes = [p.replace(SPACE, " ").encode() for p in self.pieces]
+        for byte, i in enumerate(self.byte_ids):
+            self._bytes[i] = bytes([byte])
+        # the same merges as arrays: two pieces side by side and the one that they make
+        self._none = len(self.pieces)  # stands where no symbol is
+        self._price = np.array([-self.score.get(p, (0.0,))[0] for p in self.pieces] + [np.inf])
+        made = sorted((self._pair(self.score[p[:i]][1], self.score[p[i:]][1]), at)
+                      for p, (_, at) in self.score.items() for i in range(1, len(p))
+                      if p[:i] in self.score and p[i:] in self.score)
+        self._pairs, self._made = np.array(made or [(-1, self._none)], np.int64).T.copy()
+        single = sorted((ord(p), at) for p, (_, at) in self.score.items() if len(p) == 1)
+        self._letters, self._letter_ids = np.array(single or [(-1, self._none)], np.int64).T.copy()
+
+    def _pair[T: (int, np.ndarray)](self, left: T, right: T) -> T:
+        return left * (self._none + 1) + right
+
+    def encode_chunks(self, chunks: Iterable[str], dropout: float = 0.0, key: int = 0
+                      ) -> Iterator[tuple[str, Sequence[int]]]:
+        """Every chunk with the ids that :meth:`encode_chunk` gives, in any order.
+
+        Short words go through their agendas side by side, as rows of one array.
+        """
+        short = []
+        for chunk in chunks:
+            if len(chunk) > _LONGEST or SPACE in chunk:
+                yield chunk, self.encode_chunk(chunk, dropout, key)
+            else:
+                short.append(chunk)
+        short.sort(key=len)
+        for at in range(0, len(short), _ROWS):
+            rows = short[at:at + _ROWS]
+            symbols = self._symbols(rows)
+            known = (symbols != self._none).sum(axis=1) == [len(c) for c in rows]
+            for i in np.flatnonzero(~known):  # letters without a piece become bytes
+                yield rows[i], self.encode_chunk(rows[i], dropout, key)
+            symbols = self._merged(symbols[known], int(dropout * 2 ** 32), key)
+            left = symbols != self._none
+            ids, ends = tuple(symbols[left].tolist()), left.sum(axis=1).cumsum().tolist()
+            yield from zip([rows[i] for i in np.flatnonzero(known)],
+                           [ids[a:b] for a, b in pairwise([0, *ends])], strict=True)
+
+    def _symbols(self, rows: list[str]) -> np.ndarray:
+        """One row of letter ids for each chunk; at least the last column is empty."""
+        width = len(rows[-1]) + 1
+        text = "".join([r.replace(" ", SPACE).ljust(width, "\0") for r in rows])
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        at = np.searchsorted(self._letters, codes).clip(max=len(self._letters) - 1)
+        found = np.where(self._letters[at] == codes, self._letter_ids[at], self._none)
+        return found.reshape(len(rows), width)
+
+    def _merged(self, symbols: np.ndarray, limit: int, key: int) -> np.ndarray:
+        """Merges each row's best pair, leftmost first, until no row has a pair left."""
+        n, width = symbols.shape
+        after = np.tile(np.arange(1, width + 1) % width, (n, 1))
+        before = np.tile(np.arange(-1, width - 1), (n, 1))
+
+        def proposed(left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+            pairs = self._pair(left, right)
+            at = np.searchsorted(self._pairs, pairs).clip(max=len(self._pairs) - 1)
+            merged = np.where(self._pairs[at] == pairs, self._made[at], self._none)
+            if limit:
+                merged[_drawn(merged.astype(np.uint64), place.astype(np.uint64), key) < limit] = self._none
+            return merged
+
+        merges = np.full_like(symbols, self._none)
+        merges[:, :-1] = proposed(symbols[:, :-1], symbols[:, 1:], before[:, 1:])
+        prices = self._price[merges]
+        rows = np.arange(n)
+        while len(rows):
+            left = prices[rows].argmin(axis=1)
+            open_ = merges[rows, left] != self._none
+            rows, left = rows[open_], left[open_]
+            right = after[rows, left]
+            symbols[rows, left] = merges[rows, left]
+            symbols[rows, right] = merges[rows, right] = self._none
+            prices[rows, right] = np.inf
+            following, previous = after[rows, right], before[rows, left]
+            after[rows, left], before[rows, following] = following, left
+            # the empty last column stands before the first symbol and behind the last
+            for one, other in ((left, following), (previous, left)):
+                new = proposed(symbols[rows, one], symbols[rows, other], one)
+                merges[rows, one], prices[rows, one] = new, self._price[new]
+        return symbols
 
     def encode_chunk(self, chunk: str, dropout: float = 0.0, key: int = 0) -> tuple[int, ...]:
         """Ids of one word with the spaces before it; each merge is skipped with chance ``dropout``."""
@@ -97,44 +181,48 @@ class PieceModel:
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of the ids: spaces for their sign, and bytes joined to characters."""
-        out = bytearray()
-        for i in ids:
-            if i in self.of_byte:
-                out.append(self.of_byte[i])
-            else:
-                out += self.pieces[i].replace(SPACE, " ").encode()
-        return out.decode("utf-8", "surrogatepass")
-
-
-class _Encoded(dict):
-    """Chunks encoded under one key; starts anew when it holds too many."""
-
-    def __init__(self, model: PieceModel, dropout: float, key: int):
-        super().__init__()
-        self._how = model, dropout, key
-
-    def __missing__(self, chunk: str) -> tuple[int, ...]:
-        if len(self) > _MEMORY:
-            self.clear()
-        model, dropout, key = self._how
-        ids = self[chunk] = model.encode_chunk(chunk, dropout, key)
-        if model.decode(ids) != chunk:
-            raise ValueError(f"{chunk!r} does not decode to itself")
-        return ids
+        return b"".join(map(self._bytes.__getitem__, ids)).decode("utf-8", "surrogatepass")
 
 
 class Encoder:
     """Encodes whole texts; the same text and start give the same ids in every run."""
 
     def __init__(self, model: PieceModel, dropout: float, seed: int, variants: int):
-        keys = [xxhash.xxh32_intdigest(f"{seed} {v}") for v in range(variants if dropout else 1)]
-        self._encoded = [_Encoded(model, dropout, k) for k in keys]
+        self._model, self._dropout = model, dropout
+        self._keys = [xxhash.xxh32_intdigest(f"{seed} {v}") for v in range(variants if dropout else 1)]
+        self._encoded: list[dict[str, Sequence[int]]] = [{} for _ in self._keys]
 
     def encode(self, text: str, start: int = 0) -> Sequence[int]:
         """Ids of ``text``.  A space is set before it, as the model expects; decoding gives it back."""
-        by_turn = islice(cycle(self._encoded), start % len(self._encoded), None)
-        chunks = _CHUNK.findall(" " + text) if text else []
-        return [*chain.from_iterable([e[c] for e, c in zip(by_turn, chunks, strict=False)])]
+        return next(self.encode_all([(text, start)]))
+
+    def encode_all(self, texts: Iterable[tuple[str, int]]) -> Iterator[Sequence[int]]:
+        """Ids of every text, given with its start; new words of many texts are encoded together."""
+        group, size = [], 0
+        for text, start in texts:
+            group.append((_CHUNK.findall(" " + text) if text else [], start))
+            size += len(text)
+            if size > _GROUP:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, group: list[tuple[list[str], int]]) -> Iterator[Sequence[int]]:
+        turns = len(self._keys)
+        for v, (known, key) in enumerate(zip(self._encoded, self._keys, strict=True)):
+            if len(known) > _MEMORY:
+                known.clear()
+            new = set(chain.from_iterable(chunks[(v - start) % turns::turns] for chunks, start in group))
+            for chunk, ids in self._model.encode_chunks(new - known.keys(), self._dropout, key):
+                if self._model.decode(ids) != chunk:
+                    raise ValueError(f"{chunk!r} does not decode to itself")
+                known[chunk] = ids
+        for chunks, start in group:
+            ids: list[Sequence[int]] = [()] * len(chunks)
+            for v, known in enumerate(self._encoded):
+                own = slice((v - start) % turns, None, turns)
+                ids[own] = map(known.__getitem__, chunks[own])
+            yield [*chain.from_iterable(ids)]
 
 
 @lru_cache(maxsize=2)
@@ -166,8 +254,9 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed:
         encoder = _encoder(_local(model_path), dropout, seed, variants)
         for batch in batches:
             doc_ids = batch.column("doc_id")
-            arrays = [np.array(encoder.encode(text.as_py() or "", doc_id.as_py() or 0), np.int32)
-                      for text, doc_id in zip(batch.column("text"), doc_ids, strict=True)]
+            texts = ((text.as_py() or "", doc_id.as_py() or 0)
+                     for text, doc_id in zip(batch.column("text"), doc_ids, strict=True))
+            arrays = [np.array(ids, np.int32) for ids in encoder.encode_all(texts)]
             sizes = np.array([len(a) for a in arrays], np.int64)
             ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(ends, np.concatenate([*arrays, np.empty(0, np.int32)]))
