@@ -27,8 +27,7 @@ HOLIDAY_FIELDS = ["loan_holiday_type_cd", "loan_holiday_start_date", "loan_holid
 PERIOD = ["effective_from_date", "effective_to_date"]
 
 
-def loan_holiday_info(deals: DataFrame, holidays: DataFrame, products: DataFrame,
-                      product_rows_limit: int = 1_000_000) -> DataFrame:
+def loan_holiday_info(deals: DataFrame, holidays: DataFrame, products: DataFrame) -> DataFrame:
     """Every deal row with its same-date holidays and product name.
 
     Each match multiplies rows, no match leaves NULLs, and the effectivity
@@ -38,9 +37,8 @@ def loan_holiday_info(deals: DataFrame, holidays: DataFrame, products: DataFrame
     h = holidays.select("deal_rk", *HOLIDAY_FIELDS,
                         F.col("effective_from_date").alias("h_from"),
                         F.col("effective_to_date").alias("h_to")).alias("h")
-    p = (products.select(F.col("product_rk").alias("p_rk"), "product_name",
-                                           F.col("effective_from_date").alias("p_from")),
-                           product_rows_limit).alias("p")
+    p = products.select(F.col("product_rk").alias("p_rk"), "product_name",
+                        F.col("effective_from_date").alias("p_from")).alias("p")
     joined = (d.join(h, (F.col("d.deal_rk") == F.col("h.deal_rk"))
                      & (F.col("d.effective_from_date") == F.col("h.h_from")), "left")
               .join(p, (F.col("p.p_rk") == F.col("d.product_rk"))

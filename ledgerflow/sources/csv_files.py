@@ -118,7 +118,7 @@ def render_text(df: DataFrame) -> DataFrame:
         if isinstance(f.dataType, DateType):
             c = F.date_format(c, "yyyy-MM-dd")
         elif isinstance(f.dataType, DoubleType):  # never with an exponent
-            c = c.cast("decimal(38,15)").cast("string")
+            c = c.cast("decimal(38,22)").cast("string")
         else:
             c = c.cast("string")
         out.append(c.alias(f.name))
