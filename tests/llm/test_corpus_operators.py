@@ -130,6 +130,20 @@ def test_classifier_on_held_out_documents(spark):
     assert len(fit_ordinal([], np.empty(0, int), 3).thresholds) == 2
 
 
+def test_classifier_with_few_ratings(spark):
+    # made-up grades: every tenth text holds two words from a short list
+    rng = random.Random(4)
+    vocabulary, marks = [f"word{i}" for i in range(300)], ["awful", "nasty", "vile", "foul"]
+    rows = [(i, " ".join(rng.choices(vocabulary, k=40) + rng.sample(marks, 2) * (i % 10 == 0)),
+             0 if i % 10 == 1 else 1 if i % 10 == 0 else 2) for i in range(1200)]
+    rows = [(i, "same " * 40 if g == 0 else t, g) for i, t, g in rows]
+    table = spark.createDataFrame(rows, "doc_id long, text string, grade int")
+    model = train(table.select("doc_id", "text"), table.where("doc_id < 300").select("doc_id", "grade"))
+    judged = score(table, model).select("row.*", "kept").where("doc_id >= 300").collect()
+    kept = [np.mean([r["kept"] for r in judged if r["grade"] == g]) for g in range(3)]
+    assert kept[0] == 0 and kept[1] <= 0.1 and kept[2] >= 0.95
+
+
 @pytest.fixture(scope="module")
 def model_path():
     folder = os.environ.get("TOKENIZER_DIR")
