@@ -2,7 +2,7 @@
 
 ``STAGES`` names the steps in order.  Each takes ``(spark, docs, data_dir)`` and works on all
 documents that the one before kept; its result is written as Parquet and read again, so a
-failure costs one step.  All but the last return the columns of ``documents``.
+failure costs one step.  All but the last return the columns of ``documents``; mixing adds ``copy``.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Brings the sources to their target shares; a document may come up to three times."""
-    return mix(docs)
+    return mix(docs, copy="copy")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

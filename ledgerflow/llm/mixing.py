@@ -144,10 +144,13 @@ def mixture_report(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_re
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_repeats: int = 3,
-        seed: int = 17) -> DataFrame:
-    """The mixed documents with all their columns, a row for each time that one is taken."""
+        seed: int = 17, copy: str | None = None) -> DataFrame:
+    """The mixed documents with all their columns, a row for each time that one is taken.
+
+    ``copy`` names a further column, which numbers the rows of one document from 1.
+    """
     _, cuts = mixture(docs, weights, max_repeats, seed)
     rows = docs.select("source", shuffle_position(seed).alias("spot"), F.struct("*").alias("row"))
     return (_with_cuts(rows, cuts).where(F.col("repeats") > 0)
             .select("row", F.explode(F.sequence(F.lit(1), F.col("repeats"))).alias("copy"))
-            .select("row.*"))
+            .select("row.*", *([F.col("copy").alias(copy)] if copy else [])))

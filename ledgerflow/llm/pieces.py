@@ -1,11 +1,12 @@
 """SentencePiece byte-pair encoding with seeded merge-dropout, and its decoding.
 
-A word's merges wait in an agenda, best piece first.  With dropout, a keyed hash of the seed,
-the variant and the merge decides whether it is skipped, so a text gets segmentations that
-vary from place to place but are the same in every run.  All of them decode to the same text.
+A word's merges wait in an agenda, best piece first.  With dropout, every merge whose turn comes
+may be skipped.  A hash of the seed, the document, its copy, the word's position and the turn
+decides, so each occurrence of a word has draws of its own that are the same in every run.  All
+segmentations decode to the same text.
 
-Each word of a document is encoded by one of ``variants`` hash keys in turn, starting where the
-document's id points.  So a task encodes a word at most ``variants`` times, however often it occurs.
+The ids depend only on the word and the turns that are skipped.  So a task remembers them by both,
+and encodes an occurrence only if no earlier one skipped the same turns of the same word.
 """
 
 from __future__ import annotations
@@ -25,20 +26,38 @@ from pyspark.sql import DataFrame
 
 SPACE = "▁"
 # no piece has a space behind a letter, so merges never cross from one chunk to the next
-_CHUNK = re.compile(" *[^ ]+| +")
-_MEMORY = 400_000  # encoded words that a task remembers for each variant
+# in the text itself, the sign for a space is no symbol but bytes
+_CHUNK = re.compile(f"{SPACE}| *[^ {SPACE}]+| +")
+_MEMORY = 800_000  # encoded words that a task remembers, with and without skipped merges
 _GROUP = 4_000_000  # characters whose new words are encoded together
 _ROWS, _LONGEST = 8192, 32  # words merged side by side, and the longest of them
 
 
-def _drawn[T: (int, np.ndarray)](piece: T, place: T, key: int) -> T:
-    """A keyed hash of a merge, evenly spread over 32 bits; also of many merges at once."""
-    x = (piece * 0x9E3779B1 + place * 0x85EBCA77 + key) & 0xFFFFFFFF
+def _drawn[T: (int, np.ndarray)](start: T, turn: int) -> T:
+    """An occurrence's draw for a merge, evenly spread over 32 bits; also of many at once."""
+    x = (start + turn * 0x85EBCA77) & 0xFFFFFFFF
     x = ((x ^ x >> 15) * 0x2C1B3C6D) & 0xFFFFFFFF
     x = ((x ^ x >> 12) * 0x297A2D39) & 0xFFFFFFFF
     return x ^ x >> 15
 
 
+def _skipped_turns(starts: np.ndarray, merges: np.ndarray, limit: int) -> np.ndarray:
+    """The turns that each occurrence skips, as bits; a number of its own if they don't fit.
+
+    An occurrence has turns until ``merges`` of them are not skipped.
+    """
+    turns, rows, left = np.zeros(len(starts), np.uint64), np.flatnonzero(merges > 0), merges.copy()
+    for turn in range(63):
+        skips = _drawn(starts[rows], turn) < limit
+        turns[rows[skips]] |= np.uint64(1 << turn)
+        left[rows[~skips]] -= 1
+        rows = rows[left[rows] > 0]
+        if not len(rows):
+            break
+    turns[rows] = starts[rows] | np.uint64(1 << 63)
+    return turns
+
+
 class PieceModel:
     """Pieces, merge ranks and bytes of a SentencePiece BPE model with byte fallback."""
 
@@ -70,30 +89,32 @@ class PieceModel:
     def _pair[T: (int, np.ndarray)](self, left: T, right: T) -> T:
         return left * (self._none + 1) + right
 
-    def encode_chunks(self, chunks: Iterable[str], dropout: float = 0.0, key: int = 0
-                      ) -> Iterator[tuple[str, Sequence[int]]]:
-        """Every chunk with the ids that :meth:`encode_chunk` gives, in any order.
+    def encode_chunks(self, chunks: Sequence[str], limit: int = 0, starts: np.ndarray | None = None
+                      ) -> Iterator[tuple[int, Sequence[int]]]:
+        """The number of every chunk with the ids that :meth:`encode_chunk` gives, in any order.
 
         Short words go through their agendas side by side, as rows of one array.
         """
+        if starts is None:
+            starts = np.zeros(len(chunks), np.uint64)
         short = []
-        for chunk in chunks:
-            if len(chunk) > _LONGEST or SPACE in chunk:
-                yield chunk, self.encode_chunk(chunk, dropout, key)
+        for i, chunk in enumerate(chunks):
+            if len(chunk) > _LONGEST or chunk == SPACE:
+                yield i, self.encode_chunk(chunk, limit, int(starts[i]))
             else:
-                short.append(chunk)
-        short.sort(key=len)
+                short.append(i)
+        short.sort(key=lambda i: len(chunks[i]))
         for at in range(0, len(short), _ROWS):
-            rows = short[at:at + _ROWS]
+            numbers = np.array(short[at:at + _ROWS])
+            rows = [chunks[i] for i in numbers]
             symbols = self._symbols(rows)
             known = (symbols != self._none).sum(axis=1) == [len(c) for c in rows]
-            for i in np.flatnonzero(~known):  # letters without a piece become bytes
-                yield rows[i], self.encode_chunk(rows[i], dropout, key)
-            symbols = self._merged(symbols[known], int(dropout * 2 ** 32), key)
+            for i in numbers[~known].tolist():  # letters without a piece become bytes
+                yield i, self.encode_chunk(chunks[i], limit, int(starts[i]))
+            symbols = self._merged(symbols[known], limit, starts[numbers[known]])
             left = symbols != self._none
             ids, ends = tuple(symbols[left].tolist()), left.sum(axis=1).cumsum().tolist()
-            yield from zip([rows[i] for i in np.flatnonzero(known)],
-                           [ids[a:b] for a, b in pairwise([0, *ends])], strict=True)
+            yield from zip(numbers[known].tolist(), [ids[a:b] for a, b in pairwise([0, *ends])], strict=True)
 
     def _symbols(self, rows: list[str]) -> np.ndarray:
         """One row of letter ids for each chunk; at least the last column is empty."""
@@ -104,28 +125,32 @@ class PieceModel:
         found = np.where(self._letters[at] == codes, self._letter_ids[at], self._none)
         return found.reshape(len(rows), width)
 
-    def _merged(self, symbols: np.ndarray, limit: int, key: int) -> np.ndarray:
+    def _merged(self, symbols: np.ndarray, limit: int, starts: np.ndarray) -> np.ndarray:
         """Merges each row's best pair, leftmost first, until no row has a pair left."""
         n, width = symbols.shape
         after = np.tile(np.arange(1, width + 1) % width, (n, 1))
         before = np.tile(np.arange(-1, width - 1), (n, 1))
 
-        def proposed(left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+        def proposed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             pairs = self._pair(left, right)
             at = np.searchsorted(self._pairs, pairs).clip(max=len(self._pairs) - 1)
-            merged = np.where(self._pairs[at] == pairs, self._made[at], self._none)
-            if limit:
-                merged[_drawn(merged.astype(np.uint64), place.astype(np.uint64), key) < limit] = self._none
-            return merged
+            return np.where(self._pairs[at] == pairs, self._made[at], self._none)
 
         merges = np.full_like(symbols, self._none)
-        merges[:, :-1] = proposed(symbols[:, :-1], symbols[:, 1:], before[:, 1:])
+        merges[:, :-1] = proposed(symbols[:, :-1], symbols[:, 1:])
         prices = self._price[merges]
-        rows = np.arange(n)
-        while len(rows):
-            left = prices[rows].argmin(axis=1)
-            open_ = merges[rows, left] != self._none
-            rows, left = rows[open_], left[open_]
+        waiting, turn = np.arange(n), 0
+        while len(waiting):
+            left = prices[waiting].argmin(axis=1)
+            open_ = merges[waiting, left] != self._none
+            rows = waiting = waiting[open_]
+            left = left[open_]
+            if limit:
+                skipped = _drawn(starts[rows], turn) < limit
+                merges[rows[skipped], left[skipped]] = self._none
+                prices[rows[skipped], left[skipped]] = np.inf
+                rows, left = rows[~skipped], left[~skipped]
+                turn += 1
             right = after[rows, left]
             symbols[rows, left] = merges[rows, left]
             symbols[rows, right] = merges[rows, right] = self._none
@@ -134,18 +159,16 @@ class PieceModel:
             after[rows, left], before[rows, following] = following, left
             # the empty last column stands before the first symbol and behind the last
             for one, other in ((left, following), (previous, left)):
-                new = proposed(symbols[rows, one], symbols[rows, other], one)
+                new = proposed(symbols[rows, one], symbols[rows, other])
                 merges[rows, one], prices[rows, one] = new, self._price[new]
         return symbols
 
-    def encode_chunk(self, chunk: str, dropout: float = 0.0, key: int = 0) -> tuple[int, ...]:
-        """Ids of one word with the spaces before it; each merge is skipped with chance ``dropout``."""
-        if SPACE in chunk:  # in the text itself, the sign for a space is no symbol but bytes
-            own = [self.byte_ids[b] for b in SPACE.encode()]
-            first, *others = (self.encode_chunk(part, dropout, key) for part in chunk.split(SPACE))
-            return *first, *chain.from_iterable((*own, *part) for part in others)
+    def encode_chunk(self, chunk: str, limit: int = 0, start: int = 0) -> tuple[int, ...]:
+        """Ids of one word with the spaces before it; a merge is skipped if its draw is under ``limit``."""
+        if chunk == SPACE:
+            return tuple(self.byte_ids[b] for b in SPACE.encode())
         symbols = [*chunk.replace(" ", SPACE)]
-        n, known, limit = len(symbols), self.score.get, int(dropout * 2 ** 32)
+        n, known, turn = len(symbols), self.score.get, 0
         after, before = [*range(1, n + 1)], [*range(-1, n - 1)]
         agenda: list[tuple[float, int, int, str]] = []
         push, pop = heapq.heappush, heapq.heappop
@@ -153,7 +176,7 @@ class PieceModel:
         def propose(left: int, right: int) -> None:
             merged = symbols[left] + symbols[right]
             found = known(merged)
-            if found and not (limit and _drawn(found[1], left, key) < limit):
+            if found:
                 push(agenda, (-found[0], left, right, merged))
 
         for i in range(n - 1):
@@ -163,6 +186,9 @@ class PieceModel:
             # a merge is void once one of its sides has changed
             if after[left] != right or not symbols[left] or symbols[left] + symbols[right] != merged:
                 continue
+            turn += 1
+            if limit and _drawn(start, turn - 1) < limit:
+                continue
             symbols[left], symbols[right] = merged, ""
             after[left] = following = after[right]
             if following < n:
@@ -185,44 +211,61 @@ class PieceModel:
 
 
 class Encoder:
-    """Encodes whole texts; the same text and start give the same ids in every run."""
+    """Encodes whole texts; the same text, document and copy give the same ids in every run."""
 
-    def __init__(self, model: PieceModel, dropout: float, seed: int, variants: int):
-        self._model, self._dropout = model, dropout
-        self._keys = [xxhash.xxh32_intdigest(f"{seed} {v}") for v in range(variants if dropout else 1)]
-        self._encoded: list[dict[str, Sequence[int]]] = [{} for _ in self._keys]
+    def __init__(self, model: PieceModel, dropout: float, seed: int):
+        self._model, self._limit, self._seed = model, int(dropout * 2 ** 32), seed
+        self._encoded: dict[str, Sequence[int]] = {}
+        self._varied: dict[tuple[str, int], Sequence[int]] = {}
 
-    def encode(self, text: str, start: int = 0) -> Sequence[int]:
+    def encode(self, text: str, doc_id: int = 0, copy: int = 1) -> Sequence[int]:
         """Ids of ``text``.  A space is set before it, as the model expects; decoding gives it back."""
-        return next(self.encode_all([(text, start)]))
+        return next(self.encode_all([(text, doc_id, copy)]))
 
-    def encode_all(self, texts: Iterable[tuple[str, int]]) -> Iterator[Sequence[int]]:
-        """Ids of every text, given with its start; new words of many texts are encoded together."""
+    def encode_all(self, texts: Iterable[tuple[str, int | None, int | None]]) -> Iterator[Sequence[int]]:
+        """Ids of every text, given with its document and copy; words of many are encoded together."""
         group, size = [], 0
-        for text, start in texts:
-            group.append((_CHUNK.findall(" " + text) if text else [], start))
+        for text, doc_id, copy in texts:
+            group.append((_CHUNK.findall(" " + text) if text else [],
+                          xxhash.xxh32_intdigest(f"{self._seed} {doc_id} {copy}")))
             size += len(text)
             if size > _GROUP:
                 yield from self._encode_group(group)
                 group, size = [], 0
         yield from self._encode_group(group)
 
+    def _checked(self, chunk: str, ids: Sequence[int]) -> Sequence[int]:
+        if self._model.decode(ids) != chunk:
+            raise ValueError(f"{chunk!r} does not decode to itself")
+        return ids
+
     def _encode_group(self, group: list[tuple[list[str], int]]) -> Iterator[Sequence[int]]:
-        turns = len(self._keys)
-        for v, (known, key) in enumerate(zip(self._encoded, self._keys, strict=True)):
-            if len(known) > _MEMORY:
-                known.clear()
-            new = set(chain.from_iterable(chunks[(v - start) % turns::turns] for chunks, start in group))
-            for chunk, ids in self._model.encode_chunks(new - known.keys(), self._dropout, key):
-                if self._model.decode(ids) != chunk:
-                    raise ValueError(f"{chunk!r} does not decode to itself")
-                known[chunk] = ids
-        for chunks, start in group:
-            ids: list[Sequence[int]] = [()] * len(chunks)
-            for v, known in enumerate(self._encoded):
-                own = slice((v - start) % turns, None, turns)
-                ids[own] = map(known.__getitem__, chunks[own])
-            yield [*chain.from_iterable(ids)]
+        if len(self._encoded) + len(self._varied) > _MEMORY:
+            self._encoded.clear()
+            self._varied.clear()
+        chunks = [*chain.from_iterable(own for own, _ in group)]
+        new = [*(set(chunks) - self._encoded.keys())]
+        for i, found in self._model.encode_chunks(new):
+            self._encoded[new[i]] = self._checked(new[i], found)
+        ids = [*map(self._encoded.__getitem__, chunks)]
+        if self._limit and chunks:
+            starts = np.concatenate([key + np.arange(len(own), dtype=np.uint64) * 0x9E3779B1
+                                     for own, key in group])
+            # a word of n letters has at most n - 1 merges
+            merges = np.fromiter(map(len, chunks), np.int64, len(chunks)) - 1
+            turns = _skipped_turns(starts, merges, self._limit)
+            rows = np.flatnonzero(turns).tolist()
+            keys = [*zip(map(chunks.__getitem__, rows), turns[rows].tolist(), strict=True)]
+            first = {key: row for key, row in zip(keys, rows, strict=True) if key not in self._varied}
+            new_keys, new = [*first], [chunk for chunk, _ in first]
+            for i, found in self._model.encode_chunks(new, self._limit, starts[np.array([*first.values()], np.int64)]):
+                self._varied[new_keys[i]] = self._checked(new[i], found)
+            for row, key in zip(rows, keys, strict=True):
+                ids[row] = self._varied[key]
+        end = 0
+        for own, _ in group:
+            end += len(own)
+            yield [*chain.from_iterable(ids[end - len(own):end])]
 
 
 @lru_cache(maxsize=2)
@@ -231,9 +274,9 @@ def _model(path: str) -> PieceModel:
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str, dropout: float, seed: int, variants: int) -> Encoder:
+def _encoder(path: str, dropout: float, seed: int) -> Encoder:
     """One encoder for all tasks that a Python worker runs, with the words it remembers."""
-    return Encoder(_model(path), dropout, seed, variants)
+    return Encoder(_model(path), dropout, seed)
 
 
 def _local(path: str) -> str:
@@ -241,21 +284,21 @@ def _local(path: str) -> str:
     return path if os.path.exists(path) else SparkFiles.get(os.path.basename(path))
 
 
-def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 1,
-                  variants: int = 4) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 1) -> DataFrame:
     """Encodes every text: ``doc_id``, ``ids`` and ``n_pieces``; one row per input row.
 
     ``model_path`` is a SentencePiece BPE model with byte pieces, which Spark sends to all
-    executors.  A NULL or empty text has no ids.  Other columns of ``docs`` are ignored.
+    executors.  A NULL or empty text has no ids.  Rows that repeat a document get segmentations of
+    their own if a column ``copy`` numbers them.  Other columns of ``docs`` are ignored.
     """
     docs.sparkSession.sparkContext.addFile(model_path)
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(_local(model_path), dropout, seed, variants)
+        encoder = _encoder(_local(model_path), dropout, seed)
         for batch in batches:
             doc_ids = batch.column("doc_id")
-            texts = ((text.as_py() or "", doc_id.as_py() or 0)
-                     for text, doc_id in zip(batch.column("text"), doc_ids, strict=True))
+            texts = ((text.as_py() or "", doc_id.as_py(), copy.as_py()) for text, doc_id, copy in zip(
+                batch.column("text"), doc_ids, batch.column("copy"), strict=True))
             arrays = [np.array(ids, np.int32) for ids in encoder.encode_all(texts)]
             sizes = np.array([len(a) for a in arrays], np.int64)
             ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
@@ -263,7 +306,8 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed:
             yield pa.RecordBatch.from_arrays([doc_ids, ids, pa.array(sizes)],
                                              names=["doc_id", "ids", "n_pieces"])
 
-    rows = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
+    copy = "CAST(copy AS INT) AS copy" if "copy" in docs.columns else "1 AS copy"
+    rows = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text", copy)
     return rows.mapInArrow(encoded, "doc_id bigint, ids array<int>, n_pieces bigint")
 
 

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.classifier import fit_ordinal, features, score, slot, train
@@ -87,6 +88,8 @@ def test_mixture(spark):
     assert (found["taken"] <= 3 * found["size"]).all()
     mixed = mix(docs)
     assert mixed.columns == docs.columns
+    numbered = mix(docs, copy="copy").groupBy("doc_id").agg(F.array_sort(F.collect_list("copy")).alias("copies"))
+    assert all(r["copies"] == [*range(1, len(r["copies"]) + 1)] for r in numbered.collect())
     assert mixed.select(F.sum(F.size(F.split(F.trim("text"), " ")) * (F.trim("text") != "").cast("int"))
                         ).first()[0] == found["taken"].sum()
     assert mixture_report(docs.limit(0)).count() == 0
@@ -161,6 +164,38 @@ def test_pieces_decode_to_the_text(spark, docs, copies, model_path):
     assert back == {i: t or "" for i, t in enumerate(copies + odd)}
     model, own = sentencepiece.SentencePieceProcessor(model_file=model_path), PieceModel(model_path)
     text = "The quick brown fox, über 12 lazy dogs."
-    assert Encoder(own, 0, 1, 4).encode(text) == model.encode(text)
-    varied = {tuple(Encoder(own, 0.3, seed, 4).encode(text)) for seed in range(5)}
+    assert Encoder(own, 0, 1).encode(text) == model.encode(text)
+    varied = {tuple(Encoder(own, 0.3, seed).encode(text)) for seed in range(5)}
     assert len(varied) > 1 and {own.decode(v) for v in varied} == {" " + text}
+
+
+def test_every_occurrence_draws_its_own_merges(spark, model_path):
+    model = PieceModel(model_path)
+    encoder = Encoder(model, 0.1, 1)
+    whole = len(model.encode_chunk(" house"))
+    assert whole == 1
+    # the word's last merge is skipped or not in each of many places
+    words = [tuple(encoder.encode("house", doc, copy)) for doc in range(2000) for copy in (1, 2)]
+    assert len(set(words)) > 4
+    assert abs(np.mean([len(w) > 1 for w in words]) - _share_split(model, " house", 0.1)) < 0.04
+    assert words[::2] != words[1::2]
+    # side by side or one by one, the same draws give the same ids
+    chunks, starts = [" house", " segmentation", "über"] * 300, np.arange(900, dtype=np.uint64) * 977
+    for i, ids in model.encode_chunks(chunks, 2 ** 30, starts):
+        assert tuple(ids) == model.encode_chunk(chunks[i], 2 ** 30, int(starts[i]))
+    # what is remembered for one occurrence is right for the others
+    many = Encoder(model, 0.4, 1).encode("segmentation house " * 500, 7)
+    key = xxhash.xxh32_intdigest("1 7 1")
+    assert many[:-1] == [i for at in range(1000) for i in model.encode_chunk(
+        (" segmentation", " house")[at % 2], int(0.4 * 2 ** 32), key + at * 0x9E3779B1)]
+    rows = spark.createDataFrame([(1, "a house on a hill " * 20, c) for c in (1, 2)],
+                                 "doc_id long, text string, copy int")
+    one, two = (r["ids"] for r in encode_pieces(rows, model_path).collect())
+    assert one != two
+
+
+def _share_split(model, chunk, dropout):
+    """How often a word falls into several pieces, with draws of Python's own generator."""
+    rng = random.Random(5)
+    return np.mean([len(model.encode_chunk(chunk, int(dropout * 2 ** 32), rng.getrandbits(32))) > 1
+                    for _ in range(20_000)])
