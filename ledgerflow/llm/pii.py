@@ -2,7 +2,8 @@
 
 Plain values are found by their form.  A disguised text is rewritten first: look-alike
 letters and digits of other scripts become ASCII, digits spelled as words become digits,
-and "at" and "dot" in brackets or between the parts of an address become signs.  The
+and "at" and "dot" in brackets or between the parts of an address become signs.  The words
+may be English, German, French or Spanish.  The
 rewriting keeps the source position of every piece, so what is found in the rewritten
 text is reported where it stands in the source.
 """
@@ -37,21 +38,31 @@ _WIDE = {0xFEE0 + c: c for c in range(0x21, 0x7F)} | {0x0660 + d: 0x30 + d for d
 _HOMOGLYPHS = _LOOK_ALIKE | _WIDE
 _HAS_HOMOGLYPH = re.compile("[" + re.escape("".join(map(chr, _HOMOGLYPHS))) + "]")
 
-_SPELLED = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4",
-            "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
+_SPELLED = {word: str(digit) for digit, words in enumerate((
+    "zero oh null zéro cero", "one eins un une uno una", "two zwei zwo deux dos", "three drei trois tres",
+    "four vier quatre cuatro", "five fünf fuenf cinq cinco", "six sechs seis", "seven sieben sept siete",
+    "eight acht huit ocho", "nine neun neuf nueve")) for word in words.split()}
 _WORD = f"(?:{'|'.join(_SPELLED)})"
+_AT = "at|ät|klammeraffe|arobase|arobas|arroba"
+_DOT = "(?:dot|punkt|point|punto)"
 #: Without brackets, "at" and "dot" are words unless one of these ends the address.
 _TOP_LEVEL = ("com", "org", "net", "edu", "gov", "info", "io", "co", "eu", "uk", "de", "fr", "es", "it", "nl", "ch")
-_ADDRESS_END = rf"(?:[a-z0-9-]+\x20dot\x20)*(?:{'|'.join(_TOP_LEVEL)})\b"
+_ADDRESS_END = rf"(?:[a-z0-9-]+\x20{_DOT}\x20)*(?:{'|'.join(_TOP_LEVEL)})\b"
+# "at that point it" is no address, so a plain "at" needs a "dot" or "punkt"
 _DISGUISE = re.compile(
     rf"(?P<digits>\b{_WORD}(?:[\x20,-]+{_WORD}){{2,}}\b)"
-    r"|(?P<plus>\bplus[\x20]+(?=[0-9]|" + _WORD + r"\b))"
-    r"|(?P<at>\x20?[\[({<]\x20?(?:at|@)\x20?[\])}>]\x20?"
-    rf"|\x20at\x20(?=[a-z0-9-]+\x20dot\x20{_ADDRESS_END}))"
-    rf"|(?P<dot>\x20?[\[({{<]\x20?(?:dot|\.)\x20?[\])}}>]\x20?|(?<=[a-z0-9])\x20dot\x20(?={_ADDRESS_END}))",
+    rf"|(?P<plus>\bplus[\x20]+(?=[0-9]|{_WORD}\b)|\bmás[\x20]+(?={_WORD}\b))"
+    rf"|(?P<at>\x20?[\[({{<]\x20?(?:{_AT}|@)\x20?[\])}}>]\x20?"
+    rf"|\x20[aä]t\x20(?=[a-z0-9-]+\x20(?:dot|punkt)\x20{_ADDRESS_END})"
+    rf"|\x20(?:klammeraffe|arobase|arobas|arroba)\x20(?=[a-z0-9-]+\x20{_DOT}\x20{_ADDRESS_END}))"
+    rf"|(?P<dot>\x20?[\[({{<]\x20?(?:{_DOT}|\.)\x20?[\])}}>]\x20?"
+    rf"|(?<=[a-z0-9])\x20{_DOT}\x20(?={_ADDRESS_END}))",
     re.IGNORECASE)
-_HINTS = ("dot", "[at", "(at", "{at", "<at", "[@", "(@", "{@", "<@", "[.", "(.", "{.", "<.",
-          "three", "seven", "eight", "zero", "four", "five", "nine", "plus")
+
+
+def _digit(word: str) -> str:
+    """The digit of a spelled one; its letters may be any that match without regard to case."""
+    return _SPELLED[word.casefold().replace("ı", "i").replace("\u0307", "")]
 
 
 def _luhn(digits: str) -> bool:
@@ -96,8 +107,7 @@ def normalised(text: str) -> tuple[str, list[int], list[int]] | None:
     None if there is nothing to rewrite.
     """
     plain = text if text.isascii() or not _HAS_HOMOGLYPH.search(text) else text.translate(_HOMOGLYPHS)
-    low = plain.lower()
-    matches = [*_DISGUISE.finditer(plain)] if any(h in low for h in _HINTS) else []
+    matches = [*_DISGUISE.finditer(plain)]
     if not matches and plain is text:
         return None
     pieces, new_at, old_at, length, last = [], [0], [0], 0, 0
@@ -112,8 +122,8 @@ def normalised(text: str) -> tuple[str, list[int], list[int]] | None:
     for match in matches:
         add(plain[last:match.start()], last)
         if match["digits"]:
-            for word in re.finditer("[A-Za-z]+", match["digits"]):
-                add(_SPELLED[word[0].lower()], match.start() + word.start())
+            for word in re.finditer(r"[^\x20,-]+", match["digits"]):
+                add(_digit(word[0]), match.start() + word.start())
         else:
             add("+" if match["plus"] else "@" if match["at"] else ".", match.start())
         last = match.end()
