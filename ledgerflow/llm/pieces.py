@@ -11,6 +11,7 @@ and encodes an occurrence only if no earlier one skipped the same turns of the s
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import os
 import re
@@ -323,3 +324,20 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
                                              names=["doc_id", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id bigint, text string")
+
+
+def with_decoded_digest(encoded: DataFrame, model_path: str) -> DataFrame:
+    """``encoded`` with ``text_sha256``, the digest of the text that its ids decode to."""
+    encoded.sparkSession.sparkContext.addFile(model_path)
+
+    def digested(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = _model(_local(model_path))
+        for batch in batches:
+            texts = (model.decode(ids.values.to_pylist() if ids.is_valid else ())[1:]
+                     for ids in batch.column("ids"))
+            digests = [hashlib.sha256(t.encode()).hexdigest() for t in texts]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(digests, pa.string())],
+                                             names=[*batch.schema.names, "text_sha256"])
+
+    return encoded.select("doc_id", "ids", "n_pieces").mapInArrow(
+        digested, "doc_id bigint, ids array<int>, n_pieces bigint, text_sha256 string")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -15,7 +16,7 @@ from ledgerflow.llm.lines import repeated_lines, without_repeated_lines
 from ledgerflow.llm.mixing import mix, mixture_report
 from ledgerflow.llm.near_duplicates import near_duplicates, without_near_duplicates
 from ledgerflow.llm.nearest import top_k, whole_numbers
-from ledgerflow.llm.pieces import Encoder, PieceModel, decode_pieces, encode_pieces
+from ledgerflow.llm.pieces import Encoder, PieceModel, decode_pieces, encode_pieces, with_decoded_digest
 
 SCHEMA = "doc_id long, text string, source string, component string, taken string"
 
@@ -162,6 +163,8 @@ def test_pieces_decode_to_the_text(spark, docs, copies, model_path):
     encoded = encode_pieces(table, model_path, dropout=0.3)
     back = {r["doc_id"]: r["text"] for r in decode_pieces(encoded, model_path).collect()}
     assert back == {i: t or "" for i, t in enumerate(copies + odd)}
+    digests = {r["doc_id"]: r["text_sha256"] for r in with_decoded_digest(encoded, model_path).collect()}
+    assert digests == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in back.items()}
     model, own = sentencepiece.SentencePieceProcessor(model_file=model_path), PieceModel(model_path)
     text = "The quick brown fox, über 12 lazy dogs."
     assert Encoder(own, 0, 1).encode(text) == model.encode(text)
