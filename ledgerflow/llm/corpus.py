@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.classifier import grade_of_labels, score, train
+from ledgerflow.llm.divergence import source_divergence
 from ledgerflow.llm.lines import without_repeated_lines
 from ledgerflow.llm.mixing import mixture_report
 from ledgerflow.llm.near_duplicates import near_duplicates
 from ledgerflow.llm.nearest import top_k, whole_numbers
 from ledgerflow.llm.pieces import encode_pieces, with_decoded_digest
 from ledgerflow.llm.pii import find_personal_data
+from ledgerflow.llm.posting_lists import nearest
 from ledgerflow.llm.quality import quality_rules
 from ledgerflow.llm.secrets import find_secrets, secret_report
 from ledgerflow.sources.tables import read_table
@@ -70,3 +72,14 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents without lines that an earlier line matches."""
     return without_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language use other words, and which."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the 20 nearest by inner product for every 20th embedding, among all embeddings."""
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return nearest(rows, F.col("vec_id") % 20 == 0)
