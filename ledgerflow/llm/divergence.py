@@ -27,7 +27,7 @@ _LETTERS = bytes(b if b >= 0x80 or 0x61 <= b <= 0x7A else b + 32 if 0x41 <= b <=
                  for b in range(256))
 _HELD = 250_000  # entries that a task counts before it passes them on
 _STREAMED = 4_000_000  # bytes of text that move through the transducer at once
-_CELLS = 2_000_000  # sources times terms compared in one task
+_CELLS = 100_000  # sources times terms compared in one task
 _SCALE = (1000, 1000, 1000)
 
 

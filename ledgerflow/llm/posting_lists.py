@@ -76,9 +76,12 @@ class CentroidGraph:
 
 
 def _lists(graph: CentroidGraph, vectors: np.ndarray, slack: float, least: int, most: int | None
-           ) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and lists that belong together: the nearest ``least``, and up to ``most`` within ``slack``."""
-    rows, lists = [], []
+           ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows and lists that belong together: the nearest ``least``, and up to ``most`` within ``slack``.
+
+    The third array tells the nearest ``least`` from the others.
+    """
+    rows, lists, first = [], [], []
     for at in range(0, len(vectors), _BLOCK):
         distances = graph.distances(vectors[at:at + _BLOCK], max(slack, 1.1))
         order = np.argsort(distances, axis=1, kind="stable")[:, :most]
@@ -87,7 +90,8 @@ def _lists(graph: CentroidGraph, vectors: np.ndarray, slack: float, least: int,
         row, place = np.nonzero(close & np.isfinite(distances))
         rows.append(row + at)
         lists.append(order[row, place])
-    return np.concatenate(rows), np.concatenate(lists)
+        first.append(place < least)
+    return np.concatenate(rows), np.concatenate(lists), np.concatenate(first)
 
 
 def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
@@ -109,7 +113,7 @@ def _as_queries(vectors: np.ndarray, longest: float) -> np.ndarray:
 
 
 def _search(k: int, width: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """The k best vectors of a part of a list for each query that comes to it."""
+    """The k best vectors of a part of a list for each query, if they reach its ``least`` score."""
     def search(queries: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(stored):
             return pd.DataFrame({"asked": [], "found": [], "score": []}).astype({"asked": "int64", "found": "int64"})
@@ -118,8 +122,9 @@ def _search(k: int, width: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.Dat
         best = np.argpartition(-products, min(k, len(stored)) - 1, axis=1)[:, :k]
         # the same sum wherever a vector lies, so that its copies in other lists score the same
         scores = np.stack([(vectors[own] * query).sum(1) for own, query in zip(best, asked, strict=True)])
-        return pd.DataFrame({"asked": np.repeat(queries["name"].to_numpy(), best.shape[1]),
-                             "found": stored["name"].to_numpy()[best.ravel()], "score": scores.ravel()})
+        row, place = np.nonzero(scores >= queries["least"].to_numpy()[:, None])
+        return pd.DataFrame({"asked": queries["name"].to_numpy()[row],
+                             "found": stored["name"].to_numpy()[best[row, place]], "score": scores[row, place]})
 
     return search
 
@@ -131,7 +136,7 @@ def usable(vector: Column) -> Column:
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, list_rows: int = 512, sample_rows: int = 200_000,
-            slack: float = 1.12, boundary: float = 1.02, copies: int = 4, least_lists: int = 4) -> DataFrame:
+            slack: float = 1.1, boundary: float = 1.02, copies: int = 4, least_lists: int = 4) -> DataFrame:
     """About the k rows with the largest inner product for every row that ``is_query`` selects.
 
     ``vectors`` holds ``vec_id`` and ``vector``; other columns are ignored but by ``is_query``.
@@ -169,15 +174,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, list_rows: int =
         def place(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 if len(batch):
-                    row, lists = _lists(graph.value, on_sphere(_matrix(batch["vector"], width), longest), within, least, most)
-                    yield batch.iloc[row].assign(list=lists)
+                    row, lists, first = _lists(graph.value, on_sphere(_matrix(batch["vector"], width), longest), within, least, most)
+                    yield batch.iloc[row].assign(list=lists, first=first)
         return place
 
-    schema = "name bigint, vector array<double>, list bigint"
+    schema = "name bigint, vector array<double>, list bigint, first boolean"
     asked = rows.where("is_query").select(F.col("vec_id").alias("query_id"), "vector").distinct().join(
         distinct.select("name", "vector"), "vector")
     names = asked.select("name").distinct().join(distinct, "name").select("name", "vector")
-    stored = staged(distinct.select("name", "vector").mapInPandas(placed(_on_sphere, boundary, 1, copies), schema), "lists")
+    stored = staged(distinct.select("name", "vector").mapInPandas(placed(_on_sphere, boundary, 1, copies), schema).drop("first"), "lists")
     queries = staged(names.mapInPandas(placed(_as_queries, slack, least_lists, None), schema), "list-queries")
     # long lists, and lists that many queries read, are split over tasks
     parts = stored.groupBy("list").agg(F.ceil(F.count("*") / _PART).alias("parts")).join(
@@ -190,10 +195,19 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, list_rows: int =
             other: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(of_other) - 1))}).drop("parts", "blocks"))
 
     keys = ["list", "part", "block"]
-    found = spread(queries, "block", "part", "blocks", "parts").groupBy(*keys).cogroup(
-        spread(stored, "part", "block", "parts", "blocks").groupBy(*keys)).applyInPandas(
-        _search(k + 1, width), "asked bigint, found bigint, score double")
+
+    def searched(some: DataFrame) -> DataFrame:
+        return spread(some, "block", "part", "blocks", "parts").groupBy(*keys).cogroup(
+            spread(stored, "part", "block", "parts", "blocks").groupBy(*keys)).applyInPandas(
+            _search(k + 1, width), "asked bigint, found bigint, score double")
+
+    # the nearest lists show which score the others have to reach
     best = Window.partitionBy("asked").orderBy(F.desc("score"), "found")
+    early = staged(searched(queries.where("first").withColumn("least", F.lit(float("-inf")))).distinct()
+                   .withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1), "early-neighbours")
+    reached = early.where(F.col("place") == k + 1).select(F.col("asked").alias("name"), F.col("score").alias("least"))
+    late = searched(queries.where("NOT first").join(reached, "name", "left").fillna({"least": float("-inf")}))
+    found = early.drop("place").unionByName(late)
     vectors_found = (found.distinct().withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
                      .join(distinct.select(F.col("name").alias("found"), "ids"), "found"))
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
