@@ -55,3 +55,28 @@ SELECT * EXCLUDE (rn) FROM (
          ORDER BY effective_to_date DESC NULLS FIRST, row_id) AS rn FROM client_versions)
 WHERE rn = 1
 """
+
+
+def linked_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients grouped by shared accounts, addresses and client ids, directly or through others."""
+    src = SourceTables(spark, data_dir)
+    return C.linked_clients(src.client_versions, src.deal_info)
+
+
+#: Every client's least reachable client, by following links until nothing new is met.
+LINKED_CLIENTS_SQL = """
+WITH RECURSIVE shared AS (
+    SELECT client_rk, 'account' || account_rk AS value FROM client_versions
+    UNION SELECT client_rk, 'account' || account_rk FROM deal_info
+    UNION SELECT client_rk, 'address' || address_rk FROM client_versions
+    UNION SELECT client_rk, 'id' || client_id FROM client_versions WHERE regexp_matches(client_id, '[^\\s]')),
+clients AS (SELECT client_rk FROM client_versions UNION SELECT client_rk FROM deal_info),
+links AS (
+    SELECT DISTINCT a.client_rk AS a, b.client_rk AS b FROM shared a JOIN shared b USING (value)
+    WHERE a.client_rk <> b.client_rk),
+reached AS (
+    SELECT client_rk, client_rk AS other FROM clients WHERE client_rk IS NOT NULL
+    UNION SELECT r.client_rk, l.b FROM reached r JOIN links l ON l.a = r.other),
+grouped AS (SELECT client_rk, min(other) AS group_rk FROM reached GROUP BY client_rk)
+SELECT client_rk, group_rk, count(*) OVER (PARTITION BY group_rk) AS n_clients FROM grouped
+"""

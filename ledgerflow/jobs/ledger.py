@@ -99,6 +99,12 @@ def f101_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read(F101_REPORT)
 
 
+def f101_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subtotals of January's Form 101 by first-order account, section and chapter."""
+    return L.f101_subtotals(f101_report(spark, data_dir), SourceTables(spark, data_dir).ledger_accounts,
+                            REPORT_DATE)
+
+
 # -- marts as the legacy warehouse SQL computed them ---------------------------
 
 def opening_balance_as_written(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -177,3 +177,24 @@ per_account AS (
   FROM acc a JOIN led l ON SUBSTRING(a.account_number, 1, 5) = CAST(l.ledger_account AS VARCHAR))
 {_F101_TAIL.format(measures=_f101_measures())}
 """
+
+_F101_SUMS = ", ".join(f"sum({m}_{c})::DECIMAL(23,8) AS {m}_{c}"
+                       for m in ("balance_in", "turn_deb", "turn_cre", "balance_out") for c in ("rub", "val", "total"))
+
+#: Each level is added up by a query of its own.
+F101_SUBTOTALS_SQL = f"""
+WITH report AS ({F101_REPORT_SQL}),
+chart AS (
+    SELECT ledger_account::VARCHAR AS ledger_account, section_number, ledger1_account FROM ledger_accounts
+    WHERE start_date <= DATE '2018-01-31'
+    QUALIFY row_number() OVER (PARTITION BY ledger_account ORDER BY start_date DESC) = 1),
+placed AS (SELECT * FROM report JOIN chart USING (ledger_account))
+SELECT from_date, to_date, 'ledger1_account' AS level, chapter, section_number, ledger1_account, characteristic,
+       {_F101_SUMS} FROM placed GROUP BY ALL
+UNION ALL
+SELECT from_date, to_date, 'section', chapter, section_number, NULL, characteristic, {_F101_SUMS}
+FROM placed GROUP BY ALL
+UNION ALL
+SELECT from_date, to_date, 'chapter', chapter, NULL, NULL, characteristic, {_F101_SUMS}
+FROM placed GROUP BY ALL
+"""

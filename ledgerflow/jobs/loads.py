@@ -235,3 +235,9 @@ def reload_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     products = src.dictionary_feed.where(F.col("table_name") == PRODUCTS.name).select(PRODUCTS.columns)
     deals = LD.compare_extract(src.deal_info, LD.parse_deal_batch(src.deal_feed), DEAL_INFO)
     return deals.unionByName(LD.compare_extract(src.products, conform(products, PRODUCTS), PRODUCTS))
+
+
+def deal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which deals the fresh extract would add, change or remove if it were loaded."""
+    src = SourceTables(spark, data_dir)
+    return LD.extract_changes(src.deal_info, LD.parse_deal_batch(src.deal_feed), DEAL_INFO)

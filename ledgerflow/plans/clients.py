@@ -15,9 +15,13 @@ first row (a ``min`` per key) is subtracted.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.components import connected_groups, linked_by_value
+from ledgerflow.operators.skew import join_by_weight
 from ledgerflow.session import new_run_dir
 
 KEY = ["client_rk", "effective_from_date"]
@@ -148,3 +152,25 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position")
     return (local.join(F.broadcast(offsets), "_part")
             .withColumn(name, F.col("_offset") + F.col("_local"))
             .drop("_part", "_mono", "_local", "_offset"))
+
+
+def linked_clients(*sources: DataFrame) -> DataFrame:
+    """Groups of clients connected through a shared account, address or client id.
+
+    Each source has ``client_rk`` and any of ``account_rk``, ``address_rk`` and ``client_id``.  One row
+    per client: ``group_rk``, the least client of its group, and ``n_clients``, the group's size.
+    NULLs and blank client ids link nobody.
+    """
+    links = []
+    for rows in sources:
+        for c in ("account_rk", "address_rk", "client_id"):
+            if c in rows.columns:
+                value = F.col(c).cast("string")
+                links.append(rows.where(value.rlike(r"(?U)\S")).select(
+                    F.col("client_rk").alias("member"), F.concat(F.lit(f"{c}:"), value).alias("value")))
+    groups = connected_groups(linked_by_value(reduce(DataFrame.unionByName, links)))
+    clients = reduce(DataFrame.unionByName, [rows.select("client_rk") for rows in sources]).dropna().distinct()
+    grouped = clients.join(groups.withColumnRenamed("member", "client_rk"), "client_rk", "left").select(
+        "client_rk", F.coalesce("group", "client_rk").alias("group_rk"))
+    sizes = grouped.groupBy("group_rk").agg(F.count("*").alias("n_clients"))
+    return join_by_weight(grouped, sizes, "group_rk").select("client_rk", "group_rk", "n_clients")

@@ -99,7 +99,7 @@ def turnover_from_days(days: DataFrame, rates: DataFrame, first: dt.date,
                        last: dt.date) -> DataFrame:
     """Turnover rows from the account-day frame: valid days with postings."""
     active = days.where((F.col("n_versions") > 0) & ((F.col("n_debit") + F.col("n_credit")) > 0))
-    return _turnover_amounts(_with_rates(active, rates, first, last)).select(TURNOVER_COLUMNS)
+    return turnover_amounts(with_rates(active, rates, first, last)).select(TURNOVER_COLUMNS)
 
 
 def priced_days(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
@@ -110,7 +110,7 @@ def priced_days(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     valid days) derive from this one frame, so one aggregation feeds both.
     """
     days = account_days(postings, accounts, first, last).where(F.col("n_versions") > 0)
-    return _turnover_amounts(_with_rates(days, rates, first, last))
+    return turnover_amounts(with_rates(days, rates, first, last))
 
 
 def turnover_from_priced(priced: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def deltas_from_priced(priced: DataFrame) -> DataFrame:
                          *[c.alias(n) for n, c in _signed_deltas().items()])
 
 
-def _with_rates(frame: DataFrame, rates: DataFrame, first: dt.date, last: dt.date,
+def with_rates(frame: DataFrame, rates: DataFrame, first: dt.date, last: dt.date,
                 currency: str = "currency_rk") -> DataFrame:
     """Adds ``rate``: the currency's rate that day, 1 when it has none."""
     day_rates = (daily_rates(rates, first, last)
@@ -140,7 +140,7 @@ def _with_rates(frame: DataFrame, rates: DataFrame, first: dt.date, last: dt.dat
             .drop("_rate_currency", "_rate_day"))
 
 
-def _turnover_amounts(frame: DataFrame) -> DataFrame:
+def turnover_amounts(frame: DataFrame) -> DataFrame:
     credit = F.col("credit_sum").cast(MONEY)
     debit = F.col("debet_sum").cast(MONEY)
     return frame.withColumns({
@@ -174,7 +174,7 @@ def opening_balance(snapshot: DataFrame, accounts: DataFrame, rates: DataFrame,
                              ["currency_rk"]).withColumnRenamed("currency_rk", "account_currency")
     joined = (snap.join(current, "account_rk", "left")
               .withColumn("currency", F.coalesce("account_currency", "currency_rk")))
-    priced = _with_rates(joined, rates, on_date, on_date, currency="currency")
+    priced = with_rates(joined, rates, on_date, on_date, currency="currency")
     balance = F.col("balance_out").cast(MONEY)
     return priced.select("account_rk", balance.alias("balance_out"),
                          convert(balance, F.col("rate")).alias("balance_out_rub"), "on_date")
@@ -289,6 +289,13 @@ def f101_report(accounts: DataFrame, ledger: DataFrame, balances: DataFrame,
     return _f101_from_rows(accounts, ledger, bal.unionByName(turn), from_date, to_date)
 
 
+def chart_of(ledger: DataFrame, day: dt.date, columns: list[str]) -> DataFrame:
+    """The chart of accounts as of ``day``: ``ledger_text`` and the columns of its latest version."""
+    return (latest_version(ledger.where(F.col("start_date") <= F.lit(day)), ["ledger_account"],
+                           "start_date", columns)
+            .select(F.col("ledger_account").cast("string").alias("ledger_text"), *columns))
+
+
 def reported_accounts(accounts: DataFrame, ledger: DataFrame, from_date: dt.date,
                       to_date: dt.date) -> DataFrame:
     """The accounts that Form 101 of a period counts, each once, with ``prefix`` and ``chapter``.
@@ -299,10 +306,7 @@ def reported_accounts(accounts: DataFrame, ledger: DataFrame, from_date: dt.date
     versions = latest_version(
         accounts.where((F.col(START) <= F.lit(to_date)) & (F.col(END) >= F.lit(from_date))),
         ["account_rk"], START, ["account_number", "char_type", "currency_code"])
-    chart = (
-        latest_version(ledger.where(F.col("start_date") <= F.lit(to_date)),
-                       ["ledger_account"], "start_date", ["chapter"])
-        .select(F.col("ledger_account").cast("string").alias("ledger_text"), "chapter"))
+    chart = chart_of(ledger, to_date, ["chapter"])
     return (versions.withColumn("prefix", ledger_prefix("account_number"))
             .join(chart, F.col("prefix") == F.col("ledger_text")).drop("ledger_text"))
 
@@ -373,3 +377,45 @@ def _f101_layout(grouped: DataFrame, from_date: dt.date, to_date: dt.date) -> Da
         else:
             out.append(F.col(c))
     return grouped.select(out)
+
+
+def f101_subtotals(report: DataFrame, ledger: DataFrame, report_date: dt.date) -> DataFrame:
+    """Form 101 added up by first-order account, section and chapter, per characteristic.
+
+    ``level`` tells what a row adds up: ``ledger1_account``, ``section`` or ``chapter``.  Columns
+    below a row's level are NULL.  Sections and first-order accounts come from the version of the
+    chart that the report took the chapter from.  One pass over the report gives all levels.
+    """
+    from_date, to_date = period_of(report_date)
+    rows = (report.where((F.col("from_date") == F.lit(from_date)) & (F.col("to_date") == F.lit(to_date)))
+            .join(chart_of(ledger, to_date, ["section_number", "ledger1_account"]),
+                  F.col("ledger_account") == F.col("ledger_text")))
+    parts = ["chapter", "section_number", "ledger1_account"]
+    levels = {"chapter": 3, "section": 1, "ledger1_account": 0}  # which of the last two are left out
+    measures = [f"{m}_{c}" for m in F101_MEASURES for c in F101_CLASSES]
+    left_out = F.grouping("section_number") * 2 + F.grouping("ledger1_account")
+    level = F.coalesce(*[F.when(left_out == bits, name) for name, bits in levels.items()])
+    summed = (rows.groupingSets([[*map(F.col, [*parts[:n], "characteristic"])] for n in (1, 2, 3)],
+                                *parts, "characteristic")
+              .agg(level.alias("level"), *[F.sum(m).cast(MONEY).alias(m) for m in measures]))
+    return summed.select(F.lit(from_date).alias("from_date"), F.lit(to_date).alias("to_date"), "level",
+                         *parts, "characteristic", *measures)
+
+
+def fx_revaluation(balances: DataFrame, accounts: DataFrame, rates: DataFrame, first: dt.date,
+                   last: dt.date) -> DataFrame:
+    """Foreign balances at each day's own rate, and how far the stored rouble balances are off.
+
+    An account is foreign on a day by its latest-starting version valid that day.  Without a rate
+    for that day there is nothing to revalue by, and ``rate``, ``revalued_rub`` and ``difference`` are NULL.
+    """
+    versions = (expand_days(accounts, first, last).groupBy("account_rk", "on_date")
+                .agg(F.max_by(F.struct("currency_rk", "currency_code"), START).alias("version"))
+                .select("account_rk", "on_date", "version.*").where(~is_rouble("currency_code")))
+    known = (expand_days(rates, first, last, open_end=True).groupBy("currency_rk", "on_date")
+             .agg(F.max_by("reduced_cource", START).cast(MONEY).alias("rate")))
+    rows = (balances.join(versions, ["account_rk", "on_date"])
+            .join(known, ["currency_rk", "on_date"], "left")
+            .withColumn("revalued_rub", convert(F.col("balance_out"), F.col("rate"))))
+    return rows.select("on_date", "account_rk", "balance_out", "balance_out_rub", "rate", "revalued_rub",
+                       (F.col("revalued_rub") - F.col("balance_out_rub")).cast(MONEY).alias("difference"))

@@ -115,3 +115,42 @@ def compare_extract(stored: DataFrame, extract: DataFrame, spec: TableSpec) -> D
     lost = F.bool_or((F.col("n_stored") > 0) & (F.col("n_extract") == 0)).over(Window.partitionBy("source"))
     return dates.select(F.lit(spec.name).alias("source"), "*").withColumn(
         "reload", F.when(lost, "partial").otherwise("full"))
+
+
+def extract_changes(stored: DataFrame, extract: DataFrame, spec: TableSpec) -> DataFrame:
+    """What replacing the extract's effectivity dates would change: a row per key that differs.
+
+    ``change`` is ``added``, ``removed`` or ``changed``; ``changed_columns`` names the columns whose values differ
+    within a changed key, in table order.  Stored rows of dates that the extract lacks are left alone.  A
+    key's rows are compared as sets, so repeated rows count once, and NULL equals NULL.
+
+    Rows meet in one aggregation that drops those on both sides.  Only keys that differ are looked at
+    column by column.
+    """
+    date, key = "effective_from_date", list(spec.key)
+    replaced = extract.select(date).distinct()
+    known = stored.join(replaced, stored[date].eqNullSafe(replaced[date]), "left_semi")
+
+    def side(rows: DataFrame, is_new: bool) -> DataFrame:
+        return rows.select(*spec.columns, F.lit(not is_new).alias("old"), F.lit(is_new).alias("new"))
+
+    sides = [F.bool_or("old").alias("old"), F.bool_or("new").alias("new")]
+    rows = side(known, False).unionByName(side(extract, True)).groupBy(*spec.columns).agg(*sides)
+    # a key whose sets are equal has no row on one side only
+    keys = (rows.groupBy(*key).agg(*sides, F.bool_or(F.col("old") != F.col("new")).alias("differs"))
+            .where("differs"))
+    values = [c for c in spec.columns if c not in key]
+    names = {f"_{c}": c for c in key}
+    changed = keys.where("old AND new").select(*[F.col(c).alias(n) for n, c in names.items()])
+    same_key = [F.col(n).eqNullSafe(rows[c]) for n, c in names.items()]
+    cells = F.array(*[F.struct(F.lit(i).alias("place"), F.col(c).cast("string").alias("value"))
+                      for i, c in enumerate(values)])
+    columns = (rows.join(changed, same_key, "left_semi").select(*key, "old", "new", F.inline(cells))
+               .groupBy(*key, "place", "value").agg(*sides).where("old != new")
+               .groupBy(*key).agg(F.sort_array(F.collect_set("place")).alias("places"))
+               .select(*[F.col(c).alias(n) for n, c in names.items()], F.concat_ws(",", F.transform(
+                   "places", lambda i: F.element_at(F.array(*map(F.lit, values)), i + 1))).alias("named")))
+    joined = keys.join(columns, [F.col(n).eqNullSafe(keys[c]) for n, c in names.items()], "left")
+    change = F.when(~F.col("old"), "added").when(~F.col("new"), "removed").otherwise("changed")
+    return joined.select(*key, change.alias("change"), F.when(F.col("old") & F.col("new"), F.coalesce(
+        "named", F.lit(""))).alias("changed_columns"))

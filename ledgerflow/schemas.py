@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import (BooleanType, DateType, DecimalType, DoubleType, IntegerType,
+from pyspark.sql.types import (BinaryType, BooleanType, DateType, DecimalType, DoubleType, IntegerType,
                                LongType, StringType, StructField, StructType, TimestampNTZType)
 
 MONEY = DecimalType(23, 8)
@@ -126,6 +126,30 @@ ACCOUNT_BALANCE = TableSpec(
             ("on_date", DateType())),
     key=("account_rk", "on_date"), partition_by=("on_date",), load_mode="replace_slice")
 
+# Spans of days with an unchanged balance.  A span lies in the partition of its last day's month,
+# so a further month rewrites only the spans that reach it.
+BALANCE_SPANS = TableSpec(
+    "dm", "balance_spans",
+    _struct(("account_rk", LongType()), ("from_date", DateType()), ("to_date", DateType()),
+            ("balance_out", MONEY), ("balance_out_rub", MONEY), ("last_month", DateType())),
+    key=("account_rk", "from_date"), partition_by=("last_month",), load_mode="replace_slice")
+
+LEDGER_CORRESPONDENCE = TableSpec(
+    "dm", "ledger_correspondence",
+    _struct(("debet_ledger_account", StringType()), ("credit_ledger_account", StringType()),
+            ("n_postings", LongType()), ("debet_amount_rub", MONEY), ("credit_amount_rub", MONEY)),
+    key=("debet_ledger_account", "credit_ledger_account"), load_mode="full_refresh")
+
+DAILY_COUNTERPARTIES = TableSpec(
+    "dm", "daily_counterparties",
+    _struct(("on_date", DateType()), ("account_rk", LongType()), ("counterparties", BinaryType())),
+    key=("on_date", "account_rk"), partition_by=("on_date",), load_mode="replace_slice")
+
+OVERDRAFT_ALERTS = TableSpec(
+    "dm", "overdraft_alerts",
+    _struct(("account_rk", LongType()), ("on_date", DateType()), ("balance_out", MONEY)),
+    key=("account_rk", "on_date"), load_mode="full_refresh")
+
 _F101_FIELDS = [("from_date", DateType()), ("to_date", DateType()), ("chapter", StringType()),
                 ("ledger_account", StringType()), ("characteristic", StringType())] + [
     (f"{p}{m}_{c}", MONEY) for m in ("balance_in", "turn_deb", "turn_cre", "balance_out")
@@ -222,6 +246,7 @@ FILE_STATUS = TableSpec(
     load_mode="full_refresh")
 
 ALL_TABLES = (ACCOUNTS, POSTINGS, BALANCE_SNAPSHOT, EXCHANGE_RATES, CURRENCIES, LEDGER_ACCOUNTS,
-              ACCOUNT_TURNOVER, ACCOUNT_BALANCE, F101_REPORT, F101_REPORT_COPY, CLIENT,
+              ACCOUNT_TURNOVER, ACCOUNT_BALANCE, BALANCE_SPANS, LEDGER_CORRESPONDENCE,
+              DAILY_COUNTERPARTIES, OVERDRAFT_ALERTS, F101_REPORT, F101_REPORT_COPY, CLIENT,
               DEAL_INFO, LOAN_HOLIDAYS, PRODUCTS, LOAN_HOLIDAY_INFO, PERIOD_PROFILE,
               MISSING_PERIODS, LOAD_LOG)

@@ -58,8 +58,8 @@ class TurnoverStream:
         legs = posting_legs(postings, self.first, self.last)
         return legs.groupBy("on_date", "account_rk").agg(*leg_totals())
 
-    def apply_batch(self, changed: DataFrame, _batch_id: int) -> None:
-        """Writes the changed totals and recomputes the touched days of the mart.
+    def apply_batch(self, changed: DataFrame, _batch_id: int) -> DataFrame | None:
+        """Writes the changed totals and recomputes the touched days of the mart; returns the totals.
 
         Totals are absolute, so a batch replayed after a failure rewrites the
         same rows and needs no bookkeeping by batch id.
@@ -67,7 +67,7 @@ class TurnoverStream:
         changed = self.wh.stage(changed, POSTING_DAY_TOTALS)
         days = [r[0] for r in changed.select("on_date").distinct().collect()]
         if not days:
-            return
+            return None
         slices = [{"on_date": d} for d in days]
         key = list(POSTING_DAY_TOTALS.key)
         self.wh.declare(POSTING_DAY_TOTALS)
@@ -78,6 +78,7 @@ class TurnoverStream:
         mart_days = merge_activity(totals, self.accounts, self.first, self.last, only_days=days)
         rows = turnover_from_days(mart_days, self.rates, self.first, self.last)
         self.wh.replace_partitions(ACCOUNT_TURNOVER, rows, slices)
+        return changed
 
     def run(self, source_dir: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
         """Processes every file available now, then stops; resumes from the checkpoint."""

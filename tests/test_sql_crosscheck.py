@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerflow.jobs import (checks, clients, feed_sql, files, ledger, ledger_sql, loads, loans,
-                             operators)
+from ledgerflow.jobs import (balances, checks, clients, counterparties, feed_sql, files, ledger,
+                             ledger_sql, loads, loans, operators, versions)
 from tests.compare import compare_with_sql
 
 CASES = {
@@ -77,6 +77,11 @@ CASES = {
     "missing_periods": (loans.missing_periods, loans.MISSING_PERIODS_SQL),
     "duplicate_key_report": (loans.duplicate_key_report, loans.DUPLICATE_KEY_REPORT_SQL),
     "balance_identity_check": (checks.balance_identity_check, checks.BALANCE_IDENTITY_CHECK_SQL),
+    "version_conflicts": (versions.version_conflicts, versions.VERSION_CONFLICTS_SQL),
+    "f101_subtotals": (ledger.f101_subtotals, ledger_sql.F101_SUBTOTALS_SQL),
+    "ledger_correspondence": (counterparties.ledger_correspondence, counterparties.LEDGER_CORRESPONDENCE_SQL),
+    "linked_clients": (clients.linked_clients, clients.LINKED_CLIENTS_SQL),
+    "fx_revaluation": (balances.fx_revaluation, balances.FX_REVALUATION_SQL),
 }
 
 
@@ -94,7 +99,8 @@ ODD = ["account_turnover", "account_balance",
        "window_number_in_group", "sort_multi_key", "agg_having", "join_anti_not_in", "join_semi_in",
        "loan_holiday_info", "missing_periods", "period_profile", "duplicate_key_report",
        "agg_conditional_sum", "join_posting_roles", "window_running_balance",
-       "balance_identity_check"]
+       "balance_identity_check", "version_conflicts", "f101_subtotals", "ledger_correspondence",
+       "linked_clients", "fx_revaluation"]
 
 
 @pytest.mark.parametrize("name", ODD)
