@@ -13,7 +13,7 @@ from ledgerflow.llm.lines import without_repeated_lines
 from ledgerflow.llm.mixing import mixture_report
 from ledgerflow.llm.near_duplicates import near_duplicates
 from ledgerflow.llm.nearest import top_k, whole_numbers
-from ledgerflow.llm.pieces import encode_pieces, with_decoded_digest
+from ledgerflow.llm.pieces import encode_pieces
 from ledgerflow.llm.pii import find_personal_data
 from ledgerflow.llm.posting_lists import nearest
 from ledgerflow.llm.quality import quality_rules
@@ -54,7 +54,7 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     The folder of the model file comes from the environment variable ``TOKENIZER_DIR``.
     """
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return with_decoded_digest(encode_pieces(read_table(spark, data_dir, "documents"), model), model)
+    return encode_pieces(read_table(spark, data_dir, "documents"), model, digest=True)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

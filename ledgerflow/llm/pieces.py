@@ -5,8 +5,8 @@ may be skipped.  A hash of the seed, the document, its copy, the word's position
 decides, so each occurrence of a word has draws of its own that are the same in every run.  All
 segmentations decode to the same text.
 
-The ids depend only on the word and the turns that are skipped.  So a task remembers them by both,
-and encodes an occurrence only if no earlier one skipped the same turns of the same word.
+A task remembers how words are encoded without a skipped merge, and encodes by themselves only the
+occurrences that skip one.  Ids stay in flat arrays, a group of texts at a time.
 """
 
 from __future__ import annotations
@@ -24,13 +24,15 @@ import pyarrow as pa
 import xxhash
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
 SPACE = "▁"
 # no piece has a space behind a letter, so merges never cross from one chunk to the next
-# in the text itself, the sign for a space is no symbol but bytes
-_CHUNK = re.compile(f"{SPACE}| *[^ {SPACE}]+| +")
-_MEMORY = 800_000  # encoded words that a task remembers, with and without skipped merges
-_GROUP = 4_000_000  # characters whose new words are encoded together
+# in the text itself, the sign for a space is no symbol but bytes; nor does a piece join two lines
+_CHUNK = re.compile(f"{SPACE}|\n| *[^ {SPACE}\n]+| +")
+_MEMORY = 32_000_000  # bytes of encoded words that a task remembers
+_GROUP = 1_000_000  # characters that are encoded together
+_SLOTS = 2 ** 20
 _ROWS, _LONGEST = 8192, 32  # words merged side by side, and the longest of them
 
 
@@ -42,21 +44,23 @@ def _drawn[T: (int, np.ndarray)](start: T, turn: int) -> T:
     return x ^ x >> 15
 
 
-def _skipped_turns(starts: np.ndarray, merges: np.ndarray, limit: int) -> np.ndarray:
-    """The turns that each occurrence skips, as bits; a number of its own if they don't fit.
+def _any_skipped(starts: np.ndarray, merges: np.ndarray, limit: int) -> np.ndarray:
+    """Whether each occurrence skips one of its first ``merges`` turns, which are all if it doesn't."""
+    skips, rows = np.zeros(len(starts), bool), np.flatnonzero(merges)
+    turn = 0
+    while len(rows):
+        drawn = _drawn(starts[rows], turn) < limit
+        skips[rows[drawn]] = True
+        turn += 1
+        rows = rows[~drawn]
+        rows = rows[merges[rows] > turn]
+    return skips
 
-    An occurrence has turns until ``merges`` of them are not skipped.
-    """
-    turns, rows, left = np.zeros(len(starts), np.uint64), np.flatnonzero(merges > 0), merges.copy()
-    for turn in range(63):
-        skips = _drawn(starts[rows], turn) < limit
-        turns[rows[skips]] |= np.uint64(1 << turn)
-        left[rows[~skips]] -= 1
-        rows = rows[left[rows] > 0]
-        if not len(rows):
-            break
-    turns[rows] = starts[rows] | np.uint64(1 << 63)
-    return turns
+
+def _cut(source: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The stretches of ``source`` of these starts and sizes, one after the other."""
+    before = np.cumsum(sizes) - sizes
+    return source[np.repeat(starts - before, sizes) + np.arange(sizes.sum())]
 
 
 class PieceModel:
@@ -74,57 +78,101 @@ class PieceModel:
             raise ValueError("the model has no byte pieces, so it can't encode every text")
         if any(SPACE in p.lstrip(SPACE) for p in self.score):
             raise ValueError("a piece joins two words")
+        if any("\n" in p for p in self.score if len(p) > 1):
+            raise ValueError("a piece joins two lines")
         self._bytes = [p.replace(SPACE, " ").encode() for p in self.pieces]
         for byte, i in enumerate(self.byte_ids):
             self._bytes[i] = bytes([byte])
+        self._byte_text = np.frombuffer(b"".join(self._bytes), np.uint8)
+        self._byte_ends = np.cumsum([*map(len, self._bytes)])
+        self._byte_starts = self._byte_ends - [*map(len, self._bytes)]
         # the same merges as arrays: two pieces side by side and the one that they make
         self._none = len(self.pieces)  # stands where no symbol is
-        self._price = np.array([-self.score.get(p, (0.0,))[0] for p in self.pieces] + [np.inf])
-        made = sorted((self._pair(self.score[p[:i]][1], self.score[p[i:]][1]), at)
-                      for p, (_, at) in self.score.items() for i in range(1, len(p))
-                      if p[:i] in self.score and p[i:] in self.score)
-        self._pairs, self._made = np.array(made or [(-1, self._none)], np.int64).T.copy()
-        single = sorted((ord(p), at) for p, (_, at) in self.score.items() if len(p) == 1)
-        self._letters, self._letter_ids = np.array(single or [(-1, self._none)], np.int64).T.copy()
+        self._price = np.array([-self.score.get(p, (0.0,))[0] for p in self.pieces] + [np.inf], np.float32)
+        made = {self._pair(self.score[p[:i]][1], self.score[p[i:]][1]): at
+                for p, (_, at) in self.score.items() for i in range(1, len(p))
+                if p[:i] in self.score and p[i:] in self.score}
+        self._pairs, self._made = self._table(made)
+        self._letters = np.full(0x110000, self._none, np.int32)
+        for p, (_, at) in self.score.items():
+            if len(p) == 1:
+                self._letters[ord(p)] = at
+
+    def _table(self, made: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs and what they make, each at its slot or the next free one behind it."""
+        pairs = np.full(_SLOTS + len(made), -1, np.int64)
+        results = np.full(len(pairs), self._none, np.int32)
+        for pair, at in made.items():
+            slot = self._slot(pair)
+            while pairs[slot] >= 0:
+                slot += 1
+            pairs[slot], results[slot] = pair, at
+        return pairs, results
+
+    @staticmethod
+    def _slot[T: (int, np.ndarray)](pair: T) -> T:
+        return (pair * 0x9E3779B1 >> 12) % _SLOTS
+
+    def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The pieces that the pairs make, if any."""
+        pairs = self._pair(left.astype(np.int64), right)
+        slots = self._slot(pairs)
+        there = self._pairs[slots]
+        results = np.where(there == pairs, self._made[slots], self._none)
+        open_ = np.nonzero((there != pairs) & (there >= 0))
+        while len(open_[0]):
+            slots[open_] += 1
+            there = self._pairs[slots[open_]]
+            hit = there == pairs[open_]
+            results[tuple(i[hit] for i in open_)] = self._made[slots[open_][hit]]
+            open_ = tuple(i[~hit & (there >= 0)] for i in open_)
+        return results
 
     def _pair[T: (int, np.ndarray)](self, left: T, right: T) -> T:
         return left * (self._none + 1) + right
 
     def encode_chunks(self, chunks: Sequence[str], limit: int = 0, starts: np.ndarray | None = None
-                      ) -> Iterator[tuple[int, Sequence[int]]]:
-        """The number of every chunk with the ids that :meth:`encode_chunk` gives, in any order.
+                      ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids that :meth:`encode_chunk` gives for each chunk, as one array; their numbers; merges.
 
         Short words go through their agendas side by side, as rows of one array.
         """
-        if starts is None:
-            starts = np.zeros(len(chunks), np.uint64)
-        short = []
-        for i, chunk in enumerate(chunks):
-            if len(chunk) > _LONGEST or chunk == SPACE:
-                yield i, self.encode_chunk(chunk, limit, int(starts[i]))
-            else:
-                short.append(i)
-        short.sort(key=lambda i: len(chunks[i]))
+        n = len(chunks)
+        starts = np.zeros(n, np.uint64) if starts is None else starts
+        lengths = np.fromiter(map(len, chunks), np.int64, n)
+        sizes, places, merges = np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros(n, np.int64)
+        found, held = [], 0
+        apart = lengths > _LONGEST
+        if SPACE in chunks:
+            apart |= np.array([c == SPACE for c in chunks])
+        alone, short = [*np.flatnonzero(apart)], np.flatnonzero(~apart)
+        short = short[np.argsort(lengths[short], kind="stable")]
         for at in range(0, len(short), _ROWS):
-            numbers = np.array(short[at:at + _ROWS])
-            rows = [chunks[i] for i in numbers]
-            symbols = self._symbols(rows)
-            known = (symbols != self._none).sum(axis=1) == [len(c) for c in rows]
-            for i in numbers[~known].tolist():  # letters without a piece become bytes
-                yield i, self.encode_chunk(chunks[i], limit, int(starts[i]))
-            symbols = self._merged(symbols[known], limit, starts[numbers[known]])
+            numbers = short[at:at + _ROWS]
+            symbols = self._symbols([chunks[i] for i in numbers.tolist()], lengths[numbers])
+            known = (symbols != self._none).sum(axis=1) == lengths[numbers]
+            alone += [*numbers[~known]]  # letters without a piece become bytes
+            numbers = numbers[known]
+            symbols = self._merged(symbols[known], limit, starts[numbers])
             left = symbols != self._none
-            ids, ends = tuple(symbols[left].tolist()), left.sum(axis=1).cumsum().tolist()
-            yield from zip(numbers[known].tolist(), [ids[a:b] for a, b in pairwise([0, *ends])], strict=True)
-
-    def _symbols(self, rows: list[str]) -> np.ndarray:
+            sizes[numbers] = own = left.sum(axis=1)
+            merges[numbers] = lengths[numbers] - own
+            places[numbers] = held + np.cumsum(own) - own
+            found.append(symbols[left].astype(np.int32))
+            held += len(found[-1])
+        for i in alone:
+            ids, merges[i] = self.encode_chunk(chunks[i], limit, int(starts[i]))
+            sizes[i], places[i] = len(ids), held
+            found.append(np.array(ids, np.int32))
+            held += len(ids)
+        return _cut(np.concatenate([*found, np.empty(0, np.int32)]), places, sizes), sizes, merges
+
+    def _symbols(self, rows: list[str], lengths: np.ndarray) -> np.ndarray:
         """One row of letter ids for each chunk; at least the last column is empty."""
-        width = len(rows[-1]) + 1
-        text = "".join([r.replace(" ", SPACE).ljust(width, "\0") for r in rows])
-        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-        at = np.searchsorted(self._letters, codes).clip(max=len(self._letters) - 1)
-        found = np.where(self._letters[at] == codes, self._letter_ids[at], self._none)
-        return found.reshape(len(rows), width)
+        codes = np.frombuffer("".join(rows).replace(" ", SPACE).encode("utf-32-le", "surrogatepass"), np.uint32)
+        symbols = np.full((len(rows), lengths.max() + 1), self._none, np.int32)
+        symbols[np.arange(symbols.shape[1]) < lengths[:, None]] = self._letters[codes]
+        return symbols
 
     def _merged(self, symbols: np.ndarray, limit: int, starts: np.ndarray) -> np.ndarray:
         """Merges each row's best pair, leftmost first, until no row has a pair left."""
@@ -132,13 +180,8 @@ class PieceModel:
         after = np.tile(np.arange(1, width + 1) % width, (n, 1))
         before = np.tile(np.arange(-1, width - 1), (n, 1))
 
-        def proposed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            pairs = self._pair(left, right)
-            at = np.searchsorted(self._pairs, pairs).clip(max=len(self._pairs) - 1)
-            return np.where(self._pairs[at] == pairs, self._made[at], self._none)
-
         merges = np.full_like(symbols, self._none)
-        merges[:, :-1] = proposed(symbols[:, :-1], symbols[:, 1:])
+        merges[:, :-1] = self._joined(symbols[:, :-1], symbols[:, 1:])
         prices = self._price[merges]
         waiting, turn = np.arange(n), 0
         while len(waiting):
@@ -160,14 +203,17 @@ class PieceModel:
             after[rows, left], before[rows, following] = following, left
             # the empty last column stands before the first symbol and behind the last
             for one, other in ((left, following), (previous, left)):
-                new = proposed(symbols[rows, one], symbols[rows, other])
+                new = self._joined(symbols[rows, one], symbols[rows, other])
                 merges[rows, one], prices[rows, one] = new, self._price[new]
         return symbols
 
-    def encode_chunk(self, chunk: str, limit: int = 0, start: int = 0) -> tuple[int, ...]:
-        """Ids of one word with the spaces before it; a merge is skipped if its draw is under ``limit``."""
+    def encode_chunk(self, chunk: str, limit: int = 0, start: int = 0) -> tuple[list[int], int]:
+        """Ids of one word with the spaces before it, and how many merges made them.
+
+        A merge is skipped if its draw is under ``limit``.
+        """
         if chunk == SPACE:
-            return tuple(self.byte_ids[b] for b in SPACE.encode())
+            return [self.byte_ids[b] for b in SPACE.encode()], 0
         symbols = [*chunk.replace(" ", SPACE)]
         n, known, turn = len(symbols), self.score.get, 0
         after, before = [*range(1, n + 1)], [*range(-1, n - 1)]
@@ -204,69 +250,91 @@ class PieceModel:
                 ids.append(found[1])
             else:
                 ids += [self.byte_ids[b] for b in symbol.encode("utf-8", "surrogatepass")]
-        return tuple(ids)
+        return ids, n - sum(map(bool, symbols))
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of the ids: spaces for their sign, and bytes joined to characters."""
         return b"".join(map(self._bytes.__getitem__, ids)).decode("utf-8", "surrogatepass")
 
+    def decoded(self, ids: np.ndarray, sizes: np.ndarray) -> Iterator[bytes]:
+        """The UTF-8 text of every stretch of ``ids``."""
+        lengths = self._byte_ends - self._byte_starts
+        text = _cut(self._byte_text, self._byte_starts[ids], lengths[ids]).tobytes()
+        ends = np.concatenate([[0], np.cumsum(lengths[ids])])[np.concatenate([[0], np.cumsum(sizes)])]
+        for start, end in pairwise(ends.tolist()):
+            yield text[start:end]
+
+
+class _Words(dict):
+    """Numbers the words in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        number = self[word] = len(self)
+        return number
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[str] = []
+
 
 class Encoder:
     """Encodes whole texts; the same text, document and copy give the same ids in every run."""
 
     def __init__(self, model: PieceModel, dropout: float, seed: int):
         self._model, self._limit, self._seed = model, int(dropout * 2 ** 32), seed
-        self._encoded: dict[str, Sequence[int]] = {}
-        self._varied: dict[tuple[str, int], Sequence[int]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words = _Words()
+        self._ids = np.empty(0, np.int32)
+        self._starts = self._sizes = self._merges = np.empty(0, np.int64)
 
-    def encode(self, text: str, doc_id: int = 0, copy: int = 1) -> Sequence[int]:
+    def encode(self, text: str, doc_id: int = 0, copy: int = 1) -> list[int]:
         """Ids of ``text``.  A space is set before it, as the model expects; decoding gives it back."""
-        return next(self.encode_all([(text, doc_id, copy)]))
+        return next(self.encode_all([(text, doc_id, copy)]))[0].tolist()
+
+    def encode_all(self, texts: Iterable[tuple[str, int | None, int | None]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids of all texts, given with their document and copy, and the number of ids of each.
 
-    def encode_all(self, texts: Iterable[tuple[str, int | None, int | None]]) -> Iterator[Sequence[int]]:
-        """Ids of every text, given with its document and copy; words of many are encoded together."""
+        They come a group of texts at a time.
+        """
         group, size = [], 0
         for text, doc_id, copy in texts:
             group.append((_CHUNK.findall(" " + text) if text else [],
                           xxhash.xxh32_intdigest(f"{self._seed} {doc_id} {copy}")))
             size += len(text)
             if size > _GROUP:
-                yield from self._encode_group(group)
+                yield self._encode_group(group)
                 group, size = [], 0
-        yield from self._encode_group(group)
-
-    def _checked(self, chunk: str, ids: Sequence[int]) -> Sequence[int]:
-        if self._model.decode(ids) != chunk:
-            raise ValueError(f"{chunk!r} does not decode to itself")
-        return ids
-
-    def _encode_group(self, group: list[tuple[list[str], int]]) -> Iterator[Sequence[int]]:
-        if len(self._encoded) + len(self._varied) > _MEMORY:
-            self._encoded.clear()
-            self._varied.clear()
-        chunks = [*chain.from_iterable(own for own, _ in group)]
-        new = [*(set(chunks) - self._encoded.keys())]
-        for i, found in self._model.encode_chunks(new):
-            self._encoded[new[i]] = self._checked(new[i], found)
-        ids = [*map(self._encoded.__getitem__, chunks)]
-        if self._limit and chunks:
-            starts = np.concatenate([key + np.arange(len(own), dtype=np.uint64) * 0x9E3779B1
-                                     for own, key in group])
-            # a word of n letters has at most n - 1 merges
-            merges = np.fromiter(map(len, chunks), np.int64, len(chunks)) - 1
-            turns = _skipped_turns(starts, merges, self._limit)
-            rows = np.flatnonzero(turns).tolist()
-            keys = [*zip(map(chunks.__getitem__, rows), turns[rows].tolist(), strict=True)]
-            first = {key: row for key, row in zip(keys, rows, strict=True) if key not in self._varied}
-            new_keys, new = [*first], [chunk for chunk, _ in first]
-            for i, found in self._model.encode_chunks(new, self._limit, starts[np.array([*first.values()], np.int64)]):
-                self._varied[new_keys[i]] = self._checked(new[i], found)
-            for row, key in zip(rows, keys, strict=True):
-                ids[row] = self._varied[key]
-        end = 0
-        for own, _ in group:
-            end += len(own)
-            yield [*chain.from_iterable(ids[end - len(own):end])]
+        if group:
+            yield self._encode_group(group)
+
+    def _learn(self) -> None:
+        """Encodes the words that were not met before, without dropout."""
+        ids, sizes, merges = self._model.encode_chunks(self._words.new)
+        self._words.new = []
+        self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(sizes) - sizes])
+        self._ids = np.concatenate([self._ids, ids])
+        self._sizes, self._merges = np.concatenate([self._sizes, sizes]), np.concatenate([self._merges, merges])
+
+    def _encode_group(self, group: list[tuple[list[str], int]]) -> tuple[np.ndarray, np.ndarray]:
+        if 200 * len(self._words) + self._ids.nbytes > _MEMORY:
+            self._forget()
+        counts = np.array([len(own) for own, _ in group])
+        words = np.fromiter(map(self._words.__getitem__, chain.from_iterable(own for own, _ in group)),
+                            np.int64, counts.sum())
+        self._learn()
+        ids, starts, sizes = self._ids, self._starts[words], self._sizes[words]
+        if self._limit:
+            keys = np.concatenate([key + np.arange(len(own), dtype=np.uint64) * 0x9E3779B1 for own, key in group])
+            rows = np.flatnonzero(_any_skipped(keys, self._merges[words], self._limit))
+            chunks = [*chain.from_iterable(own for own, _ in group)]
+            varied, sizes[rows], _ = self._model.encode_chunks([chunks[i] for i in rows.tolist()], self._limit, keys[rows])
+            starts[rows] = len(ids) + np.cumsum(sizes[rows]) - sizes[rows]
+            ids = np.concatenate([ids, varied])
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(counts)]
+        return _cut(ids, starts, sizes), np.diff(ends, prepend=0)
 
 
 @lru_cache(maxsize=2)
@@ -285,31 +353,38 @@ def _local(path: str) -> str:
     return path if os.path.exists(path) else SparkFiles.get(os.path.basename(path))
 
 
-def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 1) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 1,
+                  digest: bool = False) -> DataFrame:
     """Encodes every text: ``doc_id``, ``ids`` and ``n_pieces``; one row per input row.
 
     ``model_path`` is a SentencePiece BPE model with byte pieces, which Spark sends to all
     executors.  A NULL or empty text has no ids.  Rows that repeat a document get segmentations of
-    their own if a column ``copy`` numbers them.  Other columns of ``docs`` are ignored.
+    their own if a whole-number column ``copy`` numbers them.  Other columns of ``docs`` are ignored.
+    ``digest`` adds ``text_sha256``, the digest of the text that the ids decode to.
     """
     docs.sparkSession.sparkContext.addFile(model_path)
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(_local(model_path), dropout, seed)
+        encoder, model = _encoder(_local(model_path), dropout, seed), _model(_local(model_path))
         for batch in batches:
-            doc_ids = batch.column("doc_id")
+            doc_ids, done = batch.column("doc_id"), 0
             texts = ((text.as_py() or "", doc_id.as_py(), copy.as_py()) for text, doc_id, copy in zip(
                 batch.column("text"), doc_ids, batch.column("copy"), strict=True))
-            arrays = [np.array(ids, np.int32) for ids in encoder.encode_all(texts)]
-            sizes = np.array([len(a) for a in arrays], np.int64)
-            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(ends, np.concatenate([*arrays, np.empty(0, np.int32)]))
-            yield pa.RecordBatch.from_arrays([doc_ids, ids, pa.array(sizes)],
-                                             names=["doc_id", "ids", "n_pieces"])
-
-    copy = "CAST(copy AS INT) AS copy" if "copy" in docs.columns else "1 AS copy"
-    rows = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text", copy)
-    return rows.mapInArrow(encoded, "doc_id bigint, ids array<int>, n_pieces bigint")
+            for ids, sizes in encoder.encode_all(texts):
+                ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+                columns = {"doc_id": doc_ids.slice(done, len(sizes)), "ids": pa.ListArray.from_arrays(ends, ids),
+                           "n_pieces": pa.array(sizes)}
+                if digest:
+                    columns["text_sha256"] = pa.array(
+                        [hashlib.sha256(text[1:]).hexdigest() for text in model.decoded(ids, sizes)], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
+                done += len(sizes)
+
+    numbered = "copy" in docs.columns and isinstance(docs.schema["copy"].dataType, IntegralType)
+    rows = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text",
+                           f"CAST({'copy' if numbered else '1'} AS BIGINT) AS copy")
+    return rows.mapInArrow(encoded, "doc_id bigint, ids array<int>, n_pieces bigint"
+                           + ", text_sha256 string" * digest)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -324,20 +399,3 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
                                              names=["doc_id", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id bigint, text string")
-
-
-def with_decoded_digest(encoded: DataFrame, model_path: str) -> DataFrame:
-    """``encoded`` with ``text_sha256``, the digest of the text that its ids decode to."""
-    encoded.sparkSession.sparkContext.addFile(model_path)
-
-    def digested(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _model(_local(model_path))
-        for batch in batches:
-            texts = (model.decode(ids.values.to_pylist() if ids.is_valid else ())[1:]
-                     for ids in batch.column("ids"))
-            digests = [hashlib.sha256(t.encode()).hexdigest() for t in texts]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(digests, pa.string())],
-                                             names=[*batch.schema.names, "text_sha256"])
-
-    return encoded.select("doc_id", "ids", "n_pieces").mapInArrow(
-        digested, "doc_id bigint, ids array<int>, n_pieces bigint, text_sha256 string")
