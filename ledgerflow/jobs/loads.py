@@ -108,7 +108,7 @@ def load_table_files(warehouse: Warehouse, spec: TableSpec, paths: list[str], se
     :func:`~ledgerflow.sources.csv_files.read_extract_lines` for the files' form.
     """
     lines = read_extract_lines(warehouse.spark, paths, spec.columns, sep, charset)
-    return load_table_extract(warehouse, spec, lines, ("block", "seq"))
+    return load_table_extract(warehouse, spec, lines, ("part", "block", "seq"))
 
 
 def load_product_files(warehouse: Warehouse, paths: list[str], sep: str = ",") -> DataFrame:

@@ -22,7 +22,7 @@ def file_status(checked: DataFrame, order: tuple[str, ...] = ("line_no",)) -> Da
     """Per extract file: status, line count and error text, which names the first invalid line."""
     v = file_verdicts(checked, order)
     failed = ~F.col("file_valid")
-    first = F.concat_ws(", ", *[F.format_string(f"{c} %d", F.col(f"first_invalid.{c}")) for c in order])
+    first = F.concat_ws(", ", *[F.format_string(f"{c} %s", F.col(f"first_invalid.{c}")) for c in order])
     return v.select(
         F.col("file_name").alias("source_file"),
         F.when(failed, F.lit("FAILED")).otherwise(F.lit("SUCCESS")).alias("status"),

@@ -35,16 +35,14 @@ def build_session(master: str | None = None, app_name: str = "ledgerflow",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Set from the warehouse folder only when the session has none.
+    If the session names none, it is the context's checkpoint folder, which is then set below the
+    warehouse folder.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not current:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        current = warehouse.rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", current)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(current)
-    return current.rstrip("/")
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(named or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:

@@ -9,6 +9,9 @@ valid UTF-8 or holds the one byte cp1251 leaves undefined (0x98).  Files
 are then read in groups sharing a charset and header, with Spark's CSV
 reader, and unioned by name.  Values stay text; an empty field is NULL.
 
+A large extract may come in parts: files in a folder named ``file_name=<its name>``, each with the
+header, their names in the order of the lines.
+
 Writing renders every value as text first (dates ``yyyy-MM-dd``, money as
 plain decimals), quotes a field only when it holds the separator, a quote or
 a line break, and can start the file with a UTF-8 byte-order mark.
@@ -16,10 +19,11 @@ a line break, and can start the file with a UTF-8 byte-order mark.
 
 from __future__ import annotations
 
+import re
 import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, DoubleType, StringType, StructField, StructType
 
@@ -31,12 +35,25 @@ CP1251 = "windows-1251"
 LATIN1 = "ISO-8859-1"
 
 
+def _decoded_url(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _places() -> tuple[Column, Column, Column]:
+    """A line's extract, the file that it is in, and the file's path."""
+    path = _decoded_url(F.col("_metadata.file_path"))
+    own = F.regexp_extract(path, "([^/]+)$", 1)
+    # in a folder's name, Spark writes some characters as their codes
+    folder = _decoded_url(F.regexp_extract(path, "/file_name=([^/]+)/[^/]+$", 1))
+    return F.coalesce(F.nullif(folder, F.lit("")), own), own, path
+
+
 def file_profiles(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Per file: path, name, first line, the charset that decodes it, and ``quoted_breaks``:
-    whether quotes are open at the end of some line, so that fields hold line breaks."""
-    lines = (spark.read.text(paths)
-             .select("value", F.col("_metadata.file_path").alias("file_path"),
-                     F.col("_metadata.file_name").alias("file_name"),
+    """Per file: path, its extract's name, first line, the charset that decodes it, and
+    ``quoted_breaks``: whether quotes are open at the end of some line, so that fields hold line breaks."""
+    name, _, path = _places()
+    lines = (_files(spark).text(paths)
+             .select("value", path.alias("file_path"), name.alias("file_name"),
                      F.col("_metadata.file_block_start").alias("block"),
                      F.monotonically_increasing_id().alias("seq")))
     raw_hex = F.hex(F.col("value").cast("binary"))
@@ -53,11 +70,21 @@ def file_profiles(spark: SparkSession, paths: list[str]) -> DataFrame:
                            charset.alias("charset"))
 
 
+def _files(spark: SparkSession) -> DataFrameReader:
+    """Reads folders below the given ones too, without making columns of their names."""
+    return spark.read.option("recursiveFileLookup", True)
+
+
 def _header_names(first_line: bytes, charset: str, sep: str) -> tuple[str, ...]:
     text = first_line.decode(charset).lstrip(BOM).rstrip("\r\n")
     return tuple(name.strip().strip('"').lower() for name in text.split(sep))
 
 
+def _escaped(path: str) -> str:
+    """A path in which no character stands for others."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def _decoded(field: Column, charset: str) -> Column:
     """Text of a single-byte charset that was read as latin1, where every byte is a character."""
     if charset in (UTF8, LATIN1):
@@ -70,8 +97,8 @@ def read_extract_lines(spark: SparkSession, paths: list[str], columns: list[str]
                        charset: str | None = None) -> DataFrame:
     """Extract lines as text columns bound by lower-cased header name, with their places.
 
-    Returns ``file_name``, ``delivered`` (the columns that the file has), ``block`` and ``seq``
-    (which order the lines of a file) and ``columns`` (absent ones NULL).  ``charset`` names the
+    Returns ``file_name``, ``delivered`` (the columns that the file has), ``part``, ``block`` and ``seq``
+    (which order the lines of an extract) and ``columns`` (absent ones NULL).  ``charset`` names the
     files' charset, UTF-8 or any single-byte one; without it each file is decoded with the
     first that reads it.  Only files whose fields hold line breaks are read as a whole.
     """
@@ -83,19 +110,19 @@ def read_extract_lines(spark: SparkSession, paths: list[str], columns: list[str]
         used = charset or row["charset"]
         header = _header_names(bytes(row["first_line"]), used, sep)
         groups.setdefault((used, header, row["quoted_breaks"]), []).append(row["file_path"])
-    parts = []
+    parts, (name, part, _) = [], _places()
     for (used, header, quoted_breaks), files in groups.items():
         unknown = [h for h in header if h not in columns]
         if unknown:
             raise ValueError(f"unknown columns {unknown} in {files[0]}")
-        df = (spark.read.schema(StructType([StructField(h, StringType()) for h in header]))
+        df = (_files(spark).schema(StructType([StructField(h, StringType()) for h in header]))
               .option("header", True).option("enforceSchema", True)
               .option("sep", sep).option("quote", '"').option("escape", '"')
               .option("encoding", UTF8 if used == UTF8 else LATIN1)
               .option("multiLine", quoted_breaks).option("mode", "FAILFAST")
-              .csv(files))
+              .csv([_escaped(f) for f in files]))
         parts.append(df.select(
-            F.col("_metadata.file_name").alias("file_name"),
+            name.alias("file_name"), part.alias("part"),
             F.array(*[F.lit(h) for h in header]).alias("delivered"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("seq"),

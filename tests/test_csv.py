@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from ledgerflow.schemas import ACCOUNTS, F101_REPORT
 from ledgerflow.sources.csv_files import (file_profiles, read_csv_fields, read_extract_files,
-                                          read_typed_csv, write_csv)
+                                          read_extract_lines, read_typed_csv, write_csv)
 from tests.builders import D
 
 # Made-up extract lines with Cyrillic characteristics and padded fields.
@@ -37,6 +37,20 @@ def test_charsets_are_detected_per_file(spark, scratch):
     assert all(sorted(v) == expected for v in by_file.values()) and len(by_file) == 3
 
 
+def test_any_file_name_and_extracts_in_parts(spark, scratch):
+    names = ["my file.csv", "a%20b.csv", "a+b [1]*.csv", "счета.csv"]
+    for name in names:
+        _write(os.path.join(scratch, name), ACCOUNTS.columns, LINES, "utf-8")
+    folder = os.path.join(scratch, "file_name=big%3A1.csv")
+    os.mkdir(folder)
+    for part, line in enumerate(LINES):
+        _write(os.path.join(folder, f"part-{part}.csv"), ACCOUNTS.columns, [line], "utf-8")
+    rows = read_extract_lines(spark, [scratch], ACCOUNTS.columns, sep=";").collect()
+    got = {name: [r["account_rk"] for r in sorted(rows, key=lambda r: (r["part"], r["block"], r["seq"]))
+                  if r["file_name"] == name] for name in {r["file_name"] for r in rows}}
+    assert got == {name: ["1", "2"] for name in [*names, "big:1.csv"]}
+
+
 def test_headers_bind_by_lower_cased_name(spark, scratch):
     order = list(reversed(ACCOUNTS.columns))
     _write(os.path.join(scratch, "x.csv"), [c.upper() for c in order],
