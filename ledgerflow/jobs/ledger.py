@@ -226,6 +226,23 @@ class LedgerClose:
         return self.wh.read(F101_REPORT)
 
 
+def close_month(spark: SparkSession, data_dir: str, warehouse: Warehouse, report_date: dt.date) -> DataFrame:
+    """Closes the month before ``report_date`` in a lasting warehouse; returns its Form 101.
+
+    Balances carry on from the stored ones of the day before the month.  If there are none, they start
+    from that day's balance snapshot.
+    """
+    first, last = L.period_of(report_date)
+    before = first - dt.timedelta(days=1)
+    close = LedgerClose(spark, data_dir, warehouse, before, first, last, report_date)
+    if not warehouse.exists(ACCOUNT_BALANCE) or before not in warehouse.stored_days(ACCOUNT_BALANCE):
+        close.seed()
+    close.turnover()
+    close.balances()
+    close.report()
+    return warehouse.read(F101_REPORT).where(F.col("from_date") == F.lit(first))
+
+
 def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed, daily turnover, daily balances and Form 101 for January 2018."""
     close = LedgerClose(spark, data_dir, _warehouse(spark, "month-end-close"))

@@ -1,10 +1,7 @@
 """Cross-check SQL for the ledger marts, in the style of the legacy warehouse SQL.
 
 These statements compute the same results as :mod:`ledgerflow.jobs.ledger`
-by another route: range joins instead of day expansion, one step per
-calendar day for balances (31 chained steps instead of window sums), and
-real row products for the as-written results instead of counted
-multipliers.  They run on DuckDB over the source tables registered under
+by another route: range joins instead of day expansion, for instance.  They run on DuckDB over the source tables registered under
 their names, and the test suite compares them with the Spark jobs.
 
 A double becomes money by rounding its shortest decimal text half away from

@@ -101,13 +101,13 @@ def load_table_extract(warehouse: Warehouse, spec: TableSpec, feed: DataFrame,
 
 
 def load_table_files(warehouse: Warehouse, spec: TableSpec, paths: list[str], sep: str = ";",
-                     charset: str | None = None) -> DataFrame:
+                     charset: str | None = None, missing: tuple[str, ...] = ()) -> DataFrame:
     """Loads one detail table from CSV files and returns the per-file status.
 
     See :func:`load_table_extract` for the rules and
     :func:`~ledgerflow.sources.csv_files.read_extract_lines` for the files' form.
     """
-    lines = read_extract_lines(warehouse.spark, paths, spec.columns, sep, charset)
+    lines = read_extract_lines(warehouse.spark, paths, spec.columns, sep, charset, missing)
     return load_table_extract(warehouse, spec, lines, ("part", "block", "seq"))
 
 

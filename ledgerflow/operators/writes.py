@@ -64,6 +64,10 @@ class Warehouse:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(conf).exists(p)
 
+    def _make_folder(self, path: str) -> None:
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+
     def exists(self, spec: TableSpec) -> bool:
         return self._exists(self.path(spec))
 
@@ -182,7 +186,8 @@ class Warehouse:
 
         The rows are staged first: an overwrite clears the target before
         writing, so a failure while computing ``df`` (or ``df`` reading the
-        target itself) must not reach it.
+        target itself) must not reach it.  If the overwrite itself is cut off, the
+        staged rows are still below ``_staging``, and the same call repairs the table.
         """
         staged = self.stage(df, spec)
         own = self.last_stage
@@ -224,7 +229,11 @@ class Warehouse:
             if tuple(s[c] for c in cols) in present:
                 continue
             sub = "/".join(f"{c}={_partition_text(s[c])}" for c in cols)
-            empty.write.mode("overwrite").parquet(f"{self.path(spec)}/{sub}")
+            path = f"{self.path(spec)}/{sub}"
+            if self._exists(path):
+                empty.write.mode("overwrite").parquet(path)
+            else:  # nothing to clear, so no Spark job
+                self._make_folder(path)
         self._drop_own_stage(own)
         return int(metrics["rows"])
 
@@ -259,13 +268,11 @@ class Warehouse:
         extra = [c for c in order if c not in spec.columns]
         incoming = last_per_key(df.select(spec.columns + extra), key, order).select(spec.columns)
         staged = self.stage(incoming, spec)
-        # the incoming keys are usually few: broadcast them so the stored
-        # table is filtered in place instead of shuffled
         own = self.last_stage
         if spec.buckets:
             self._merge_buckets(spec, staged)
         else:
-            keys = (staged.select(*key))
+            keys = staged.select(*key)
             kept = self.read(spec).join(keys, key, "left_anti")
             self.full_refresh(spec, kept.unionByName(staged))
         self._drop_own_stage(own)
@@ -303,7 +310,7 @@ class Warehouse:
             return
         stored = (self.spark.read.schema(self._stored_schema(spec)).parquet(self.path(spec))
                   .where(F.col(BUCKET).isin(touched)))
-        kept = stored.join((keys), key + [BUCKET], "left_anti")
+        kept = stored.join(keys, key + [BUCKET], "left_anti")
         # staged first: the overwrite replaces the very folders ``kept`` reads
         merged = self.stage(kept.select(spec.columns).unionByName(staged), spec)
         own = self.last_stage

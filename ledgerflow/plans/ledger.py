@@ -8,8 +8,7 @@ side of a large share of postings reaches the shuffle as a handful of rows.
 Balances then run as window sums per account (see ``operators.running``);
 there is no day-by-day loop.
 
-Rates and the chart of accounts are fixed-size dictionaries; they are
-broadcast after a size check.  Money is ``decimal(23,8)`` throughout.
+Rates and the chart of accounts are fixed-size dictionaries.  Money is ``decimal(23,8)`` throughout.
 """
 
 from __future__ import annotations

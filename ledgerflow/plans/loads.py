@@ -46,7 +46,7 @@ def upsert_accounts(accounts: DataFrame, incoming: DataFrame) -> DataFrame:
     key = list(ACCOUNTS.key)
     latest = last_per_key(incoming.select(*ACCOUNTS.columns, *ORDER), key, ORDER)
     latest = latest.select(ACCOUNTS.columns)
-    keys = (latest.select(*key))
+    keys = latest.select(*key)
     kept = accounts.select(ACCOUNTS.columns).join(keys, key, "left_anti")
     return kept.unionByName(latest)
 

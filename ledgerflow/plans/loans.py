@@ -2,7 +2,7 @@
 
 Deal versions are matched to repayment holidays and products on the same
 effectivity start date (not as-of).  The product dictionary has a fixed
-size and is broadcast after a size check; holidays grow with the deals and
+size, so Spark may broadcast it; holidays grow with the deals and
 are shuffle-joined, with adaptive execution splitting a skewed deal key.
 """
 

@@ -80,6 +80,10 @@ def _header_names(first_line: bytes, charset: str, sep: str) -> tuple[str, ...]:
     return tuple(name.strip().strip('"').lower() for name in text.split(sep))
 
 
+def _unless(field: Column, missing: tuple[str, ...]) -> Column:
+    return F.when(~field.isin(*missing), field) if missing else field
+
+
 def _escaped(path: str) -> str:
     """A path in which no character stands for others."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -94,13 +98,14 @@ def _decoded(field: Column, charset: str) -> Column:
 
 
 def read_extract_lines(spark: SparkSession, paths: list[str], columns: list[str], sep: str = ",",
-                       charset: str | None = None) -> DataFrame:
+                       charset: str | None = None, missing: tuple[str, ...] = ()) -> DataFrame:
     """Extract lines as text columns bound by lower-cased header name, with their places.
 
     Returns ``file_name``, ``delivered`` (the columns that the file has), ``part``, ``block`` and ``seq``
     (which order the lines of an extract) and ``columns`` (absent ones NULL).  ``charset`` names the
     files' charset, UTF-8 or any single-byte one; without it each file is decoded with the
-    first that reads it.  Only files whose fields hold line breaks are read as a whole.
+    first that reads it.  ``missing`` lists texts that stand for a missing value, such as ``NA``.  Only
+    files whose fields hold line breaks are read as a whole.
     """
     profiles = file_profiles(spark, paths).collect()
     if not profiles:
@@ -126,7 +131,7 @@ def read_extract_lines(spark: SparkSession, paths: list[str], columns: list[str]
             F.array(*[F.lit(h) for h in header]).alias("delivered"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("seq"),
-            *[(_decoded(F.col(c), used) if c in header else F.lit(None).cast("string")).alias(c)
+            *[(_unless(_decoded(F.col(c), used), missing) if c in header else F.lit(None).cast("string")).alias(c)
               for c in columns]))
     return reduce(DataFrame.unionByName, parts)
 
