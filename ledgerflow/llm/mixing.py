@@ -74,8 +74,12 @@ def _queues(sized: DataFrame, weights: tuple[int, ...], max_repeats: int) -> Dat
 
 
 def _last_finish(copies: DataFrame, budget: int) -> float:
-    """The latest finish time within the budget, found by cells of finish time."""
-    cell = F.least(F.floor(F.col("finish") * _CELLS), F.lit(_CELLS * 4)).cast("long")
+    """The latest finish time within the budget, found by cells of finish time.
+
+    Cells are even up to time 2 and then grow with the time, so very late ones don't add many.
+    """
+    late = F.floor((F.log2(F.greatest("finish", F.lit(2.0))) + 1) * _CELLS)
+    cell = F.when(F.col("finish") < 2, F.floor(F.col("finish") * _CELLS)).otherwise(late).cast("long")
     copies = copies.withColumn("cell", cell)
     sums = copies.groupBy("cell").agg(F.sum("size").alias("cell_size"), F.max("finish").alias("last"))
     running = staged(sums.withColumn("up_to", F.sum("cell_size").over(Window.orderBy("cell"))),
@@ -106,7 +110,7 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_repeats:
     finish = (F.col("up_to") + F.col("round") * F.col("source_size")) / F.col("target")
     copies = queues.where(F.col("target") > 0).withColumn("round", rounds).withColumn("finish", finish)
     budget = queues.agg(F.sum("size")).first()[0] or 0
-    last = _last_finish(copies.where(F.col("finish") <= 2.0), budget)
+    last = _last_finish(copies, budget)
     cuts = F.array(*[F.max(F.when((F.col("up_to") + r * F.col("source_size")) / F.col("target") <= last,
                                   F.struct(F.col("up_to"), F.col("spot"))))["spot"]
                      for r in range(max_repeats)])

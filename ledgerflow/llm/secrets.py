@@ -2,8 +2,8 @@
 
 Three patterns find what announces itself: assignments such as ``password = ...``,
 access key ids, and long hexadecimal strings.  Keys without such a sign are found
-by what sets them apart from words, names and paths: they are random.  Every long
-token has an encoding inferred from its characters and then has to pass three tests
+by what sets them apart from words, names and paths: they are random.  A token is a run of
+letters, digits and signs, or one of its parts between slashes and plus signs.  It has an encoding inferred from its characters and then has to pass three tests
 of randomness over that encoding's alphabet:
 
 * chi-squared: all characters of the alphabet are equally likely;
@@ -32,7 +32,9 @@ ASSIGNMENT = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20
 #: Maximal runs; a shorter run can't hold a long enough match, so the lengths stand in the patterns.
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+TOKEN = r"[A-Za-z0-9+/_-]{16,}"
+#: What a longer token may hold between slashes and plus signs, as a path holds a key.
+TOKEN_PART = r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{16,}(?![A-Za-z0-9_-])"
 
 #: Encodings in the order in which they are tried: name, form, alphabet.
 ENCODINGS = (
@@ -177,8 +179,11 @@ def find_secrets(docs: DataFrame, limit: float = 3.3, false_share: float = 0.001
     rows = docs.select("doc_id", text.alias("text"), F.concat(*stated).alias("stated"))
 
     def chosen(scored: Column) -> Column:
-        return bind(_selected(F.transform(scored, lambda s: s["score"]), false_share),
+        kept = bind(_selected(F.transform(scored, lambda s: s["score"]), false_share),
                     lambda least: F.filter(scored, lambda s: s["score"] >= least))
+        # a part goes if the whole token is chosen too
+        return bind(kept, lambda k: F.filter(k, lambda t: ~F.exists(k, lambda s: (
+            s["start"] <= t["start"]) & (t["end"] <= s["end"]) & (s["end"] - s["start"] > t["end"] - t["start"]))))
 
     def scored(tokens: Column, known: Column) -> Column:
         new = F.filter(tokens, lambda t: ~F.exists(known, lambda s: (s["start"] < t["end"])
@@ -187,7 +192,8 @@ def find_secrets(docs: DataFrame, limit: float = 3.3, false_share: float = 0.001
             t["start"].alias("start"), t["end"].alias("end"),
             randomness(t["hit"], limit).alias("score"))), chosen)
 
-    random = bind(F.col("stated"), lambda known: scored(found(F.col("text"), TOKEN), known))
+    tokens = F.array_distinct(F.concat(found(F.col("text"), TOKEN), found(F.col("text"), TOKEN_PART)))
+    random = bind(F.col("stated"), lambda known: scored(tokens, known))
     return rows.select("doc_id", "stated", spans(random, len(kinds), "random").alias("random"))
 
 
