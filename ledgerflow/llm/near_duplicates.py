@@ -7,8 +7,10 @@
    member, chosen by a hash, is the hub, and each representative is tried against the hub that
    its packed bits say is most like it.  So a group of any size is joined by as many trials
    as it has members, not by all pairs.
-3. What a bucket still holds apart after that is tried against the rest of the bucket, unless
-   the packed bits rule the pair out.
+3. What a small bucket still holds apart after that is tried against the rest of the bucket,
+   unless the packed bits rule the pair out.  In a crowded bucket, every member is compared with
+   one document of the component that has most of them.  Two members that are alike, and not both like that
+   document, must differ from it in the same shingles, and only such members are tried.
 
 Every link is confirmed on the whole sets before it counts.
 """
@@ -34,6 +36,7 @@ _SAME_BY_CHANCE = 2.0 ** -BITS
 _PLAIN = {c: c + 32 for c in range(65, 91)} | dict.fromkeys(range(9, 14), " ")
 _MEMORY = 1_000_000  # words whose hash a worker remembers
 _STEP = 2048
+_CROWD = 32  # members of a bucket, up to which all are tried against those left apart
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 2 ** 31, _MINIMA, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -130,6 +133,14 @@ def estimate(x: str, y: str) -> Column:
     return (agree / _MINIMA - _SAME_BY_CHANCE) / (1 - _SAME_BY_CHANCE)
 
 
+def _with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` of document ids with both texts."""
+    texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
+    first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+    other = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    return pairs.select("a", "b").join(first, "a").join(other, "b").select("a", "b", "text_a", "text_b")
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of document ids whose full sets are at least ``percent`` alike."""
     def alike(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,11 +153,57 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
                 linked.append(100 * both >= percent * (len(one) + len(other) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
-    first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    other = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return (pairs.select("a", "b").join(first, "a").join(other, "b").select("a", "b", "text_a", "text_b")
-            .mapInArrow(alike, "a bigint, b bigint"))
+    return _with_texts(pairs, docs).mapInArrow(alike, "a bigint, b bigint")
+
+
+def differences(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """How the set of ``a`` differs from that of ``b``, its group's reference.
+
+    ``size`` is the set's, ``differing`` the number of shingles that only one of the two has, and
+    ``excess`` how many of these are too many for a link with the reference: above 0, there is none.
+    ``first`` holds those differences of which any partner of ``a`` must share one: shingles that the
+    reference lacks come first, since hardly another document has them.
+
+    Let q be the part of both sizes in which linked sets may differ.  Members u and v with D(u) and
+    D(v) differences are linked if D(u) + D(v) less twice those they share is at most q times
+    their sizes.  As v is no larger than the reference and D(v), u has to share at least
+    excess(u) / (1 + q) of its differences, and v more than (1 - q) / 2 of its own.
+    """
+    def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = lru_cache(maxsize=64)(lambda text: shingles(text, width))
+        q = (100 - percent) / (100 + percent)
+        for batch in batches:
+            rows = []
+            for x, y in zip(batch.column("text_a"), batch.column("text_b"), strict=True):
+                one, other = shingles(x.as_py(), width), known(y.as_py())
+                own = np.concatenate([np.setdiff1d(one, other, True), np.setdiff1d(other, one, True)])
+                excess = len(own) - q * (len(one) + len(other))
+                shared = len(own) * (1 - q) / 2
+                if excess > 1e-6:
+                    shared = min(shared, excess / (1 + q))
+                rows.append((len(one), len(own), excess, own[:len(own) - int(np.ceil(shared - 1e-6)) + 1].view(np.int64)))
+            sizes, differing, excess, first = [*zip(*rows, strict=True)] or [()] * 4
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(sizes, pa.int64()), pa.array(differing, pa.int64()),
+                 pa.array(excess, pa.float64()), pa.array(first, pa.list_(pa.int64()))],
+                names=["a", "b", "size", "differing", "excess", "first"])
+
+    return _with_texts(pairs, docs).mapInArrow(
+        compared, "a bigint, b bigint, size bigint, differing bigint, excess double, first array<bigint>")
+
+
+def _sharing_differences(found: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members that may be alike by the differences that they share."""
+    q = (100 - percent) / (100 + percent)
+    entries = found.select("b", "a", "a_in", "size", "differing", "excess", F.posexplode("first").alias("at", "shingle"))
+    partners = entries.select("b", "shingle", *[F.col(c).alias(f"other_{c}") for c in (
+        "a", "a_in", "size", "differing", "at")])
+    needed = (F.col("differing") + F.col("other_differing") - q * (F.col("size") + F.col("other_size"))) / 2
+    # the first difference that two share has all others behind it
+    left = F.least(F.col("differing") - F.col("at"), F.col("other_differing") - F.col("other_at"))
+    return (entries.where("excess > 1e-6 AND a_in != b").join(partners, ["b", "shingle"])
+            .where((F.col("a_in") != F.col("other_a_in")) & (left >= needed - 1e-6))
+            .select(F.greatest("a", "other_a").alias("a"), F.least("a", "other_a").alias("b")).distinct())
 
 
 def _placed(rows: DataFrame, joined: DataFrame, node: str) -> DataFrame:
@@ -201,20 +258,28 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, margin:
 
     # buckets whose members are not all in one component yet
     placed = _placed(entries.join(hubs.select("band", "hub"), "band"), joined, "id")
-    split = placed.groupBy("band").agg(F.min("id_in").alias("low"), F.max("id_in").alias("high"),
-                                       F.max(F.when(F.col("id") == F.col("hub"), F.col("id_in")))
-                                       .alias("main")).where("low != high").select("band", "main")
-    rest = staged(placed.join(split, "band").join(classes.select("id", "bits", "bands"), "id").select(
-        "band", "id", "id_in", "main", "bits",
+    inside = placed.groupBy("band", "id_in").agg(F.count("*").alias("n"))
+    split = inside.groupBy("band").agg(
+        F.min("id_in").alias("low"), F.max("id_in").alias("high"),
+        F.max_by("id_in", F.struct("n", "id_in")).alias("main")).where("low != high").select("band", "main")
+    rest = staged(placed.join(split, "band").join(hubs.select("band", "members"), "band")
+                  .join(classes.select("id", "bits", "bands"), "id").select(
+        "band", "members", "id", "id_in", "main", "bits",
         # the bands before this one: a pair counts only in the first that it shares
         F.slice("bands", 1, F.array_position("bands", F.col("band")).cast("int") - 1).alias("before")),
         "open")
-    apart = rest.where("id_in != main").drop("main")
-    rest = rest.select("band", *[F.col(c).alias(f"other_{c}") for c in ("id", "id_in", "bits", "before")])
-    more = (apart.join(rest, "band").where("id_in != other_id_in")
+    few = rest.where(F.col("members") <= _CROWD).drop("members")
+    apart = few.where("id_in != main").drop("main")
+    few = few.select("band", *[F.col(c).alias(f"other_{c}") for c in ("id", "id_in", "bits", "before")])
+    more = (apart.join(few, "band").where("id_in != other_id_in")
             .where(estimate("bits", "other_bits") >= least)
             .where(~F.arrays_overlap("before", "other_before"))
             .select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b")).distinct())
+    crowd = rest.where(F.col("members") > _CROWD).select(
+        F.col("id").alias("a"), F.col("main").alias("b"), F.col("id_in").alias("a_in")).distinct()
+    differing = staged(differences(crowd, docs, width, percent).join(crowd, ["a", "b"]), "differences")
+    links = links.unionByName(differing.where("excess <= 1e-6 AND a != b").select("a", "b"))
+    more = more.unionByName(_sharing_differences(differing, percent)).distinct()
     links = links.unionByName(link(more))
     final = components(links)
     groups = classes.select("set_id", "id").join(final, "id", "left").select(

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.classifier import fit_ordinal, features, score, slot, train
 from ledgerflow.llm.lines import repeated_lines, without_repeated_lines
-from ledgerflow.llm.mixing import mix, mixture_report
+from ledgerflow.llm.mixing import mix, mixture_report, shuffle_position
 from ledgerflow.llm.near_duplicates import near_duplicates, without_near_duplicates
 from ledgerflow.llm.nearest import top_k, whole_numbers
-from ledgerflow.llm.pieces import Encoder, PieceModel, decode_pieces, encode_pieces, with_decoded_digest
+from ledgerflow.llm.pieces import Encoder, PieceModel, decode_pieces, encode_pieces
 
 SCHEMA = "doc_id long, text string, source string, component string, taken string"
 
@@ -64,6 +64,36 @@ def test_near_duplicates(docs, copies, width):
     assert near_duplicates(docs.limit(0), width).count() == 0
 
 
+def test_a_large_group_of_near_copies(spark):
+    """Most members differ from each other by about as much as two linked documents may."""
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(400):
+        words = [*base, *(f"more{k}" for k in range(rng.choice([0, 0, 12])))]
+        for at in rng.sample(range(len(words)), rng.choice([3, 6, 7, 8, 9, 12])):
+            words[at] = f"own{i}" if rng.random() < 0.6 else rng.choice(["x", "y", ""])
+        texts.append(" ".join(words))
+    sets = [_runs(t, 2) for t in texts]
+    group = [*range(len(sets))]
+
+    def root(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets[:i]):
+            if 100 * len(x & y) >= 80 * len(x | y):
+                a, b = sorted((root(i), root(j)))
+                group[b] = a
+    want = [root(i) for i in range(len(sets))]
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(table, 2).collect()}
+    assert len({*want}) > 20
+    assert [got[i] for i in range(len(texts))] == want
+
+
 def test_repeated_lines(docs, copies):
     lines = [((i, k), _runs(x, 5)) for i, t in enumerate(copies) if t for k, x in enumerate(t.split("\n"))]
     expected = {p for n, (p, x) in enumerate(lines) if x and any(
@@ -75,6 +105,15 @@ def test_repeated_lines(docs, copies):
     assert without_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_many_repeated_lines_in_one_document(spark):
+    lines = [f"line {i % 70_000} of a made-up text" for i in range(100_000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines), 0, "x"), (2, "\n".join(lines[:70_000]), 0, "y")],
+                                 "doc_id long, text string, n_chars long, _gone string")
+    out = {r["doc_id"]: r for r in without_repeated_lines(docs, width=9, percent=100).collect()}
+    assert out[1]["text"] == "\n".join(lines[:70_000]) and out[2]["text"] == ""
+    assert (out[1]["n_chars"], out[2]["n_chars"], out[1]["_gone"]) == (len(out[1]["text"]), 0, "x")
+
+
 def test_mixture(spark):
     # made-up sources: one holds most documents, one is far smaller than its target
     rows = [(i, "w " * (i % 7), "big" if i % 3 else None if i % 2 else "a") for i in range(3000)]
@@ -96,6 +135,32 @@ def test_mixture(spark):
     assert mixture_report(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("sources", [
+    {"a": [1] * 100, "b": [260], "c": [126]}, {"a": [1, 2, 3] * 50, None: [90, 40, 0, 7], "b": [500], "c": [3]},
+    {"x": [5] * 7, "y": [11] * 90, "z": [400, 1]}])
+def test_mixture_equals_one_queue(spark, sources):
+    """All copies in the order of their finish times, taken as long as the words last."""
+    rows = [(s, "w " * n) for s, sizes in sources.items() for n in sizes]
+    docs = spark.createDataFrame([(i, t, s, "x") for i, (s, t) in enumerate(rows)], "doc_id long, text string, source string, spot string")
+    found = {r["doc_id"]: r for r in mixture_report(docs).collect()}
+    place = {r[0]: r[1] for r in docs.select("doc_id", shuffle_position(17)).collect()}
+    copies = []
+    for source in sources:
+        ids = sorted((i for i, (s, _) in enumerate(rows) if s == source), key=place.get)
+        up_to = 0
+        for again in range(3):
+            for i in ids:
+                up_to += found[i]["size"]
+                copies.append((up_to / found[i]["target"], i))
+    left, taken = sum(r["size"] for r in found.values()), dict.fromkeys(found, 0)
+    for _, i in sorted(copies):
+        left -= found[i]["size"]
+        if left < 0:
+            break
+        taken[i] += found[i]["size"]
+    assert {i: r["taken"] for i, r in found.items()} == taken
+
+
 def test_top_k(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(900, 8)).round(1)
@@ -158,12 +223,14 @@ def model_path():
 
 def test_pieces_decode_to_the_text(spark, docs, copies, model_path):
     sentencepiece = pytest.importorskip("sentencepiece")
-    odd = [" two  spaces\n", "▁ sign", "日本語 \U0001f600", "", None]
-    table = spark.createDataFrame([*enumerate(copies + odd)], "doc_id long, text string")
-    encoded = encode_pieces(table, model_path, dropout=0.3)
+    odd = [" two  spaces\n", "▁ sign", "日本語 \U0001f600", "", None, "lines\n\n of\n▁\n text", "long" * 300_000, "a long text\n" * 100_000]
+    # an unrelated column of text has the name of the one that numbers copies
+    table = spark.createDataFrame([(i, t, "no") for i, t in enumerate(copies + odd)], "doc_id long, text string, copy string")
+    assert encode_pieces(table.limit(0), model_path, digest=True).collect() == []
+    encoded = encode_pieces(table, model_path, dropout=0.3, digest=True)
     back = {r["doc_id"]: r["text"] for r in decode_pieces(encoded, model_path).collect()}
     assert back == {i: t or "" for i, t in enumerate(copies + odd)}
-    digests = {r["doc_id"]: r["text_sha256"] for r in with_decoded_digest(encoded, model_path).collect()}
+    digests = {r["doc_id"]: r["text_sha256"] for r in encoded.collect()}
     assert digests == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in back.items()}
     model, own = sentencepiece.SentencePieceProcessor(model_file=model_path), PieceModel(model_path)
     text = "The quick brown fox, über 12 lazy dogs."
@@ -175,7 +242,7 @@ def test_pieces_decode_to_the_text(spark, docs, copies, model_path):
 def test_every_occurrence_draws_its_own_merges(spark, model_path):
     model = PieceModel(model_path)
     encoder = Encoder(model, 0.1, 1)
-    whole = len(model.encode_chunk(" house"))
+    whole = len(model.encode_chunk(" house")[0])
     assert whole == 1
     # the word's last merge is skipped or not in each of many places
     words = [tuple(encoder.encode("house", doc, copy)) for doc in range(2000) for copy in (1, 2)]
@@ -184,13 +251,15 @@ def test_every_occurrence_draws_its_own_merges(spark, model_path):
     assert words[::2] != words[1::2]
     # side by side or one by one, the same draws give the same ids
     chunks, starts = [" house", " segmentation", "über"] * 300, np.arange(900, dtype=np.uint64) * 977
-    for i, ids in model.encode_chunks(chunks, 2 ** 30, starts):
-        assert tuple(ids) == model.encode_chunk(chunks[i], 2 ** 30, int(starts[i]))
+    ids, sizes, merges = model.encode_chunks(chunks, 2 ** 30, starts)
+    alone = [model.encode_chunk(c, 2 ** 30, int(start)) for c, start in zip(chunks, starts, strict=True)]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [own for own, _ in alone]
+    assert merges.tolist() == [n for _, n in alone]
     # what is remembered for one occurrence is right for the others
     many = Encoder(model, 0.4, 1).encode("segmentation house " * 500, 7)
     key = xxhash.xxh32_intdigest("1 7 1")
     assert many[:-1] == [i for at in range(1000) for i in model.encode_chunk(
-        (" segmentation", " house")[at % 2], int(0.4 * 2 ** 32), key + at * 0x9E3779B1)]
+        (" segmentation", " house")[at % 2], int(0.4 * 2 ** 32), key + at * 0x9E3779B1)[0]]
     rows = spark.createDataFrame([(1, "a house on a hill " * 20, c) for c in (1, 2)],
                                  "doc_id long, text string, copy int")
     one, two = (r["ids"] for r in encode_pieces(rows, model_path).collect())
@@ -200,5 +269,5 @@ def test_every_occurrence_draws_its_own_merges(spark, model_path):
 def _share_split(model, chunk, dropout):
     """How often a word falls into several pieces, with draws of Python's own generator."""
     rng = random.Random(5)
-    return np.mean([len(model.encode_chunk(chunk, int(dropout * 2 ** 32), rng.getrandbits(32))) > 1
+    return np.mean([len(model.encode_chunk(chunk, int(dropout * 2 ** 32), rng.getrandbits(32))[0]) > 1
                     for _ in range(20_000)])
