@@ -140,9 +140,9 @@ def f101_report_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     turnover = wh.stage(W.account_turnover_as_written(src.postings, src.accounts,
                                                       src.exchange_rates, MONTH_FIRST, MONTH_LAST),
                         ACCOUNT_TURNOVER)
-    balances = W.account_balance_as_written(src.accounts, turnover, seed, MONTH_FIRST, MONTH_LAST)
-    return W.f101_report_as_written(src.accounts, src.ledger_accounts,
-                                    seed.unionByName(balances), turnover, REPORT_DATE)
+    balances = W.balance_copies_as_written(src.accounts, turnover, seed, MONTH_FIRST, MONTH_LAST)
+    return W.f101_report_as_written(src.accounts, src.ledger_accounts, balances.unionByName(
+        seed.withColumn("copies", F.lit(1).cast("bigint"))), turnover, REPORT_DATE)
 
 
 # -- the month-end close and restartable balance runs --------------------------

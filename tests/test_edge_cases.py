@@ -248,3 +248,12 @@ def test_loan_mart_matches_on_the_same_date(spark):
     assert len(by_deal[1]) == 2 and {r["product_name"] for r in by_deal[1]} == {"Loan", "Loan "}
     assert all(r["effective_from_date"] is None and r["effective_to_date"] is None for r in by_deal[2])
     assert by_deal[1][0]["effective_to_date"] == dt.date(2023, 3, 14)
+
+
+def test_multiplied_turnover_too_large_for_money_names_its_account(spark):
+    # made-up amounts: one credit of almost a quadrillion, repeated by three debits of the same day
+    rows = [posting(D(2018, 1, 9), 5, 6, 9e14, 1.0)] + [posting(D(2018, 1, 9), 7, 5, 1.0, 1.0)] * 3
+    versions = accounts(spark, [account(5, "40702", "П", 1, "810")])
+    turnover = W.account_turnover_as_written(postings(spark, rows), versions, rates(spark, []), D(2018, 1, 1), D(2018, 1, 31))
+    with pytest.raises(Exception, match="turnover of account 5 on 2018-01-09"):
+        turnover.collect()
