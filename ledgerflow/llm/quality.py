@@ -3,7 +3,7 @@
 Two histograms of every document are compared with those of its language: how
 its characters fall into classes, and how often it uses the language's most
 common words.  The references are the mean histograms of all documents in the
-language.  The Jensen-Shannon distance (0: alike, 1: nothing in common) of
+language, or stored ones of a corpus that is known to be good.  The Jensen-Shannon distance (0: alike, 1: nothing in common) of
 either must stay under its limit.  A histogram of a short text is noise, so
 texts under a minimum length are not judged by it.
 """
@@ -145,7 +145,8 @@ def language_references(measured: DataFrame, common: dict[str, tuple[str, ...]]
 def quality_rules(docs: DataFrame, min_words: int = 10, max_repeat_percent: int = 20,
                   judged_from_words: int = 50, max_character_distance: float = 0.28,
                   max_word_distance: float = 0.4,
-                  common: dict[str, tuple[str, ...]] = COMMON_WORDS) -> DataFrame:
+                  common: dict[str, tuple[str, ...]] = COMMON_WORDS,
+                  references: DataFrame | None = None) -> DataFrame:
     """Measures every document (``doc_id``, ``text``, ``lang``) and says whether it is kept.
 
     One row per input row, repeated rows included.  A NULL or empty text has no
@@ -156,9 +157,12 @@ def quality_rules(docs: DataFrame, min_words: int = 10, max_repeat_percent: int
     ``base_failed``: fewer than ``min_words`` words, or over ``max_repeat_percent``
     percent of them in repeated windows.  The distances are NULL where a
     histogram is missing, and count only from ``judged_from_words`` words on.
+
+    ``references`` may hold :func:`language_references` of another corpus, made with the same
+    ``common`` words.  Where most texts of a language are poor, its own mean would be poor too.
     """
     measured = staged(measures(docs, common), "quality-measures")
-    usual = staged(language_references(measured, common), "quality-languages")
+    usual = staged(language_references(measured, common), "quality-languages") if references is None else references
     base_failed = ((F.col("n_words") < min_words)
                    | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
     compared = (measured.join(usual, "lang", "left")
