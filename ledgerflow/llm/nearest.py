@@ -126,7 +126,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, shard_rows: int = 16
     ``vectors`` holds ``vec_id`` and ``vector``, whole numbers as longs.  The result has
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id, and a
     row is never its own result.  Rows with a NULL id or vector take no part; vectors are
-    compared with those of their own length.  A repeated row counts as one.
+    compared with those of their own length.  A repeated row counts as one.  Components so large
+    that a score could pass 2**52 end the job with an OverflowError, as it would not be exact.
 
     ``shard_rows`` and ``block_rows`` bound what one task holds.  Every block meets every shard,
     and only results leave a task.
