@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from ledgerflow.llm.mixing import mix, mixture_report, shuffle_position
 from ledgerflow.llm.near_duplicates import near_duplicates, without_near_duplicates
 from ledgerflow.llm.nearest import top_k, whole_numbers
 from ledgerflow.llm.pieces import Encoder, PieceModel, decode_pieces, encode_pieces
+from ledgerflow.session import shared_dir
 
 SCHEMA = "doc_id long, text string, source string, component string, taken string"
 
@@ -271,3 +273,12 @@ def _share_split(model, chunk, dropout):
     rng = random.Random(5)
     return np.mean([len(model.encode_chunk(chunk, int(dropout * 2 ** 32), rng.getrandbits(32))[0]) > 1
                     for _ in range(20_000)])
+
+
+def test_line_dedup_leaves_only_what_its_result_reads(spark):
+    docs = spark.createDataFrame([(1, "one line\nanother one"), (2, "one line")], "doc_id long, text string")
+    folder = Path(shared_dir(spark).removeprefix("file:")) / "ledgerflow"
+    before = set(folder.glob("line*"))
+    out = without_repeated_lines(docs)
+    assert [p.name.rsplit("-", 1)[0] for p in set(folder.glob("line*")) - before] == ["lines-gone"]
+    assert {tuple(r) for r in out.collect()} == {(1, "one line\nanother one"), (2, "")}
