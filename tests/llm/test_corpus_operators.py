@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.classifier import fit_ordinal, features, score, slot, train
-from ledgerflow.llm.lines import repeated_lines, without_repeated_lines
+from ledgerflow.llm.lines import _rarity, repeated_lines, without_repeated_lines
 from ledgerflow.llm.mixing import mix, mixture_report, shuffle_position
 from ledgerflow.llm.near_duplicates import near_duplicates, without_near_duplicates
 from ledgerflow.llm.nearest import top_k, whole_numbers
@@ -275,6 +275,13 @@ def _share_split(model, chunk, dropout):
                     for _ in range(20_000)])
 
 
+def test_rarity_counts_every_line(spark):
+    # made-up lines of one word each: a level is three times the logarithm of the count
+    docs = spark.createDataFrame([(f"word{i}",) for i in range(300)], "text string")
+    levels = _rarity(docs, 5).first()["levels"]
+    assert sum(round(2 ** (x / 3)) - 1 for x in levels) == 300
+
+
 def test_line_dedup_leaves_only_what_its_result_reads(spark):
     docs = spark.createDataFrame([(1, "one line\nanother one"), (2, "one line")], "doc_id long, text string")
     folder = Path(shared_dir(spark).removeprefix("file:")) / "ledgerflow"
