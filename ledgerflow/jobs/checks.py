@@ -19,7 +19,7 @@ def turnover_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     current = L.account_turnover(src.postings, src.accounts, src.exchange_rates,
                                  MONTH_FIRST, MONTH_LAST)
     legacy = W.account_turnover_as_written(src.postings, src.accounts, src.exchange_rates,
-                                           MONTH_FIRST, MONTH_LAST)
+                                           MONTH_FIRST, MONTH_LAST, wide=True)
     return K.reconcile_turnover(current, legacy)
 
 

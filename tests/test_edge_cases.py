@@ -257,3 +257,15 @@ def test_multiplied_turnover_too_large_for_money_names_its_account(spark):
     turnover = W.account_turnover_as_written(postings(spark, rows), versions, rates(spark, []), D(2018, 1, 1), D(2018, 1, 31))
     with pytest.raises(Exception, match="turnover of account 5 on 2018-01-09"):
         turnover.collect()
+
+
+def test_wide_amounts_hold_turnover_too_large_for_money(spark):
+    # made-up amounts: one credit of almost a quadrillion, repeated by three debits of the same day
+    day = D(2018, 1, 9)
+    rows = [posting(day, 5, 6, 9e14, 1.0)] + [posting(day, 7, 5, 1.0, 1.0)] * 3
+    versions = accounts(spark, [account(5, "40702", "П", 1, "810")])
+    turnover = W.account_turnover_as_written(postings(spark, rows), versions, rates(spark, []), day, day, wide=True)
+    assert [r["credit_amount_rub"] for r in turnover.collect()] == [3 * 9 * 10 ** 14]
+    money = W.account_turnover_as_written(postings(spark, rows[1:]), versions, rates(spark, []), day, day)
+    wide = W.account_turnover_as_written(postings(spark, rows[1:]), versions, rates(spark, []), day, day, wide=True)
+    assert money.collect() == wide.collect()
