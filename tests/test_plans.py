@@ -53,3 +53,8 @@ def test_balance_window_partitions_by_account(marts):
     plan = _plan(marts["balance"])
     assert "Window" in plan
     assert "hashpartitioning(account_rk" in plan
+
+
+@pytest.mark.parametrize("name", ["seed", "seed_w"])
+def test_the_seed_does_not_broadcast_the_accounts(marts, name):
+    assert "BroadcastHashJoin [account_rk" not in _plan(marts[name])
