@@ -154,12 +154,12 @@ class Warehouse:
         p = jvm.org.apache.hadoop.fs.Path(path)
         p.getFileSystem(conf).delete(p, True)
 
-    def _write(self, df: DataFrame, spec: TableSpec, mode: str, dynamic: bool = False) -> None:
+    def _write(self, df: DataFrame, spec: TableSpec, mode: str, dynamic: bool = False, in_place: bool = False) -> None:
         out = df.select(spec.columns)
         parts = _storage_parts(spec)
         if spec.buckets:
             out = out.withColumn(BUCKET, key_bucket(spec))
-        if parts:
+        if parts and not in_place:
             # one well-sized set of files per partition; adaptive execution
             # splits a large partition and merges small ones
             out = out.hint("rebalance", *parts)
@@ -197,14 +197,16 @@ class Warehouse:
         return rows
 
     def replace_partitions(self, spec: TableSpec, df: DataFrame, slices: Iterable[dict],
-                           reads_target: bool = False) -> int:
+                           reads_target: bool = False, in_place: bool = False) -> int:
         """Replaces each named partition with the rows of ``df`` for it.
 
         ``slices`` lists partition values, e.g. ``[{"on_date": day}]``.  A row
         of ``df`` outside them fails the write before anything changes; a
         slice without rows ends empty.  The dynamic overwrite replaces
         partitions only when the write commits.  Set ``reads_target`` when
-        ``df`` reads this table, so its rows are staged first.
+        ``df`` reads this table, so its rows are staged first.  With ``in_place``
+        no shuffle brings a partition's rows together: every task writes a file
+        to each partition it has rows for, which suits few and large tasks.
         """
         self.declare(spec)
         slices = [dict(s) for s in slices]
@@ -221,7 +223,7 @@ class Warehouse:
         seen = Observation(f"slices-{uuid.uuid4().hex[:8]}")
         observed = guarded.observe(seen, F.collect_set(F.struct(*cols)).alias("slices"),
                                    F.count(F.lit(1)).alias("rows"))
-        self._write(observed, spec, "overwrite", dynamic=True)
+        self._write(observed, spec, "overwrite", dynamic=True, in_place=in_place)
         metrics = seen.get
         present = {tuple(r) for r in metrics["slices"]}
         empty = self.spark.createDataFrame([], spec.schema).drop(*cols)
@@ -237,6 +239,11 @@ class Warehouse:
         self._drop_own_stage(own)
         return int(metrics["rows"])
 
+    def replace_present(self, spec: TableSpec, df: DataFrame) -> None:
+        """Replaces the partitions that ``df`` has rows for; ``df`` may not read this table."""
+        self.declare(spec)
+        self._write(df, spec, "overwrite", dynamic=True)
+
     def replace_values(self, spec: TableSpec, df: DataFrame, column: str) -> int:
         """Replaces every row whose ``column`` value occurs in ``df``; keeps the rest.
 

@@ -30,9 +30,7 @@ def turnover_changes(late: DataFrame, accounts: DataFrame, rates: DataFrame, tur
     Roubles are converted again from the new sum, as rounding doesn't add up.
     """
     totals = daily_posting_totals(late, first, last)
-    touched = accounts.join(totals.select("account_rk").distinct(), "account_rk", "left_semi")
-    days = (L.merge_activity(totals, touched, first, last)
-            .where((F.col("n_versions") > 0) & (F.col("n_debit") + F.col("n_credit") > 0)))
+    days = L.active_days(totals, accounts)
     before = turnover.select("on_date", "account_rk", *[F.col(c).alias(f"{c}_before") for c in (
         *_SIDES, *[f"{s}_rub" for s in _SIDES])])
     both = days.join(before, ["on_date", "account_rk"], "left")

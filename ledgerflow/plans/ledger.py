@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.codes import char_sign, is_rouble, ledger_prefix
 from ledgerflow.functions.dates import period_of
 from ledgerflow.functions.money import MONEY, convert
-from ledgerflow.operators.postings import leg_totals, posting_legs
+from ledgerflow.operators.postings import daily_posting_totals, leg_totals, posting_legs
 from ledgerflow.operators.running import running_with_restarts
 from ledgerflow.operators.temporal import (END, START, daily_rates, expand_days,
                                            latest_version, valid_on)
@@ -35,6 +35,9 @@ F101_KEY = ["from_date", "to_date", "chapter", "ledger_account", "characteristic
 F101_COLUMNS = F101_KEY + [f"{p}{m}_{c}" for m in F101_MEASURES for c in F101_CLASSES
                            for p in ("", "r_")]
 
+#: Days of accounts whose balances one task adds up: at most, and at least if there are idle cores.
+TASK_DAYS, SMALL_TASK_DAYS = 1_000_000, 50_000
+
 
 def _none(dtype) -> F.Column:
     return F.lit(None).cast(dtype)
@@ -54,20 +57,16 @@ def account_days(postings: DataFrame, accounts: DataFrame, first: dt.date,
 
 
 def merge_activity(activity: DataFrame, accounts: DataFrame, first: dt.date,
-                   last: dt.date, only_days: list[dt.date] | None = None) -> DataFrame:
-    """Valid versions and posting activity (legs or stored totals) per account-day.
+                   last: dt.date) -> DataFrame:
+    """Valid versions and posting activity per account-day.
 
     Both are unioned and grouped once.  Every aggregate carries fixed-width
     values only (the version's start, currency and a sign code), so Spark
     runs a hash aggregate that combines map-side: raw legs of a very active
-    account collapse before the shuffle and nothing is sorted.  With
-    ``only_days`` the version days are limited to those days before the
-    shuffle (an incremental update touching a few days).
+    account collapse before the shuffle and nothing is sorted.
     """
     versions = expand_days(accounts.select("account_rk", START, END, "char_type", "currency_rk"),
                            first, last)
-    if only_days is not None:
-        versions = versions.where(F.col("on_date").isin(*only_days))
     money = "decimal(23,8)"
     version_rows = versions.select(
         "account_rk", "on_date", F.col(START).alias("v_start"),
@@ -94,11 +93,27 @@ def merge_activity(activity: DataFrame, accounts: DataFrame, first: dt.date,
                          "currency_rk", "n_debit", "n_credit", "debet_sum", "credit_sum")
 
 
-def turnover_from_days(days: DataFrame, rates: DataFrame, first: dt.date,
-                       last: dt.date) -> DataFrame:
-    """Turnover rows from the account-day frame: valid days with postings."""
-    active = days.where((F.col("n_versions") > 0) & ((F.col("n_debit") + F.col("n_credit")) > 0))
-    return turnover_amounts(with_rates(active, rates, first, last)).select(TURNOVER_COLUMNS)
+def active_days(totals: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Days with postings on which the account has a valid version; columns as :func:`account_days`.
+
+    ``totals`` holds one row per account and day.  Versions meet them whole, not day by day, so
+    accounts without postings cost one row each.
+    """
+    versions = accounts.select("account_rk", START, END, "currency_rk",
+                               F.coalesce(char_sign("char_type"), F.lit(0)).alias("v_sign"))
+    valid = totals.join(versions.hint("merge"), "account_rk").where(F.col("on_date").between(F.col(START), F.col(END)))
+    sums = ["n_debit", "n_credit", "debet_sum", "credit_sum"]
+    days = valid.groupBy("account_rk", "on_date").agg(
+        F.max_by("currency_rk", START).alias("currency_rk"), F.max_by("v_sign", START).alias("v_sign"),
+        F.count("*").cast("int").alias("n_versions"), *[F.first(c).alias(c) for c in sums])
+    return days.select("account_rk", "on_date", "n_versions", F.when(F.col("v_sign") != 0, F.col("v_sign")).alias("sign"),
+                       "currency_rk", *sums)
+
+
+def turnover_from_totals(totals: DataFrame, accounts: DataFrame, rates: DataFrame, first: dt.date,
+                         last: dt.date) -> DataFrame:
+    """Turnover rows from the posting totals of each account and day."""
+    return turnover_amounts(with_rates(active_days(totals, accounts), rates, first, last)).select(TURNOVER_COLUMNS)
 
 
 def priced_days(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
@@ -158,7 +173,7 @@ def account_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     either side of a posting.  A side without amounts is NULL.  The rouble
     amounts use the rate of the latest-starting valid version's currency.
     """
-    return turnover_from_days(account_days(postings, accounts, first, last), rates, first, last)
+    return turnover_from_totals(daily_posting_totals(postings, first, last), accounts, rates, first, last)
 
 
 def opening_balance(snapshot: DataFrame, accounts: DataFrame, rates: DataFrame,
@@ -229,40 +244,46 @@ def account_balance(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     return carry_balances(deltas, seed.where(F.col("on_date") == F.lit(prev)))
 
 
+def balance_tasks(accounts: DataFrame, first: dt.date, last: dt.date) -> int:
+    """How many tasks share the balances of a range, so that the memory of each stays the same."""
+    days = accounts.count() * ((last - first).days + 1)
+    cores = accounts.sparkSession.sparkContext.defaultParallelism
+    return max(-(-days // TASK_DAYS), min(cores, -(-days // SMALL_TASK_DAYS)), 1)
+
+
 def balance_from_turnover(accounts: DataFrame, turnover: DataFrame, seed: DataFrame,
-                          first: dt.date, last: dt.date) -> DataFrame:
+                          first: dt.date, last: dt.date, tasks: int | None = None) -> DataFrame:
     """Closing balances from a stored turnover mart, as :func:`account_balance`.
 
-    Valid account-days and turnover rows are both account-day sized, so they
-    are hash-partitioned by account once and the grouping and the running
-    window reuse that partitioning: one shuffle.
+    Versions, turnover and seed are shuffled by account as they are.  Only then do versions become
+    days, which are grouped and added up where they are.  ``tasks`` is that of :func:`balance_tasks`.
     """
     prev = first - dt.timedelta(days=1)
-    money = "decimal(23,8)"
-    amounts = ["debet_amount", "credit_amount", "debet_amount_rub", "credit_amount_rub"]
-    versions = expand_days(accounts.select("account_rk", START, END, "char_type"), first, last)
-    version_rows = versions.select("account_rk", "on_date", F.col(START).alias("v_start"),
-                                   F.coalesce(char_sign("char_type"), F.lit(0)).alias("v_sign"),
-                                   *[_none(money).alias(c) for c in amounts])
+    tasks = tasks or balance_tasks(accounts, first, last)
+    money = "decimal(24,8)"  # a difference of two amounts
+
+    def net(suffix: str) -> F.Column:
+        zero = F.lit(0).cast(MONEY)
+        return (F.coalesce(f"debet_amount{suffix}", zero) - F.coalesce(f"credit_amount{suffix}", zero)).cast(money)
+
+    version_rows = accounts.select("account_rk", START, END, F.coalesce(char_sign("char_type"), F.lit(0)).alias("v_sign"),
+                                   _none(money).alias("net"), _none(money).alias("net_rub"))
+    # a turnover row is one day long and no version
     turnover_rows = (turnover.where(F.col("on_date").between(F.lit(first), F.lit(last)))
-                     .select("account_rk", "on_date", _none("date").alias("v_start"),
-                             _none("int").alias("v_sign"),
-                             *[F.col(c).cast(money).alias(c) for c in amounts]))
-    days = (version_rows.unionByName(turnover_rows).repartition("account_rk")
+                     .select("account_rk", F.col("on_date").alias(START), F.col("on_date").alias(END),
+                             _none("int").alias("v_sign"), net("").alias("net"), net("_rub").alias("net_rub")))
+    rows = version_rows.where((F.col(START) <= F.lit(last)) & (F.col(END) >= F.lit(first))).unionByName(turnover_rows)
+    version_start = F.when(F.col("v_sign").isNotNull(), F.col(START))
+    days = (expand_days(rows.repartition(tasks, "account_rk"), first, last)
             .groupBy("account_rk", "on_date")
-            .agg(F.max_by("v_sign", "v_start").alias("v_sign"),
-                 F.count("v_start").alias("n_versions"),
-                 *[F.sum(c).cast(money).alias(c) for c in amounts])
+            .agg(F.max_by("v_sign", version_start).alias("v_sign"), F.count("v_sign").alias("n_versions"),
+                 F.sum("net").cast(money).alias("net"), F.sum("net_rub").cast(money).alias("net_rub"))
             .where(F.col("n_versions") > 0))
     sign = F.when(F.col("v_sign") != 0, F.col("v_sign"))
-
-    def signed(debit: str, credit: str) -> F.Column:
-        return sign * (F.coalesce(F.col(debit), F.lit(0)) - F.coalesce(F.col(credit), F.lit(0)))
-
-    deltas = days.select("account_rk", "on_date",
-                         signed("debet_amount", "credit_amount").alias("delta"),
-                         signed("debet_amount_rub", "credit_amount_rub").alias("delta_rub"))
-    return carry_balances(deltas, seed.where(F.col("on_date") == F.lit(prev)))
+    deltas = days.select("account_rk", "on_date", *[
+        (sign * F.coalesce(n, F.lit(0))).cast("decimal(30,8)").alias(delta)
+        for n, delta in (("net", "delta"), ("net_rub", "delta_rub"))])
+    return carry_balances(deltas, seed.where(F.col("on_date") == F.lit(prev)).repartition(tasks, "account_rk"))
 
 
 def f101_report(accounts: DataFrame, ledger: DataFrame, balances: DataFrame,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators.writes import Warehouse
-from ledgerflow.plans.ledger import balance_from_turnover
+from ledgerflow.plans.ledger import balance_from_turnover, balance_tasks
 from ledgerflow.schemas import ACCOUNT_TURNOVER, OVERDRAFT_ALERTS
 from ledgerflow.streaming.turnover import TurnoverStream
 
@@ -54,14 +54,14 @@ class OverdraftStream(TurnoverStream):
         totals = super().apply_batch(changed, batch_id)
         if totals is None:
             return None
-        touched = totals.select("account_rk").distinct()
+        touched = self.wh.stage_lines(totals.select("account_rk").distinct(), "touched_accounts")
 
         def own(rows: DataFrame) -> DataFrame:
             return rows.join(touched, "account_rk", "left_semi")
 
         opening = own(self.opening)
         balances = balance_from_turnover(own(self.accounts), own(self.wh.read(ACCOUNT_TURNOVER)), opening,
-                                         self.first, self.last)
+                                         self.first, self.last, balance_tasks(self.accounts, self.first, self.last))
         alerts = self.wh.stage(overdraft_starts(opening.unionByName(balances))
                                .where(F.col("on_date") >= F.lit(self.first)), OVERDRAFT_ALERTS)
         stored = self.wh.read(OVERDRAFT_ALERTS)

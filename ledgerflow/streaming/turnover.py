@@ -1,18 +1,15 @@
 """Keep the turnover mart current while postings arrive as a stream.
 
-Postings may arrive in any order and long after their operation day, so
-there is no watermark: a streaming aggregation keeps per (on_date,
-account_rk) the running posting counts and money sums of the reporting
-range (bounded by the range's account-days) and emits, per micro-batch, the
-new totals of the keys it changed (update mode).  Each batch then
+Postings may arrive in any order and long after their operation day.  Each
+micro-batch
 
-1. replaces those keys in the stored daily totals, and
+1. stores its own totals per account and day of the reporting range, and
 2. recomputes the turnover mart slices of the days it touched from the
-   stored totals, valid account versions and rates.
+   totals of all batches, valid account versions and rates.
 
-Totals are absolute values, so replaying a batch after a failure writes the
-same rows again: a restart from the checkpoint neither loses nor double
-counts a posting.
+A batch replayed after a failure replaces its own totals: a restart from the
+checkpoint neither loses nor double counts a posting.  What is known so far
+lies in that table alone, so no task keeps it in memory between batches.
 """
 
 from __future__ import annotations
@@ -24,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DecimalType, LongType, StructField, StructType
 
-from ledgerflow.operators.postings import leg_totals, posting_legs
+from ledgerflow.operators.postings import ACTIVITY_COLUMNS, daily_posting_totals, leg_totals
 from ledgerflow.operators.writes import Warehouse
-from ledgerflow.plans.ledger import merge_activity, turnover_from_days
+from ledgerflow.plans.ledger import turnover_from_totals
 from ledgerflow.schemas import ACCOUNT_TURNOVER, POSTINGS, TableSpec
 
 POSTING_DAY_TOTALS = TableSpec(
@@ -34,8 +31,8 @@ POSTING_DAY_TOTALS = TableSpec(
     StructType([StructField("on_date", DateType()), StructField("account_rk", LongType()),
                 StructField("n_debit", LongType()), StructField("n_credit", LongType()),
                 StructField("debet_sum", DecimalType(23, 8)),
-                StructField("credit_sum", DecimalType(23, 8))]),
-    key=("on_date", "account_rk"), partition_by=("on_date",), load_mode="upsert")
+                StructField("credit_sum", DecimalType(23, 8)), StructField("batch_id", LongType())]),
+    key=("on_date", "account_rk", "batch_id"), partition_by=("on_date", "batch_id"), load_mode="replace")
 
 
 class TurnoverStream:
@@ -50,41 +47,30 @@ class TurnoverStream:
         self.first, self.last = first, last
         self.checkpoint = checkpoint
 
-    def totals_stream(self, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    def postings_stream(self, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
         reader = self.spark.readStream.schema(POSTINGS.schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        postings = reader.parquet(source_dir)
-        legs = posting_legs(postings, self.first, self.last)
-        return legs.groupBy("on_date", "account_rk").agg(*leg_totals())
-
-    def apply_batch(self, changed: DataFrame, _batch_id: int) -> DataFrame | None:
-        """Writes the changed totals and recomputes the touched days of the mart; returns the totals.
-
-        Totals are absolute, so a batch replayed after a failure rewrites the
-        same rows and needs no bookkeeping by batch id.
-        """
-        changed = self.wh.stage(changed, POSTING_DAY_TOTALS)
-        days = [r[0] for r in changed.select("on_date").distinct().collect()]
+        return reader.parquet(source_dir)
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+        """Stores the batch's totals and recomputes the touched days of the mart; returns the totals."""
+        own = daily_posting_totals(batch, self.first, self.last).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self.wh.replace_present(POSTING_DAY_TOTALS, own)
+        changed = self.wh.read(POSTING_DAY_TOTALS).where(F.col("batch_id") == batch_id)
+        days = [r[0] for r in changed.select("on_date").distinct().collect()]  # at most those of the range
         if not days:
             return None
-        slices = [{"on_date": d} for d in days]
-        key = list(POSTING_DAY_TOTALS.key)
-        self.wh.declare(POSTING_DAY_TOTALS)
-        stored = self.wh.read(POSTING_DAY_TOTALS).where(F.col("on_date").isin(days))
-        merged = stored.join(changed.select(*key), key, "left_anti").unionByName(changed)
-        self.wh.replace_partitions(POSTING_DAY_TOTALS, merged, slices, reads_target=True)
-        totals = self.wh.read(POSTING_DAY_TOTALS).where(F.col("on_date").isin(days))
-        mart_days = merge_activity(totals, self.accounts, self.first, self.last, only_days=days)
-        rows = turnover_from_days(mart_days, self.rates, self.first, self.last)
-        self.wh.replace_partitions(ACCOUNT_TURNOVER, rows, slices)
+        totals = (self.wh.read(POSTING_DAY_TOTALS).where(F.col("on_date").isin(days))
+                  .groupBy("on_date", "account_rk").agg(*leg_totals()).select(ACTIVITY_COLUMNS))
+        rows = turnover_from_totals(totals, self.accounts, self.rates, self.first, self.last)
+        self.wh.replace_partitions(ACCOUNT_TURNOVER, rows, [{"on_date": d} for d in days])
         return changed
 
     def run(self, source_dir: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
         """Processes every file available now, then stops; resumes from the checkpoint."""
         self.wh.declare(ACCOUNT_TURNOVER)
-        query = (self.totals_stream(source_dir, max_files_per_trigger).writeStream
-                 .outputMode("update")
+        query = (self.postings_stream(source_dir, max_files_per_trigger).writeStream
                  .option("checkpointLocation", self.checkpoint)
                  .foreachBatch(self.apply_batch)
                  .trigger(availableNow=True)
