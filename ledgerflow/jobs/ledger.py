@@ -188,12 +188,14 @@ class LedgerClose:
         start = start or self.first
         with self.log.step("account_balance", ACCOUNT_BALANCE.qualified) as info:
             prev = start - dt.timedelta(days=1)
-            stored = self.wh.read(ACCOUNT_BALANCE).where(F.col("on_date") == F.lit(prev))
+            # only this day is read from the mart that changes
+            stored = self.wh.stage(self.wh.read(ACCOUNT_BALANCE).where(F.col("on_date") == F.lit(prev)), ACCOUNT_BALANCE)
+            own = self.wh.last_stage
             rows = L.balance_from_turnover(self.src.accounts, self.wh.read(ACCOUNT_TURNOVER),
                                            stored, start, self.last)
             info["rows"] = self.wh.replace_partitions(ACCOUNT_BALANCE, rows,
-                                                      _day_slices(start, self.last),
-                                                      reads_target=True)
+                                                      _day_slices(start, self.last), in_place=True)
+            self.wh._drop_own_stage(own)
 
     def last_stored_balance_day(self) -> dt.date | None:
         """The latest day of the month already in the balance mart."""

@@ -58,3 +58,12 @@ def test_balance_window_partitions_by_account(marts):
 @pytest.mark.parametrize("name", ["seed", "seed_w"])
 def test_the_seed_does_not_broadcast_the_accounts(marts, name):
     assert "BroadcastHashJoin [account_rk" not in _plan(marts[name])
+
+
+def test_versions_are_shuffled_before_they_become_days(spark, small_dir):
+    src = SourceTables(spark, small_dir)
+    turn = L.account_turnover(src.postings, src.accounts, src.exchange_rates, FIRST, LAST)
+    seed = L.opening_balance(src.balance_snapshot, src.accounts, src.exchange_rates, SEED)
+    plan = _plan(L.balance_from_turnover(src.accounts, turn, seed, FIRST, LAST)).split("== Initial Plan ==")[-1]
+    assert "Generate explode(sequence" in plan
+    assert "Exchange" not in plan.split("Generate explode(sequence")[0]
