@@ -177,7 +177,7 @@ class LedgerClose:
             rows = L.account_turnover(postings, self.src.accounts, self.src.exchange_rates,
                                       days[0], days[-1])
             info["rows"] = self.wh.replace_partitions(ACCOUNT_TURNOVER, rows,
-                                                      [{"on_date": d} for d in days])
+                                                      [{"on_date": d} for d in days], in_place=True)
 
     def balances(self, start: dt.date | None = None) -> None:
         """Balances from ``start`` (default: the month's first day) to the month end.

@@ -26,13 +26,13 @@ def running_with_restarts(df: DataFrame, key: str, day: str, values: dict[str, s
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_day = F.lag(F.col(day)).over(w)
     breaks_day = prev_day.isNull() | (prev_day != F.date_sub(F.col(day), 1))
-    staged = df
+    # all values at once, so that the rows go through each window pass once
+    passes = {}
     for value, out in values.items():
         x = F.coalesce(F.col(value), F.lit(0)).cast(dtype)
-        staged = staged.withColumns({
-            f"_{out}_start": breaks_day | F.lag(F.col(value)).over(w).isNull(),
-            f"_{out}_cum": F.sum(x).over(upto).cast(dtype),
-        })
+        passes[f"_{out}_start"] = breaks_day | F.lag(F.col(value)).over(w).isNull()
+        passes[f"_{out}_cum"] = F.sum(x).over(upto).cast(dtype)
+    staged = df.withColumns(passes)
     exprs = {}
     for value, out in values.items():
         x = F.coalesce(F.col(value), F.lit(0)).cast(dtype)

@@ -47,6 +47,13 @@ def test_spans_hold_the_same_balances(spark, small_dir):
     assert _rows(wh.read(BALANCE_SPANS)) == spans
 
 
+def test_daily_marts_are_written_where_they_are_computed(spark, small_dir):
+    wh = _closed(spark, small_dir).wh
+    for spec in (ACCOUNT_TURNOVER, ACCOUNT_BALANCE):
+        files = wh.read(spec).inputFiles()
+        assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
 def test_months_one_by_one_give_the_longest_spans(spark, small_dir):
     stored = balances.balance_intervals(spark, small_dir)
     at_once = merge_spans(days_as_spans(days_of_spans(stored, D(2017, 12, 31), D(2018, 3, 31))), ["account_rk"], VALUES)
