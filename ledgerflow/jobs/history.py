@@ -4,6 +4,7 @@ and the reconciliation of posted amounts with the report."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,16 +32,17 @@ def _january(spark: SparkSession, data_dir: str, label: str) -> LedgerClose:
 
 
 def extend_balances(spark: SparkSession, data_dir: str, warehouse: Warehouse, start: dt.date,
-                    end: dt.date) -> DataFrame:
+                    end: dt.date, also: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
     """Turnover and balances of ``start`` to ``end``, carried on from the stored day before.
 
     Reads the postings delivered so far, late ones included.  Stored days outside the range stay
     as they are, so consecutive ranges add up to one long one.  Returns the range's balances.
+    ``also`` is that of :meth:`LedgerClose.balances`.
     """
     run = LedgerClose(spark, data_dir, warehouse, first=start, last=end)
     run.src = run.src.replacing(postings=_all_postings(run.src))
     run.turnover()
-    run.balances()
+    run.balances(also=also)
     return warehouse.read(ACCOUNT_BALANCE).where(F.col("on_date").between(F.lit(start), F.lit(end)))
 
 

@@ -47,6 +47,21 @@ def test_spans_hold_the_same_balances(spark, small_dir):
     assert _rows(wh.read(BALANCE_SPANS)) == spans
 
 
+def test_spans_of_new_balances_need_no_shuffle(spark, small_dir):
+    close = LedgerClose(spark, small_dir, Warehouse(spark, new_run_dir(spark, "test-balances")))
+    close.seed()
+    close.turnover()
+    plans = []
+
+    def look(daily, tasks):
+        spans = merge_spans(days_as_spans(daily), ["account_rk"], VALUES)
+        assert spans.count() > 0
+        plans.append(spans._jdf.queryExecution().executedPlan().toString().partition("InMemoryRelation")[0])
+
+    close.balances(also=look)
+    assert "Window" in plans[0] and "Exchange" not in plans[0]
+
+
 def test_daily_marts_are_written_where_they_are_computed(spark, small_dir):
     wh = _closed(spark, small_dir).wh
     for spec in (ACCOUNT_TURNOVER, ACCOUNT_BALANCE):
