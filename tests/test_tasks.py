@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerflow import session
+from ledgerflow.jobs.balances import correct_closed_month
 from ledgerflow.jobs.ledger import LedgerClose
 from ledgerflow.operators.writes import Warehouse
 from ledgerflow.schemas import ACCOUNT_BALANCE, ACCOUNT_TURNOVER, TableSpec
@@ -24,7 +25,7 @@ def test_tasks_grow_with_the_rows_and_settings_come_back(spark):
     assert spark.conf.get(SHUFFLED) == before
 
 
-def test_closing_takes_more_tasks_for_more_rows(spark, scratch, monkeypatch):
+def test_closing_and_correcting_take_more_tasks_for_more_rows(spark, scratch, monkeypatch):
     monkeypatch.setattr(session, "TASK_ROWS", 1)
     few, seen = int(spark.conf.get(SHUFFLED)), {}
     for name in ("replace_partitions", "stage", "merge"):
@@ -43,4 +44,6 @@ def test_closing_takes_more_tasks_for_more_rows(spark, scratch, monkeypatch):
     close.turnover()
     close.balances()
     assert seen[ACCOUNT_TURNOVER.name] == seen[ACCOUNT_BALANCE.name] == 22
+    correct_closed_month(close, postings(spark, rows[:1]))
+    assert seen["balance_changes"] == 62
     assert int(spark.conf.get(SHUFFLED)) == few
