@@ -17,7 +17,7 @@ from ledgerflow.plans import loads as LD
 from ledgerflow.schemas import (ACCOUNTS, BALANCE_SNAPSHOT, CURRENCIES, DEAL_INFO, EXCHANGE_RATES,
                                 FILE_STATUS, LEDGER_ACCOUNTS, LEDGER_DEFAULTS, LOAD_LOG, POSTINGS,
                                 PRODUCTS, TableSpec)
-from ledgerflow.session import new_run_dir
+from ledgerflow.session import enough_tasks, new_run_dir
 from ledgerflow.sources.csv_files import read_extract_files, read_extract_lines
 from ledgerflow.sources.tables import SourceTables
 
@@ -84,9 +84,10 @@ def load_table_extract(warehouse: Warehouse, spec: TableSpec, feed: DataFrame,
     checked = warehouse.stage_lines(typed.withColumn(
         "valid", F.coalesce(rule_checks(spec), F.lit(False)) & F.col("numbers_ok")).drop("numbers_ok"),
         spec.name)
+    rows = warehouse.last_rows + warehouse.read(spec).count()
     status = warehouse.stage(LD.file_status(checked, order), FILE_STATUS)
     accepted = LD.accepted_lines(checked, status)
-    with RunLog(warehouse).files("load_table", spec.name, status, start):
+    with RunLog(warehouse).files("load_table", spec.name, status, start), enough_tasks(warehouse.spark, rows):
         place = ["file_name", *order]
         if spec.load_mode != "upsert":
             last = status.where(F.col("status") == "SUCCESS").agg(F.max("source_file")).first()[0]

@@ -7,8 +7,9 @@ import pytest
 from ledgerflow import session
 from ledgerflow.jobs.balances import correct_closed_month
 from ledgerflow.jobs.ledger import LedgerClose
+from ledgerflow.jobs.loads import load_table_extract
 from ledgerflow.operators.writes import Warehouse
-from ledgerflow.schemas import ACCOUNT_BALANCE, ACCOUNT_TURNOVER, TableSpec
+from ledgerflow.schemas import ACCOUNT_BALANCE, ACCOUNT_TURNOVER, BALANCE_SNAPSHOT, TableSpec
 from ledgerflow.session import enough_tasks
 from tests.builders import D, account, accounts, posting, postings, rates, snapshot
 
@@ -25,7 +26,7 @@ def test_tasks_grow_with_the_rows_and_settings_come_back(spark):
     assert spark.conf.get(SHUFFLED) == before
 
 
-def test_closing_and_correcting_take_more_tasks_for_more_rows(spark, scratch, monkeypatch):
+def test_closing_correcting_and_loading_take_more_tasks_for_more_rows(spark, scratch, monkeypatch):
     monkeypatch.setattr(session, "TASK_ROWS", 1)
     few, seen = int(spark.conf.get(SHUFFLED)), {}
     for name in ("replace_partitions", "stage", "merge"):
@@ -46,4 +47,9 @@ def test_closing_and_correcting_take_more_tasks_for_more_rows(spark, scratch, mo
     assert seen[ACCOUNT_TURNOVER.name] == seen[ACCOUNT_BALANCE.name] == 22
     correct_closed_month(close, postings(spark, rows[:1]))
     assert seen["balance_changes"] == 62
+    lines = spark.createDataFrame([("made-up.csv", n, "2017-12-31", str(n), "1", "5") for n in range(10)],
+                                  "file_name string, line_no long, on_date string, account_rk string, "
+                                  "currency_rk string, balance_out string")
+    load_table_extract(close.wh, BALANCE_SNAPSHOT, lines)
+    assert seen[BALANCE_SNAPSHOT.name] == 10
     assert int(spark.conf.get(SHUFFLED)) == few
