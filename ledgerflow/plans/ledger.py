@@ -252,11 +252,13 @@ def balance_tasks(accounts: DataFrame, first: dt.date, last: dt.date) -> int:
 
 
 def balance_from_turnover(accounts: DataFrame, turnover: DataFrame, seed: DataFrame,
-                          first: dt.date, last: dt.date, tasks: int | None = None) -> DataFrame:
+                          first: dt.date, last: dt.date, tasks: int | None = None,
+                          include_seed: bool = False) -> DataFrame:
     """Closing balances from a stored turnover mart, as :func:`account_balance`.
 
     Versions, turnover and seed are shuffled by account as they are.  Only then do versions become
-    days, which are grouped and added up where they are.  ``tasks`` is that of :func:`balance_tasks`.
+    days, which are grouped and added up where they are.  ``tasks`` is that of :func:`balance_tasks`,
+    ``include_seed`` that of :func:`carry_balances`.
     """
     prev = first - dt.timedelta(days=1)
     tasks = tasks or balance_tasks(accounts, first, last)
@@ -283,7 +285,8 @@ def balance_from_turnover(accounts: DataFrame, turnover: DataFrame, seed: DataFr
     deltas = days.select("account_rk", "on_date", *[
         (sign * F.coalesce(n, F.lit(0))).cast("decimal(30,8)").alias(delta)
         for n, delta in (("net", "delta"), ("net_rub", "delta_rub"))])
-    return carry_balances(deltas, seed.where(F.col("on_date") == F.lit(prev)).repartition(tasks, "account_rk"))
+    return carry_balances(deltas, seed.where(F.col("on_date") == F.lit(prev)).repartition(tasks, "account_rk"),
+                          include_seed=include_seed)
 
 
 def f101_report(accounts: DataFrame, ledger: DataFrame, balances: DataFrame,

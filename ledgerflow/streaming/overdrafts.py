@@ -59,10 +59,11 @@ class OverdraftStream(TurnoverStream):
         def own(rows: DataFrame) -> DataFrame:
             return rows.join(touched, "account_rk", "left_semi")
 
-        opening = own(self.opening)
-        balances = balance_from_turnover(own(self.accounts), own(self.wh.read(ACCOUNT_TURNOVER)), opening,
-                                         self.first, self.last, balance_tasks(self.accounts, self.first, self.last))
-        alerts = self.wh.stage(overdraft_starts(opening.unionByName(balances))
+        # with the opening balances in place, the days are compared where they were added up
+        balances = balance_from_turnover(own(self.accounts), own(self.wh.read(ACCOUNT_TURNOVER)), own(self.opening),
+                                         self.first, self.last, balance_tasks(self.accounts, self.first, self.last),
+                                         include_seed=True)
+        alerts = self.wh.stage(overdraft_starts(balances)
                                .where(F.col("on_date") >= F.lit(self.first)), OVERDRAFT_ALERTS)
         stored = self.wh.read(OVERDRAFT_ALERTS)
         if not self.wh._exists(f"{self._events_path(batch_id)}/_SUCCESS"):
